@@ -228,20 +228,23 @@ def _exact_match(lookups: DataFrame, exact_prices: DataFrame) -> DataFrame:
 def _forward_candle(lookups: DataFrame, candles: DataFrame, source: str) -> DataFrame:
     """Open of the first candle at or after each lookup time (forward as-of join).
 
-    Lookups and candles of one symbol are unioned and ordered by time (lookups
-    after a candle of the same ms lose nothing: the candle sorts first); the
-    next candle is the first non-null candle value from the row onwards.
+    Lookups and candles of one symbol are unioned and ordered by time, a lookup
+    before a candle of the same ms; the answer is the first non-null candle
+    value from the lookup row onwards.  Only
+    the candles of one source and symbol share a window partition, which stays
+    small (one row per minute).
     """
     cd = (candles.where(F.col("source") == source)
-          .select("symbol", F.col("open_ts_ms").alias("t"), F.lit(0).alias("_k"),
-                  F.col("open").alias("_open"), F.lit(None).cast("string").alias("slug"),
+          .select("symbol", F.col("open_ts_ms").alias("t"), F.col("open").alias("_open"), F.lit(None).cast("string").alias("slug"),
                   F.lit(None).cast("string").alias("which")))
-    lk = lookups.select("symbol", F.col("t_ms").alias("t"), F.lit(1).alias("_k"),
+    lk = lookups.select("symbol", F.col("t_ms").alias("t"),
                         F.lit(None).cast("double").alias("_open"), "slug", "which")
-    w = (Window.partitionBy("symbol").orderBy("t", "_k")
+    # Candle opens are never null, so "nulls first" puts a lookup before a candle
+    # of the same ms, which therefore counts as "at or after" the lookup time.
+    w = (Window.partitionBy("symbol").orderBy(F.col("t"), F.col("_open").asc_nulls_first())
          .rowsBetween(Window.currentRow, Window.unboundedFollowing))
     u = cd.unionByName(lk).withColumn("_next", F.first("_open", ignorenulls=True).over(w))
-    return u.where(F.col("_k") == 1).select("slug", "which", F.col("_next").alias(source))
+    return u.where(F.col("slug").isNotNull()).select("slug", "which", F.col("_next").alias(source))
 
 
 def boundary_prices(contracts: DataFrame, exact_prices: DataFrame, candles: DataFrame) -> DataFrame:
@@ -421,3 +424,186 @@ def contract_lifecycle(current_next: DataFrame, bucket_ms: int = 60_000) -> Data
     return (x.select("series_key", "ts_ms", F.posexplode(events).alias("_i", "_e"))
             .select("series_key", "ts_ms", (F.col("_i") + 1).cast("int").alias("ord"),
                     F.col("_e.kind").alias("kind"), F.col("_e.slug").alias("slug")))
+
+
+# ---------------------------------------------------------------- DuckDB statements
+# The same results stated in DuckDB SQL over the landed tables (registered as
+# views under their table names).  Windowed jobs use the firehose's first and
+# last file dates and every recurring series, as the jobs do by default.
+
+_OUTS = "CASE WHEN json_valid({c}) AND json_type({c}) = 'ARRAY' THEN from_json({c}, '[\"VARCHAR\"]') END"
+
+MARKET_OUTCOMES_SQL = f"""
+WITH m AS (
+  SELECT *, {_OUTS.format(c='outcomes')} AS outs, {_OUTS.format(c='clobTokenIds')} AS toks FROM markets
+), e AS (
+  SELECT *, unnest(outs) AS outcome, generate_subscripts(outs, 1) - 1 AS position FROM m WHERE outs IS NOT NULL
+)
+SELECT slug, fetched_at, position::INT AS position, outcome, toks[position + 1] AS asset_id,
+       concat_ws(':', slug, outcome) AS instrument, conditionId AS market_id,
+       winningOutcome, outcomePrices, tokens
+FROM e
+"""
+
+DEDUPE_RESOLUTIONS_SQL = f"""
+SELECT slug, outcome, asset_id, market_id, fetched_at, winningOutcome AS winning_outcome,
+       outcomePrices AS outcome_prices
+FROM ({MARKET_OUTCOMES_SQL})
+QUALIFY row_number() OVER (PARTITION BY slug, outcome ORDER BY fetched_at DESC, position ASC) = 1
+"""
+
+_LATEST_WINDOWS = r"""
+  SELECT *,
+    CASE WHEN sfx <> '' THEN regexp_replace(slug, '-\d{8,}$', '') ELSE slug END AS series_key,
+    lower(split_part(slug, '-', 1)) AS underlying,
+    CASE WHEN sfx <> '' AND contains(regexp_replace(slug, '-\d{8,}$', ''), '5m') THEN TRY_CAST(sfx AS BIGINT) * 1000
+         ELSE epoch_ms(TRY_CAST(trim(startDate) AS TIMESTAMPTZ)) END AS start_ts_ms,
+    CASE WHEN sfx <> '' AND contains(regexp_replace(slug, '-\d{8,}$', ''), '5m') THEN TRY_CAST(sfx AS BIGINT) * 1000 + 300000
+         ELSE epoch_ms(TRY_CAST(trim(endDate) AS TIMESTAMPTZ)) END AS end_ts_ms
+  FROM (SELECT *, regexp_extract(slug, '-(\d{8,})$', 1) AS sfx FROM markets
+        QUALIFY row_number() OVER (PARTITION BY slug ORDER BY fetched_at DESC) = 1)
+"""
+
+CONTRACT_WINDOWS_SQL = f"""
+SELECT slug, series_key, underlying, start_ts_ms, end_ts_ms FROM ({_LATEST_WINDOWS})
+"""
+
+_CONTRACTS = f"SELECT * FROM ({_LATEST_WINDOWS}) WHERE start_ts_ms IS NOT NULL AND end_ts_ms IS NOT NULL"
+
+CONTRACT_INTERVAL_SQL = f"""
+WITH c AS ({_CONTRACTS}),
+s AS (SELECT DISTINCT series_key, start_ts_ms FROM c),
+g AS (SELECT series_key, min(gap) AS min_gap FROM (
+        SELECT series_key, start_ts_ms - lag(start_ts_ms) OVER (PARTITION BY series_key ORDER BY start_ts_ms) AS gap
+        FROM s) GROUP BY series_key),
+d AS (SELECT series_key, min(CASE WHEN end_ts_ms - start_ts_ms > 0 THEN end_ts_ms - start_ts_ms END) AS min_dur
+      FROM c GROUP BY series_key)
+SELECT series_key, coalesce(min_gap, min_dur, 300000)::BIGINT AS interval_ms FROM g JOIN d USING (series_key)
+"""
+
+_FOUND = rf"""
+  WITH w AS ({_LATEST_WINDOWS}),
+  b AS (SELECT epoch(min(date)::TIMESTAMP)::BIGINT AS lo, epoch(max(date)::TIMESTAMP)::BIGINT AS hi FROM firehose),
+  keys AS (SELECT DISTINCT series_key FROM w WHERE regexp_matches(slug, '-\d{{8,}}$')),
+  cand AS (SELECT series_key || '-' || t::VARCHAR AS slug
+           FROM (SELECT series_key, unnest(range(lo, hi + 86400 - 300 + 1, 300)) AS t FROM keys, b))
+  SELECT w.* FROM w JOIN cand USING (slug), b
+  WHERE w.start_ts_ms <= (b.hi + 86400) * 1000 - 1 AND w.end_ts_ms >= b.lo * 1000
+"""
+
+DISCOVER_MARKETS_SQL = f"""
+WITH f AS ({_FOUND}),
+o AS (SELECT slug, unnest(outs) AS outcome, generate_subscripts(outs, 1) AS pos, toks, start_ts_ms, end_ts_ms
+      FROM (SELECT *, {_OUTS.format(c='outcomes')} AS outs, {_OUTS.format(c='clobTokenIds')} AS toks FROM f))
+SELECT slug, outcome, toks[pos] AS asset_id, slug || ':' || outcome AS instrument, start_ts_ms, end_ts_ms
+FROM o WHERE outcome IN ('Up', 'Down')
+"""
+
+_PRICES = f"""
+  WITH c AS ({_CONTRACTS}),
+  k AS (SELECT slug, upper(underlying) AS asset, upper(underlying) || 'USDT' AS symbol, start_ts_ms, end_ts_ms
+        FROM c WHERE contains(series_key, '5m')),
+  lk AS (SELECT slug, asset, symbol, 'start' AS which, start_ts_ms AS t FROM k
+         UNION ALL SELECT slug, asset, symbol, 'end', end_ts_ms FROM k),
+  ex AS (SELECT asset, ts_s, max(coalesce(target_price, price)) AS v FROM exact_prices GROUP BY asset, ts_s),
+  r AS (
+    SELECT lk.slug, lk.which, ex.v AS exact,
+      (SELECT arg_min(open, open_ts_ms) FROM candles cd
+        WHERE cd.source = 'binance_open_1m' AND cd.symbol = lk.symbol AND cd.open_ts_ms >= lk.t) AS c1,
+      (SELECT arg_min(open, open_ts_ms) FROM candles cd
+        WHERE cd.source = 'binance_us_open_1m' AND cd.symbol = lk.symbol AND cd.open_ts_ms >= lk.t) AS c2
+    FROM lk LEFT JOIN ex ON ex.asset = lk.asset AND ex.ts_s = lk.t // 1000)
+  SELECT slug, which, coalesce(exact, c1, c2) AS price,
+    CASE WHEN exact IS NOT NULL THEN 'vatic' WHEN c1 IS NOT NULL THEN 'binance_open_1m'
+         WHEN c2 IS NOT NULL THEN 'binance_us_open_1m' END AS source,
+    CASE WHEN exact IS NOT NULL THEN 'exact' WHEN coalesce(c1, c2) IS NOT NULL THEN 'proxy' END AS quality
+  FROM r
+"""
+
+PRICE_TO_BEAT_SQL = f"""
+WITH p AS ({_PRICES})
+SELECT s.slug, s.price AS price_to_beat, s.source AS price_to_beat_source, s.quality AS price_to_beat_quality,
+       e.price AS settlement_price, e.source AS settlement_source
+FROM (SELECT * FROM p WHERE which = 'start') s JOIN (SELECT * FROM p WHERE which = 'end') e USING (slug)
+"""
+
+SETTLEMENT_PAYOUTS_SQL = f"""
+WITH l AS ({_LATEST_WINDOWS}),
+o AS (SELECT slug, series_key, winningOutcome, outcomePrices, tokens, unnest(outs) AS outcome,
+             generate_subscripts(outs, 1) AS pos
+      FROM (SELECT *, {_OUTS.format(c='outcomes')} AS outs FROM l) WHERE outs IS NOT NULL),
+p AS (SELECT * FROM ({PRICE_TO_BEAT_SQL})),
+x AS (SELECT o.*, p.price_to_beat, p.settlement_price,
+        list_filter(tokens, lambda t: t.outcome = o.outcome AND t.winner IS NOT NULL)[1] AS tok
+      FROM o LEFT JOIN p USING (slug))
+SELECT slug, outcome, coalesce(
+  CASE WHEN winningOutcome IS NOT NULL AND length(winningOutcome) > 0
+       THEN CASE WHEN winningOutcome = outcome THEN 1.0 ELSE 0.0 END END,
+  TRY_CAST(({_OUTS.format(c='outcomePrices')})[pos] AS DOUBLE),
+  CASE WHEN tok IS NOT NULL THEN CASE WHEN tok.winner THEN 1.0 ELSE 0.0 END END,
+  CASE WHEN contains(series_key, '5m') AND outcome IN ('Up', 'Down') AND price_to_beat IS NOT NULL
+            AND settlement_price IS NOT NULL AND price_to_beat <> settlement_price
+       THEN CASE WHEN (outcome = 'Up') = (settlement_price > price_to_beat) THEN 1.0 ELSE 0.0 END END
+  )::DOUBLE AS settlement_payout
+FROM x
+"""
+
+BUILD_SCHEDULE_SQL = f"""
+WITH f AS ({_FOUND}),
+d AS ({DISCOVER_MARKETS_SQL}),
+pay AS ({SETTLEMENT_PAYOUTS_SQL}),
+p AS ({PRICE_TO_BEAT_SQL}),
+n AS (SELECT d.slug, list({{'outcome': d.outcome, 'asset_id': d.asset_id, 'instrument': d.instrument,
+                            'settlement_payout': pay.settlement_payout}}
+                         ORDER BY d.outcome, d.asset_id, d.instrument, pay.settlement_payout) AS outcomes
+      FROM d LEFT JOIN pay USING (slug, outcome) GROUP BY d.slug)
+SELECT 'series' AS target_kind, f.series_key AS target_key, f.slug, f.conditionId AS market_id,
+       f.start_ts_ms, f.end_ts_ms, p.price_to_beat, p.price_to_beat_source, p.price_to_beat_quality, n.outcomes
+FROM f JOIN n USING (slug) LEFT JOIN p USING (slug)
+"""
+
+SCHEDULE_ASSET_MAP_SQL = f"""
+WITH s AS ({BUILD_SCHEDULE_SQL}),
+e AS (SELECT start_ts_ms, slug, unnest(outcomes) AS o, generate_subscripts(outcomes, 1) AS pos FROM s)
+SELECT o.asset_id AS asset_id, arg_max(o.instrument, (start_ts_ms, slug, pos)) AS instrument
+FROM e WHERE o.asset_id IS NOT NULL AND trim(o.asset_id) <> '' AND o.instrument IS NOT NULL AND trim(o.instrument) <> ''
+GROUP BY o.asset_id
+"""
+
+CURRENT_NEXT_CONTRACT_SQL = f"""
+WITH c AS ({_CONTRACTS}),
+iv AS ({CONTRACT_INTERVAL_SQL}),
+a AS (SELECT DISTINCT toks[pos] AS asset_id, series_key FROM (
+        SELECT series_key, toks, generate_subscripts(outs, 1) AS pos FROM (
+          SELECT *, {_OUTS.format(c='outcomes')} AS outs, {_OUTS.format(c='clobTokenIds')} AS toks FROM c)
+        WHERE outs IS NOT NULL) WHERE toks[pos] IS NOT NULL),
+t AS (SELECT DISTINCT a.series_key, epoch_us(f.timestamp) // 1000 AS ts_ms FROM firehose f JOIN a USING (asset_id)),
+cur AS (SELECT t.series_key, t.ts_ms, c.start_ts_ms AS cur_start, c.slug AS current_slug
+        FROM t JOIN c ON c.series_key = t.series_key AND c.start_ts_ms <= t.ts_ms AND t.ts_ms <= c.end_ts_ms
+        QUALIFY row_number() OVER (PARTITION BY t.series_key, t.ts_ms ORDER BY c.start_ts_ms DESC, c.slug DESC) = 1),
+nx AS (SELECT c.series_key, c.start_ts_ms - iv.interval_ms AS cur_start, max(c.slug) AS next_slug
+       FROM c JOIN iv USING (series_key) GROUP BY ALL)
+SELECT cur.series_key, cur.ts_ms, cur.current_slug, nx.next_slug
+FROM cur LEFT JOIN nx ON nx.series_key = cur.series_key AND nx.cur_start = cur.cur_start
+"""
+
+CONTRACT_LIFECYCLE_SQL = f"""
+WITH cn AS ({CURRENT_NEXT_CONTRACT_SQL}),
+p AS (SELECT *, lag(current_slug) OVER w AS pc, lag(next_slug) OVER w AS pn,
+             row_number() OVER w = 1 AS is_first
+      FROM cn WINDOW w AS (PARTITION BY series_key ORDER BY ts_ms)),
+e AS (SELECT series_key, ts_ms, list_filter([
+        CASE WHEN is_first THEN {{'kind': 'ListedCurrent', 'slug': current_slug}} END,
+        CASE WHEN is_first AND next_slug IS NOT NULL THEN {{'kind': 'ListedNext', 'slug': next_slug}} END,
+        CASE WHEN NOT is_first AND current_slug <> pc THEN {{'kind': 'Resolved', 'slug': pc}} END,
+        CASE WHEN NOT is_first AND current_slug <> pc AND current_slug IS DISTINCT FROM pn
+             THEN {{'kind': 'ListedCurrent', 'slug': current_slug}} END,
+        CASE WHEN NOT is_first AND current_slug <> pc THEN {{'kind': 'Activated', 'slug': current_slug}} END,
+        CASE WHEN NOT is_first AND current_slug <> pc AND next_slug IS NOT NULL AND next_slug IS DISTINCT FROM pn
+             THEN {{'kind': 'ListedNext', 'slug': next_slug}} END,
+        CASE WHEN NOT is_first AND current_slug = pc AND next_slug IS NOT NULL AND next_slug IS DISTINCT FROM pn
+             THEN {{'kind': 'ListedNext', 'slug': next_slug}} END], lambda x: x IS NOT NULL) AS evs
+      FROM p)
+SELECT series_key, ts_ms, generate_subscripts(evs, 1)::INT AS ord, unnest(evs).kind AS kind, unnest(evs).slug AS slug
+FROM e WHERE len(evs) > 0
+"""

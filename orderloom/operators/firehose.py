@@ -229,3 +229,17 @@ WHERE coalesce(list_bool_or(list_transform(bl, lambda x: (x.p IS NOT NULL AND TR
    OR coalesce(list_bool_or(list_transform(al, lambda x: (x.p IS NOT NULL AND TRY_CAST(x.p AS DOUBLE) IS NULL)
                                            OR (x.s IS NOT NULL AND TRY_CAST(x.s AS DOUBLE) IS NULL))), false)
 """
+
+ATTACH_INSTRUMENTS_SQL = f"""
+WITH l AS (SELECT * FROM markets QUALIFY row_number() OVER (PARTITION BY slug ORDER BY fetched_at DESC) = 1),
+o AS (SELECT slug, toks, unnest(outs) AS outcome, generate_subscripts(outs, 1) AS pos FROM (
+        SELECT slug,
+          CASE WHEN json_valid(outcomes) AND json_type(outcomes) = 'ARRAY' THEN from_json(outcomes, '["VARCHAR"]') END AS outs,
+          CASE WHEN json_valid(clobTokenIds) AND json_type(clobTokenIds) = 'ARRAY' THEN from_json(clobTokenIds, '["VARCHAR"]') END AS toks
+        FROM l) WHERE outs IS NOT NULL),
+a AS (SELECT toks[pos] AS asset_id, arg_max(slug || ':' || outcome, slug) AS instrument
+      FROM o WHERE toks[pos] IS NOT NULL AND outcome IS NOT NULL GROUP BY toks[pos])
+SELECT hour AS source_hour, row_no AS source_row_number, f.asset_id, a.instrument, event_type,
+       epoch_us(timestamp) // 1000 AS ts_ms
+FROM firehose f JOIN a USING (asset_id) WHERE {_LATEST}
+"""
