@@ -13,7 +13,9 @@ optional keyword arguments with data-derived defaults:
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ..operators import catalog as K
 from ..operators import contracts as C
 from ..operators import firehose as FH
 from ..sources.firehose import SCAN_COLUMNS, firehose_rows
@@ -148,3 +150,85 @@ def current_next_contract(spark: SparkSession, root: str) -> DataFrame:
 def contract_lifecycle(spark: SparkSession, root: str) -> DataFrame:
     """Lifecycle events of every series as its ticks cross contracts."""
     return C.contract_lifecycle(current_next_contract(spark, root))
+
+
+# ------------------------------------------------------------ catalog
+
+def _validated(spark, root):
+    return K.validate_records(read_table(spark, root, "targets"))
+
+
+def latest_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Current coverage record of every key."""
+    return K.latest_coverage(read_table(spark, root, "coverage_log")).select(K.COVERAGE_COLUMNS)
+
+
+def latest_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Current shard record of every shard id."""
+    return K.latest_shards(read_table(spark, root, "shard_log")).select(
+        "shard_id", "status", "venue", "date", "depth", "target_key",
+        F.col("data_file.row_count").alias("data_rows"), "event_count", "byte_count", "start_ts_ms", "end_ts_ms",
+        "updated_at")
+
+
+def validate_records(spark: SparkSession, root: str) -> DataFrame:
+    """Every build request with its rejection reasons and resolved window."""
+    return _validated(spark, root).select("request_id", "valid", "reasons", F.col("start_day").alias("start_date"),
+                                          F.col("end_day").alias("end_date"))
+
+
+def hour_spine(spark: SparkSession, root: str) -> DataFrame:
+    """Date and hour rows of every valid request."""
+    return K.hour_spine(_validated(spark, root))
+
+
+def plan_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Shard key and id of every valid request day."""
+    return K.plan_shards(_validated(spark, root)).select("request_id", "date", "shard_key", "shard_id")
+
+
+def pending_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Request days whose shard must be built, with the reason."""
+    return K.pending_shards(K.plan_shards(_validated(spark, root)), read_table(spark, root, "shard_log"))
+
+
+def shard_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Status and size of the shard of every request day, MISSING when unrecorded."""
+    return K.shard_inventory(K.plan_shards(_validated(spark, root)), read_table(spark, root, "shard_log"))
+
+
+def window_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Roll-up of every valid request's shards over its window."""
+    return K.window_manifest(shard_inventory(spark, root))
+
+
+def _grid(spark, root, start_date, end_date):
+    a, b = _window(spark, root, start_date, end_date)
+    return K.coverage_grid(spark, read_table(spark, root, "coverage_log"), a, b)
+
+
+def coverage_grid(spark: SparkSession, root: str, start_date=None, end_date=None) -> DataFrame:
+    """Status of every expected raw hour in the window."""
+    return _grid(spark, root, start_date, end_date).drop("object_count")
+
+
+def coverage_report(spark: SparkSession, root: str, start_date=None, end_date=None) -> DataFrame:
+    """Ready and missing hours per feed and day, with a total row per feed."""
+    return K.coverage_report(_grid(spark, root, start_date, end_date))
+
+
+def latest_write_ms(spark: SparkSession, root: str) -> int:
+    """Instant of the newest coverage write, the default "now" of the pending-hours job."""
+    from ..functions.columns import iso_to_ms
+    return read_table(spark, root, "coverage_log").agg(F.max(iso_to_ms("updated_at"))).first()[0]
+
+
+def pending_raw_hours(spark: SparkSession, root: str, start_date=None, end_date=None, now_ms=None) -> DataFrame:
+    """Raw hours still to land in the window as of ``now_ms``."""
+    now = now_ms if now_ms is not None else latest_write_ms(spark, root)
+    return K.pending_raw_hours(_grid(spark, root, start_date, end_date), now)
+
+
+def raw_completeness_gate(spark: SparkSession, root: str) -> DataFrame:
+    """Admission and gaps of every valid request day."""
+    return K.raw_completeness_gate(_validated(spark, root), read_table(spark, root, "coverage_log"))
