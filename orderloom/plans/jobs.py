@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 from ..operators import catalog as K
 from ..operators import contracts as C
+from ..operators import exchange as X
+from ..operators.exchange import HL_DEPTH
+from ..sources.archives import archive_lines
 from ..operators import firehose as FH
 from ..sources.firehose import SCAN_COLUMNS, firehose_rows
 from ..sources.tables import date_bounds, latest_date, read_table
@@ -232,3 +235,43 @@ def pending_raw_hours(spark: SparkSession, root: str, start_date=None, end_date=
 def raw_completeness_gate(spark: SparkSession, root: str) -> DataFrame:
     """Admission and gaps of every valid request day."""
     return K.raw_completeness_gate(_validated(spark, root), read_table(spark, root, "coverage_log"))
+
+
+# ------------------------------------------------------------ exchange archives
+
+def scan_lz4_ndjson(spark: SparkSession, root: str) -> DataFrame:
+    """Numbered non-blank lines of both exchange archives."""
+    return archive_lines(read_table(spark, root, "l2_lines"), read_table(spark, root, "fill_lines"))
+
+
+def l2_snapshots(spark: SparkSession, root: str, depth: int = HL_DEPTH) -> DataFrame:
+    """Order-book snapshots of every coin file, cut to depth."""
+    return X.l2_snapshots(read_table(spark, root, "l2_lines"), depth)
+
+
+def explode_fills(spark: SparkSession, root: str) -> DataFrame:
+    """Usable fills with their position."""
+    return X.explode_fills(read_table(spark, root, "fill_lines"))
+
+
+def dedupe_fills(spark: SparkSession, root: str) -> DataFrame:
+    """One trade per maker/taker fill group."""
+    return X.dedupe_fills(X.explode_fills(read_table(spark, root, "fill_lines")))
+
+
+def busiest_coin_day(spark: SparkSession, root: str):
+    """(coin, date) with the most order-book lines: the default coin-day to order."""
+    r = (read_table(spark, root, "l2_lines").groupBy("coin", "date").count()
+         .orderBy(F.desc("count"), "coin", "date").first())
+    return r["coin"], r["date"]
+
+
+def order_hl_events(spark: SparkSession, root: str, coin=None, date=None, depth: int = HL_DEPTH) -> DataFrame:
+    """Replay-ordered snapshots and trades of one coin-day."""
+    if coin is None or date is None:
+        coin, date = busiest_coin_day(spark, root)
+    l2 = read_table(spark, root, "l2_lines").where((F.col("coin") == coin) & (F.col("date") == F.lit(date)))
+    fills = read_table(spark, root, "fill_lines").where(F.col("date") == F.lit(date))
+    trades = X.dedupe_fills(X.explode_fills(fills)).where(F.col("coin") == coin)
+    ev = X.exchange_events(X.l2_snapshots(l2, depth), trades)
+    return X.order_hl_events(ev).select("seq", "ts_ms", "kind", "bids", "asks", "px", "sz", "side")
