@@ -45,3 +45,47 @@ def previous_in_order(df: DataFrame, partition_cols: list[str], order_col: str,
     x = x.join(carry, [*partition_cols, "_bucket"], "left")
     return (x.withColumn(out_col, F.when(F.col("_rn") == 1, F.col("_carry")).otherwise(F.col("_lag")))
             .drop("_bucket", "_lag", "_rn", "_carry"))
+
+
+def running_max(df: DataFrame, partition_cols: list[str], order_cols: list[str], value_col: str, out_col: str,
+                bucket_col: str, inclusive: bool = True) -> DataFrame:
+    """Running maximum of ``value_col`` (nulls ignored) per partition in ``order_cols`` order.
+
+    ``inclusive=False`` excludes the current row.  Rows are windowed inside
+    (partition, bucket) groups; each group's start takes the maximum of all
+    earlier buckets from a small per-bucket summary, so a hot partition is
+    spread over many tasks.  ``bucket_col`` must be non-decreasing in order.
+    """
+    from pyspark.sql.window import Window
+
+    w = Window.partitionBy(*partition_cols, bucket_col).orderBy(*order_cols)
+    frame = w.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    x = df.withColumn("_within", F.max(value_col).over(frame))
+    summary = df.groupBy(*partition_cols, bucket_col).agg(F.max(value_col).alias("_bmax"))
+    wb = (Window.partitionBy(*partition_cols).orderBy(bucket_col)
+          .rowsBetween(Window.unboundedPreceding, -1))
+    carry = summary.withColumn("_carry", F.max("_bmax").over(wb)).drop("_bmax")
+    x = x.join(carry, [*partition_cols, bucket_col], "left")
+    return x.withColumn(out_col, F.greatest("_within", "_carry")).drop("_within", "_carry")
+
+
+def dense_index(df: DataFrame, partition_cols: list[str], order_col: str, out_col: str,
+                bucket_width: int) -> DataFrame:
+    """Number the distinct ``order_col`` values of each partition 1, 2, 3, ... in order.
+
+    ``df`` must hold distinct (partition, order_col) rows.  Numbering runs inside
+    fixed-width buckets and adds the count of all earlier buckets, taken from a
+    small per-bucket summary, so no partition is numbered by a single task.
+    """
+    from pyspark.sql.window import Window
+
+    x = df.withColumn("_bucket", F.floor(F.col(order_col) / F.lit(bucket_width)))
+    w = Window.partitionBy(*partition_cols, "_bucket").orderBy(order_col)
+    x = x.withColumn("_rn", F.row_number().over(w))
+    counts = x.groupBy(*partition_cols, "_bucket").agg(F.count("*").alias("_n"))
+    wb = (Window.partitionBy(*partition_cols).orderBy("_bucket")
+          .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(wb), F.lit(0))).drop("_n")
+    return (x.join(offsets, [*partition_cols, "_bucket"], "left")
+            .withColumn(out_col, (F.col("_off") + F.col("_rn")).cast("bigint"))
+            .drop("_bucket", "_rn", "_off"))

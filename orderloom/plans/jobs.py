@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import books as B
 from ..operators import catalog as K
 from ..operators import contracts as C
 from ..operators import exchange as X
@@ -275,3 +276,15 @@ def order_hl_events(spark: SparkSession, root: str, coin=None, date=None, depth:
     trades = X.dedupe_fills(X.explode_fills(fills)).where(F.col("coin") == coin)
     ev = X.exchange_events(X.l2_snapshots(l2, depth), trades)
     return X.order_hl_events(ev).select("seq", "ts_ms", "kind", "bids", "asks", "px", "sz", "side")
+
+
+# ------------------------------------------------------------ book replay
+
+def reconstruct_books(spark: SparkSession, root: str, file_date=None) -> DataFrame:
+    """Book at the end of every event millisecond per asset, for one file date."""
+    return B.reconstruct_books(_rows(spark, root, file_date)).select("asset_id", "ts_ms", "bids", "asks")
+
+
+def top_of_book(spark: SparkSession, root: str, file_date=None, depth: int = PM_DEPTH) -> DataFrame:
+    """Best quotes and top levels of every two-sided replayed book of one file date."""
+    return B.top_of_book(B.reconstruct_books(_rows(spark, root, file_date)), depth).drop("date")
