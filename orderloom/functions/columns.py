@@ -59,3 +59,12 @@ def sha32(text) -> Column:
 def hour_text(h) -> Column:
     """Two-digit hour text, as used in coverage keys."""
     return F.lpad(col_of(h).cast("string"), 2, "0")
+
+
+def is_json(text) -> Column:
+    """True when the whole text is valid JSON.
+
+    ``from_json`` with a struct schema returns partial results for truncated
+    objects, so parsers gate on this before trusting its fields.
+    """
+    return F.try_parse_json(col_of(text)).isNotNull()

@@ -19,8 +19,10 @@ from ..operators import books as B
 from ..operators import catalog as K
 from ..operators import contracts as C
 from ..operators import exchange as X
+from ..operators import validation as V
 from ..operators.exchange import HL_DEPTH
 from ..sources.archives import archive_lines
+from ..sources.capture import scan_live_capture as scan_capture
 from ..operators import firehose as FH
 from ..sources.firehose import SCAN_COLUMNS, firehose_rows
 from ..sources.tables import date_bounds, latest_date, read_table
@@ -288,3 +290,31 @@ def reconstruct_books(spark: SparkSession, root: str, file_date=None) -> DataFra
 def top_of_book(spark: SparkSession, root: str, file_date=None, depth: int = PM_DEPTH) -> DataFrame:
     """Best quotes and top levels of every two-sided replayed book of one file date."""
     return B.top_of_book(B.reconstruct_books(_rows(spark, root, file_date)), depth).drop("date")
+
+
+# ------------------------------------------------------------ live capture
+
+def scan_live_capture(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed capture lines with typed fields and an ordering sequence."""
+    return scan_capture(read_table(spark, root, "live_lines"))
+
+
+def last_event_ms(spark: SparkSession, root: str, file_date=None) -> int:
+    """Latest event time of one firehose file date: the default end of a capture comparison."""
+    return _rows(spark, root, file_date).agg(F.max("ts_ms")).first()[0]
+
+
+def normalize_live_events(spark: SparkSession, root: str, max_ts_ms=None) -> DataFrame:
+    """Every capture line labelled, with its book or delta event."""
+    end = max_ts_ms if max_ts_ms is not None else last_event_ms(spark, root)
+    return V.normalize_live_events(read_table(spark, root, "live_lines"), end)
+
+
+def live_asset_map(spark: SparkSession, root: str) -> DataFrame:
+    """Token to instrument map of the capture."""
+    return V.live_asset_map(read_table(spark, root, "live_lines"))
+
+
+def live_event_counts(spark: SparkSession, root: str, max_ts_ms=None) -> DataFrame:
+    """Capture lines per label with distinct instruments."""
+    return V.live_event_counts(normalize_live_events(spark, root, max_ts_ms))
