@@ -1,10 +1,8 @@
 """Parsing of JSON level lists.
 
 A level arrives either as an object ``{"price": "0.51", "size": "100"}`` or as
-a two-element list ``["0.51", "100"]``.  The list is first split into element
-texts with ``from_json(..., 'array<string>')`` (which keeps each nested value as
-its JSON text), then each element is read by its form.  Pair elements go
-through ``from_json`` again so that a JSON ``null`` stays a real null.
+a two-element list ``["0.51", "100"]``.  Lists are parsed into Spark's binary
+VARIANT once; a JSON ``null`` stays a real null.
 """
 
 from __future__ import annotations
@@ -14,29 +12,25 @@ from pyspark.sql import functions as F
 
 from .columns import col_of
 
-_ELEMENT = "struct<p:string,s:string>"
-
-
-def _element_texts(e: Column) -> Column:
-    """(price text, size text) of one element, by its form."""
-    pair = F.from_json(e, "array<string>")
-    is_pair = F.startswith(F.ltrim(e), F.lit("["))
-    p = F.when(is_pair, F.get(pair, 0)).otherwise(F.get_json_object(e, "$.price"))
-    s = F.when(is_pair, F.get(pair, 1)).otherwise(F.get_json_object(e, "$.size"))
-    return F.struct(p.alias("p"), s.alias("s"))
-
-
 def raw_levels(text) -> Column:
-    """Array of (p, s, px, sz) per element; null when the text is not a JSON list."""
-    arr = F.from_json(col_of(text), "array<string>")
-
-    def one(e):
-        t = _element_texts(e)
-        return F.struct(
-            t["p"].alias("p"), t["s"].alias("s"),
-            t["p"].try_cast("double").alias("px"), t["s"].try_cast("double").alias("sz"))
+    """Array of (p, s, px, sz) per element; null when the text is not a JSON list.
 
-    return F.transform(arr, one)
+    The side is parsed once into a VARIANT and cut into element variants;
+    each element is read as a pair (``$[0]``, ``$[1]``) or an object
+    (``$.price``, ``$.size``) by binary lookups, with numbers kept as text.
+    """
+    arr = F.try_parse_json(col_of(text)).try_cast("array<variant>")
+
+    def texts(e):
+        p = F.coalesce(F.try_variant_get(e, "$[0]", "string"), F.try_variant_get(e, "$.price", "string"))
+        s = F.coalesce(F.try_variant_get(e, "$[1]", "string"), F.try_variant_get(e, "$.size", "string"))
+        return F.struct(p.alias("p"), s.alias("s"))
+
+    # Two passes so that each element lookup runs once (expressions repeated
+    # inside one lambda body are evaluated repeatedly).
+    return F.transform(F.transform(arr, texts), lambda x: F.struct(
+        x["p"].alias("p"), x["s"].alias("s"),
+        x["p"].try_cast("double").alias("px"), x["s"].try_cast("double").alias("sz")))
 
 
 def level_problem(text, raw=None) -> Column:

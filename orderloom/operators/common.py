@@ -70,22 +70,28 @@ def running_max(df: DataFrame, partition_cols: list[str], order_cols: list[str],
 
 
 def dense_index(df: DataFrame, partition_cols: list[str], order_col: str, out_col: str,
-                bucket_width: int) -> DataFrame:
+                bucket_width: int, bucket_col: str | None = None) -> DataFrame:
     """Number the distinct ``order_col`` values of each partition 1, 2, 3, ... in order.
 
     ``df`` must hold distinct (partition, order_col) rows.  Numbering runs inside
     fixed-width buckets and adds the count of all earlier buckets, taken from a
     small per-bucket summary, so no partition is numbered by a single task.
+    ``bucket_col`` reuses an existing bucket column (and the partitioning that
+    may already be clustered on it).
     """
     from pyspark.sql.window import Window
 
-    x = df.withColumn("_bucket", F.floor(F.col(order_col) / F.lit(bucket_width)))
+    if bucket_col is not None:
+        x = df.withColumnRenamed(bucket_col, "_bucket")
+    else:
+        x = df.withColumn("_bucket", F.floor(F.col(order_col) / F.lit(bucket_width)))
     w = Window.partitionBy(*partition_cols, "_bucket").orderBy(order_col)
     x = x.withColumn("_rn", F.row_number().over(w))
     counts = x.groupBy(*partition_cols, "_bucket").agg(F.count("*").alias("_n"))
     wb = (Window.partitionBy(*partition_cols).orderBy("_bucket")
           .rowsBetween(Window.unboundedPreceding, -1))
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(wb), F.lit(0))).drop("_n")
-    return (x.join(offsets, [*partition_cols, "_bucket"], "left")
-            .withColumn(out_col, (F.col("_off") + F.col("_rn")).cast("bigint"))
-            .drop("_bucket", "_rn", "_off"))
+    out = (x.join(offsets, [*partition_cols, "_bucket"], "left")
+           .withColumn(out_col, (F.col("_off") + F.col("_rn")).cast("bigint"))
+           .drop("_rn", "_off"))
+    return out.withColumnRenamed("_bucket", bucket_col) if bucket_col is not None else out.drop("_bucket")

@@ -34,9 +34,11 @@ def parse_books(rows: DataFrame) -> DataFrame:
     empty text or another JSON value), ``bad_level`` when a level has a price or
     size that is not a number, else null.  Null sides stay null.
     """
-    books = (rows.where(F.col("event_type") == "book")
-             .withColumn("_bl", raw_levels("bids"))
-             .withColumn("_al", raw_levels("asks")))
+    # The parsed sides come out of a one-row generator: a filter on them (the
+    # rejection reason) cannot be pushed below it, so each side is parsed once
+    # instead of once per predicate that mentions it.
+    parsed = F.inline(F.array(F.struct(raw_levels("bids").alias("_bl"), raw_levels("asks").alias("_al"))))
+    books = rows.where(F.col("event_type") == "book").select("*", parsed)
     bp = level_problem("bids", "_bl")
     ap = level_problem("asks", "_al")
     reason = (F.when((bp == "bad_json") | (ap == "bad_json"), F.lit("bad_json"))
