@@ -245,3 +245,39 @@ SELECT hour AS source_hour, row_no AS source_row_number, f.asset_id, a.instrumen
        epoch_us(timestamp) // 1000 AS ts_ms
 FROM firehose f JOIN a USING (asset_id) WHERE {_LATEST}
 """
+
+
+EVENT_COLUMNS = ["date", "asset_id", "ts_ms", "source_hour", "source_row_number", "kind", "bids", "asks",
+                 "full_bids", "full_asks", "delta_levels", "best_bid", "best_ask", "px", "sz", "side"]
+
+
+def translated_events(rows: DataFrame, depth: int = 5) -> DataFrame:
+    """Snapshots, delta batches and trades of firehose rows as one event table.
+
+    A snapshot keeps its top ``depth`` levels and its full sorted book; a
+    batch sits at its first row's position, so a snapshot between two updates
+    of one millisecond replays after the batch.  Order a shard by
+    ``REPLAY_ORDER``.
+    """
+    levels = "array<struct<px:double,sz:double,n:bigint>>"
+    deltas = "array<struct<side:string,px:double,sz:double,n:bigint>>"
+    nul = F.lit(None)
+    snaps = book_snapshots(rows, depth).select(
+        "date", "asset_id", "ts_ms", "source_hour", "source_row_number", F.lit("l2_snapshot").alias("kind"),
+        "bids", "asks", "full_bids", "full_asks", nul.cast(deltas).alias("delta_levels"),
+        nul.cast("double").alias("best_bid"), nul.cast("double").alias("best_ask"),
+        nul.cast("double").alias("px"), nul.cast("double").alias("sz"), nul.cast("string").alias("side"))
+    batches = batch_deltas(collapse_level_updates(rows)).select(
+        "date", "asset_id", "ts_ms", "source_hour", "source_row_number", F.lit("delta_batch").alias("kind"),
+        nul.cast(levels).alias("bids"), nul.cast(levels).alias("asks"), nul.cast(levels).alias("full_bids"),
+        nul.cast(levels).alias("full_asks"), "delta_levels", "best_bid", "best_ask",
+        nul.cast("double").alias("px"), nul.cast("double").alias("sz"), nul.cast("string").alias("side"))
+    trades = trade_prints(rows).select(
+        "date", "asset_id", "ts_ms", "source_hour", "source_row_number", F.lit("trade").alias("kind"),
+        nul.cast(levels).alias("bids"), nul.cast(levels).alias("asks"), nul.cast(levels).alias("full_bids"),
+        nul.cast(levels).alias("full_asks"), nul.cast(deltas).alias("delta_levels"),
+        nul.cast("double").alias("best_bid"), nul.cast("double").alias("best_ask"), "px", "sz", "side")
+    return snaps.unionByName(batches).unionByName(trades)
+
+
+REPLAY_ORDER = ["ts_ms", "source_hour", "source_row_number"]
