@@ -69,11 +69,12 @@ def running_max(df: DataFrame, partition_cols: list[str], order_cols: list[str],
     return x.withColumn(out_col, F.greatest("_within", "_carry")).drop("_within", "_carry")
 
 
-def dense_index(df: DataFrame, partition_cols: list[str], order_col: str, out_col: str,
+def dense_index(df: DataFrame, partition_cols: list[str], order_col, out_col: str,
                 bucket_width: int, bucket_col: str | None = None) -> DataFrame:
     """Number the distinct ``order_col`` values of each partition 1, 2, 3, ... in order.
 
-    ``df`` must hold distinct (partition, order_col) rows.  Numbering runs inside
+    ``order_col`` is a column or a list whose first column sets the bucket;
+    ``df`` must hold distinct (partition, order) rows.  Numbering runs inside
     fixed-width buckets and adds the count of all earlier buckets, taken from a
     small per-bucket summary, so no partition is numbered by a single task.
     ``bucket_col`` reuses an existing bucket column (and the partitioning that
@@ -81,11 +82,12 @@ def dense_index(df: DataFrame, partition_cols: list[str], order_col: str, out_co
     """
     from pyspark.sql.window import Window
 
+    order = list(order_col) if isinstance(order_col, (list, tuple)) else [order_col]
     if bucket_col is not None:
         x = df.withColumnRenamed(bucket_col, "_bucket")
     else:
-        x = df.withColumn("_bucket", F.floor(F.col(order_col) / F.lit(bucket_width)))
-    w = Window.partitionBy(*partition_cols, "_bucket").orderBy(order_col)
+        x = df.withColumn("_bucket", F.floor(F.col(order[0]) / F.lit(bucket_width)))
+    w = Window.partitionBy(*partition_cols, "_bucket").orderBy(*order)
     x = x.withColumn("_rn", F.row_number().over(w))
     counts = x.groupBy(*partition_cols, "_bucket").agg(F.count("*").alias("_n"))
     wb = (Window.partitionBy(*partition_cols).orderBy("_bucket")

@@ -318,3 +318,20 @@ def live_asset_map(spark: SparkSession, root: str) -> DataFrame:
 def live_event_counts(spark: SparkSession, root: str, max_ts_ms=None) -> DataFrame:
     """Capture lines per label with distinct instruments."""
     return V.live_event_counts(normalize_live_events(spark, root, max_ts_ms))
+
+
+# ------------------------------------------------------------ replay stream
+
+def replay_stream(spark: SparkSession, root: str, file_date=None, depth: int = PM_DEPTH) -> DataFrame:
+    """Repaired, ordered depth-limited replay events of every series for one file date."""
+    from ..session import checkpoint_dir
+    from . import build
+
+    checkpoint_dir(spark)
+    day = _day(spark, root, file_date)
+    # The schedule is small but costly to derive and is used several times:
+    # materialise it once in the checkpoint folder.
+    sched = build.day_schedules(spark, read_table(spark, root, "markets"), read_table(spark, root, "exact_prices"),
+                                read_table(spark, root, "candles"), day).checkpoint(eager=True)
+    rows = firehose_rows(read_table(spark, root, "firehose"), day)
+    return build.replay_stream(rows, sched, depth).drop("synthetic_deletes", "exposed_inserts")
