@@ -48,6 +48,20 @@ def replay_stream(rows: DataFrame, schedules: DataFrame, depth: int = 5) -> Data
     return numbered.select(*STREAM_COLUMNS, "synthetic_deletes", "exposed_inserts")
 
 
+def capture_canonical(rows: DataFrame, asset_map: DataFrame, depth: int = 5) -> DataFrame:
+    """Repaired canonical events of the assets a capture names, for comparison with that capture.
+
+    ``asset_map`` maps ``token`` to ``instrument`` (see ``live_asset_map``); it
+    is broadcast only when a capped count proves it small.  The result keeps
+    the replay order columns (ts_ms, source_hour, source_row_number).
+    """
+    amap = bounded_broadcast(asset_map.select(F.col("token").alias("asset_id"), "instrument"))
+    cut = rows.join(amap.select("asset_id"), "asset_id", "left_semi")
+    ev = FH.translated_events(cut, depth).join(amap, "asset_id")
+    return repair_books(ev, depth).select("date", "asset_id", "instrument", *FH.REPLAY_ORDER, "kind", "bids",
+                                          "asks", "delta_levels", "px", "sz", "side")
+
+
 def shard_stats(stream: DataFrame) -> DataFrame:
     """Per shard: events, synthetic deletes and inserts, first and last time."""
     return (stream.groupBy("target_kind", "target_key", "date")

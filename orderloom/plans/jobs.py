@@ -335,3 +335,59 @@ def replay_stream(spark: SparkSession, root: str, file_date=None, depth: int = P
                                 read_table(spark, root, "candles"), day).checkpoint(eager=True)
     rows = firehose_rows(read_table(spark, root, "firehose"), day)
     return build.replay_stream(rows, sched, depth).drop("synthetic_deletes", "exposed_inserts")
+
+
+def shard_stats(spark: SparkSession, root: str, file_date=None, depth: int = PM_DEPTH) -> DataFrame:
+    """Events, synthetic deletes and inserts, and first and last time per series shard of one file date."""
+    from ..session import checkpoint_dir
+    from . import build
+
+    checkpoint_dir(spark)
+    day = _day(spark, root, file_date)
+    sched = build.day_schedules(spark, read_table(spark, root, "markets"), read_table(spark, root, "exact_prices"),
+                                read_table(spark, root, "candles"), day).checkpoint(eager=True)
+    rows = firehose_rows(read_table(spark, root, "firehose"), day)
+    return build.shard_stats(build.replay_stream(rows, sched, depth))
+
+
+# ------------------------------------------------------------ agreement with the capture
+
+def capture_canonical(spark: SparkSession, root: str, file_date=None, depth: int = PM_DEPTH) -> DataFrame:
+    """Repaired canonical events of one file date for the assets the capture names."""
+    from . import build
+
+    amap = V.live_asset_map(read_table(spark, root, "live_lines"))
+    return build.capture_canonical(_rows(spark, root, file_date), amap, depth)
+
+
+def agreement_samples(spark: SparkSession, root: str, file_date=None, depth: int = PM_DEPTH) -> DataFrame:
+    """Every capture sample with the canonical book it is judged against and its agreement flags.
+
+    The canonical rebuild is checkpointed once (it feeds the time bounds and
+    the replay); the capture is cut at the rebuild's last event time.
+    """
+    from ..session import checkpoint_dir
+
+    checkpoint_dir(spark)
+    canon = capture_canonical(spark, root, file_date, depth).checkpoint(eager=True)
+    lo, hi = canon.agg(F.min("ts_ms"), F.max("ts_ms")).first()
+    if lo is None:
+        raise ValueError("the canonical rebuild has no events for the capture's assets")
+    live = V.normalize_live_events(read_table(spark, root, "live_lines"), hi)
+    return V.agreement_samples(canon, live, lo, depth)
+
+
+def book_agreement(spark: SparkSession, root: str, file_date=None, depth: int = PM_DEPTH) -> DataFrame:
+    """Missing, compared and crossed sample counts and the five agreement rates of the rebuild."""
+    return V.book_agreement(agreement_samples(spark, root, file_date, depth), depth)
+
+
+def threshold_gate(spark: SparkSession, root: str, file_date=None, depth: int = PM_DEPTH,
+                   limits: dict | None = None) -> DataFrame:
+    """Agreement checks that fail their limits; empty when the rebuild passes."""
+    return V.threshold_gate(book_agreement(spark, root, file_date, depth), limits)
+
+
+def first_mismatches(spark: SparkSession, root: str, file_date=None, depth: int = PM_DEPTH) -> DataFrame:
+    """The first 25 samples with no canonical book or a different top level, with both books."""
+    return V.first_mismatches(agreement_samples(spark, root, file_date, depth))
