@@ -68,3 +68,10 @@ def is_json(text) -> Column:
     objects, so parsers gate on this before trusting its fields.
     """
     return F.try_parse_json(col_of(text)).isNotNull()
+
+
+def quote_key(c) -> Column:
+    """Percent-encode a key as a path segment (every reserved character, ``/`` included; space as %20)."""
+    enc = F.url_encode(col_of(c))
+    return F.replace(F.replace(F.replace(enc, F.lit("+"), F.lit("%20")), F.lit("*"), F.lit("%2A")),
+                     F.lit("%7E"), F.lit("~"))

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from ..operators import catalog as K
 from ..operators import contracts as C
+from ..operators import exchange as X
 from ..operators import firehose as FH
+from ..functions.columns import quote_key, sha32
 from ..operators.common import bounded_broadcast, dense_index
 from ..operators.repair import repair_books
 from ..sources.firehose import firehose_rows
@@ -76,11 +78,11 @@ def build_pm_shards(spark: SparkSession, root: str, out_root: str, file_date, de
 
     Writes, under ``out_root``:
 
-    * ``schedule/``: the day's schedule per target, read back with the fixed schema;
-    * ``events/``: the repaired stream partitioned by target, date and depth; each
+    * ``polymarket/schedule/``: the day's schedule per target, read back with the fixed schema;
+    * ``polymarket/events/``: the repaired stream partitioned by target, date and depth; each
       shard is range-partitioned and sorted by ``seq``, so its part files read in
       name order replay in order;
-    * ``manifests/``: one JSON manifest per shard (counts, time range, source keys);
+    * ``manifests/polymarket/``: one JSON manifest per shard (counts, time range, source keys);
     * ``shards/``: the shard records, upserted by shard id.
 
     The stream is checkpointed once (in ``spark.checkpoint.dir``) so the event
@@ -97,7 +99,7 @@ def build_pm_shards(spark: SparkSession, root: str, out_root: str, file_date, de
     markets = read_table(spark, root, "markets")
     sched = day_schedules(spark, markets, read_table(spark, root, "exact_prices"),
                           read_table(spark, root, "candles"), file_date, series_keys)
-    sched_path = f"{out_root}/schedule"
+    sched_path = f"{out_root}/polymarket/schedule"
     (sched.withColumn("depth", F.lit(depth)).repartition("target_key", "date")
      .sortWithinPartitions("target_key", "date", *C.SCHEDULE_ORDER)
      .write.mode("overwrite").partitionBy("target_key", "date", "depth").parquet(sched_path))
@@ -109,26 +111,107 @@ def build_pm_shards(spark: SparkSession, root: str, out_root: str, file_date, de
 
     rows = firehose_rows(read_table(spark, root, "firehose"), file_date)
     stream = replay_stream(rows, sched_back, depth).checkpoint(eager=True)
-    events_path = f"{out_root}/events"
+    events_path = f"{out_root}/polymarket/events"
     (stream.drop("synthetic_deletes", "exposed_inserts").withColumn("depth", F.lit(depth))
      .repartitionByRange("target_key", "date", "seq")
      .sortWithinPartitions("target_key", "date", "seq")
      .write.mode("overwrite").partitionBy("target_key", "date", "depth").parquet(events_path))
 
     stats = shard_stats(stream)
-    key = F.concat_ws("|", F.lit("canonical"), F.lit("polymarket"), F.lit("series"), F.col("target_key"),
+    key = F.concat_ws("|", F.lit("canonical"), F.lit("polymarket"), F.col("target_kind"), F.col("target_key"),
                       F.date_format("date", "yyyy-MM-dd"), F.lit(f"depth={depth}"))
-    hour_keys = F.transform(F.sequence(F.lit(0), F.lit(23)), lambda h: F.concat_ws(
-        "#", F.lit("raw#polymarket#pmxt"), F.date_format("date", "yyyy-MM-dd"), F.lpad(h.cast("string"), 2, "0")))
-    records = stats.select(
-        F.substring(F.sha2(key, 256), 1, 32).alias("shard_id"), F.lit("READY").alias("status"),
-        F.lit("polymarket").alias("venue"), F.lit("binary").alias("market_type"),
-        F.date_format("date", "yyyy-MM-dd").alias("date"), F.lit(depth).alias("depth"),
-        F.concat_ws("/", F.lit("canonical/polymarket"), F.url_encode("target_key"),
-                    F.date_format("date", "yyyy-MM-dd"), F.lit(f"depth={depth}")).alias("shard_prefix"),
-        F.lit("series").alias("target_kind"), "target_key", "event_count", "start_ts_ms", "end_ts_ms",
-        "synthetic_deletes", "exposed_inserts", hour_keys.alias("source_refs"),
+    prefix = F.format_string("canonical/polymarket/%s/%s/date=%s/depth=%d/", F.col("target_kind"),
+                             quote_key("target_key"), F.date_format("date", "yyyy-MM-dd"), F.lit(depth))
+    refs = _hour_refs(lambda day, hh: F.format_string(
+        "raw/pmxt/orderbook/date=%s/hour=%s/polymarket_orderbook_%sT%s.parquet", day, hh, day, hh))
+    records = shard_records(stats, "polymarket", F.lit("binary"), key, prefix, refs, depth)
+    return publish_records(spark, records, out_root, "polymarket", depth)
+
+
+def _hour_refs(one):
+    """Array of 24 keys, one per hour of the row's ``date``, built by ``one(day_text, two_digit_hour)``."""
+    day = F.date_format("date", "yyyy-MM-dd")
+    return F.transform(F.sequence(F.lit(0), F.lit(23)), lambda h: one(day, F.lpad(h.cast("string"), 2, "0")))
+
+
+def shard_records(stats: DataFrame, venue: str, market_type, key, prefix, refs, depth: int) -> DataFrame:
+    """Shard records (id, status, prefix, counts, time range, source keys) of built shards."""
+    return stats.select(
+        sha32(key).alias("shard_id"), F.lit("READY").alias("status"), F.lit(venue).alias("venue"),
+        market_type.alias("market_type"), F.date_format("date", "yyyy-MM-dd").alias("date"),
+        F.lit(depth).alias("depth"), prefix.alias("shard_prefix"), "target_kind", "target_key", "event_count",
+        "start_ts_ms", "end_ts_ms", "synthetic_deletes", "exposed_inserts", refs.alias("source_refs"),
         F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'").alias("updated_at"))
+
+
+def publish_records(spark: SparkSession, records: DataFrame, out_root: str, tag: str, depth: int) -> DataFrame:
+    """Write one JSON manifest per shard (nulls kept), then upsert the records into ``out_root/shards``."""
     (records.select("shard_id", F.to_json(F.struct(*records.columns), {"ignoreNullFields": "false"}).alias("value"))
-     .write.mode("overwrite").partitionBy("shard_id").text(f"{out_root}/manifests/{day}/depth={depth}"))
+     .write.mode("overwrite").partitionBy("shard_id").text(f"{out_root}/manifests/{tag}/depth={depth}"))
     return K.merge_latest(spark, records, f"{out_root}/shards", "shard_id")
+
+
+# ------------------------------------------------------------ exchange shards
+
+def hl_stream(l2_lines: DataFrame, fill_lines: DataFrame, depth: int = 20) -> DataFrame:
+    """Replay-ordered snapshots and trades of every (coin, date) with order-book lines, numbered per shard.
+
+    Trades are cut to the coin-days that have order-book files (a broadcast of
+    the checked-small coin-day list when possible).  ``seq`` counts from 1 in
+    replay order (time, trades before snapshots, position); the numbering runs
+    in minute buckets with a per-bucket offset, so a hot coin is not sorted by
+    one task.
+    """
+    snaps = X.l2_snapshots(l2_lines, depth)
+    coin_days = l2_lines.select("coin", "date").distinct()
+    trades = X.dedupe_fills(X.explode_fills(fill_lines)).join(bounded_broadcast(coin_days), ["coin", "date"],
+                                                             "left_semi")
+    ev = X.exchange_events(snaps, trades)
+    return dense_index(ev, ["coin", "date"], X.REPLAY_ORDER, "seq", 60_000)
+
+
+def hl_shard_stats(stream: DataFrame) -> DataFrame:
+    """Per coin-day: events and first and last time."""
+    return (stream.groupBy(F.col("coin").alias("target_key"), "date")
+            .agg(F.count("*").alias("event_count"), F.min("ts_ms").alias("start_ts_ms"),
+                 F.max("ts_ms").alias("end_ts_ms")))
+
+
+def build_hl_shards(spark: SparkSession, root: str, out_root: str, depth: int = 20,
+                    market_type: str = "perp", dates=None) -> DataFrame:
+    """Build the exchange shards of every coin-day (or of the given dates) in one pass.
+
+    Writes ``hyperliquid/events/`` partitioned by coin, date and depth (each shard
+    range-partitioned and sorted by ``seq``), one JSON manifest per shard and
+    the shard records (upserted by shard id).  Returns the shard table.
+    """
+    from ..session import checkpoint_dir
+
+    checkpoint_dir(spark)
+    l2 = read_table(spark, root, "l2_lines")
+    fills = read_table(spark, root, "fill_lines")
+    if dates is not None:
+        wanted = [F.lit(d).cast("date") for d in dates]
+        l2, fills = l2.where(F.col("date").isin(*wanted)), fills.where(F.col("date").isin(*wanted))
+    stream = hl_stream(l2, fills, depth).checkpoint(eager=True)
+    (stream.select(F.col("coin").alias("target_key"), "date", F.lit(depth).alias("depth"), "seq", "ts_ms",
+                   F.col("coin").alias("instrument"), "kind", "bids", "asks", "px", "sz", "side")
+     .repartitionByRange("target_key", "date", "seq")
+     .sortWithinPartitions("target_key", "date", "seq")
+     .write.mode("overwrite").partitionBy("target_key", "date", "depth").parquet(f"{out_root}/hyperliquid/events"))
+    stats = (hl_shard_stats(stream).withColumn("target_kind", F.lit("instrument"))
+             .withColumn("synthetic_deletes", F.lit(0).cast("bigint"))
+             .withColumn("exposed_inserts", F.lit(0).cast("bigint")))
+    key = F.concat_ws("|", F.lit("canonical"), F.lit("hyperliquid"), F.lit(market_type), F.col("target_key"),
+                      F.date_format("date", "yyyy-MM-dd"), F.lit(f"depth={depth}"))
+    prefix = F.format_string("canonical/hyperliquid/market_type=%s/instrument=%s/date=%s/depth=%d/",
+                             F.lit(market_type), quote_key("target_key"), F.date_format("date", "yyyy-MM-dd"),
+                             F.lit(depth))
+    coin = quote_key("target_key")
+    # Per hour: the coin's order-book file, then the all-coin fills file (48 keys).
+    refs = F.flatten(_hour_refs(lambda day, hh: F.array(
+        F.format_string("raw/hyperliquid/l2book/market_type=%s/date=%s/hour=%s/instrument=%s/%s.lz4",
+                        F.lit(market_type), day, hh, coin, coin),
+        F.format_string("raw/hyperliquid/node_fills_by_block/date=%s/hour=%s/fills.lz4", day, hh))))
+    records = shard_records(stats, "hyperliquid", F.lit(market_type), key, prefix, refs, depth)
+    return publish_records(spark, records, out_root, "hyperliquid", depth)

@@ -280,6 +280,14 @@ def order_hl_events(spark: SparkSession, root: str, coin=None, date=None, depth:
     return X.order_hl_events(ev).select("seq", "ts_ms", "kind", "bids", "asks", "px", "sz", "side")
 
 
+def hl_replay_stream(spark: SparkSession, root: str, depth: int = HL_DEPTH) -> DataFrame:
+    """Replay-ordered snapshots and trades of every coin-day, with ``seq`` per (coin, date)."""
+    from . import build
+
+    s = build.hl_stream(read_table(spark, root, "l2_lines"), read_table(spark, root, "fill_lines"), depth)
+    return s.select("coin", "date", "seq", "ts_ms", "kind", "bids", "asks", "px", "sz", "side")
+
+
 # ------------------------------------------------------------ book replay
 
 def reconstruct_books(spark: SparkSession, root: str, file_date=None) -> DataFrame:
