@@ -4,6 +4,7 @@ import json
 import tempfile
 
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from orderloom.operators import firehose as FH
 from orderloom.operators.repair import repair_books
@@ -86,3 +87,33 @@ def test_stream_repair_equals_batch_repair_across_a_restart(spark):
     want_keys = sorted(_key(r) for r in want.collect())
     assert len(want_keys) > 50
     assert got_keys == want_keys
+
+
+def test_stream_lifecycle_equals_batch_lifecycle(spark, sf0001):
+    from orderloom.plans import jobs
+    from orderloom.sources.tables import read_table
+    from orderloom.streaming.lifecycle import stream_lifecycle
+
+    raw = read_table(spark, sf0001, "firehose")
+    src = tempfile.mkdtemp(prefix="orderloom-life-src-")
+    out = tempfile.mkdtemp(prefix="orderloom-life-out-")
+    ckpt = tempfile.mkdtemp(prefix="orderloom-life-ckpt-")
+    # The landed rows arrive as four time-ordered files, then one closing row of no series.
+    q4 = raw.withColumn("_q", F.ntile(4).over(Window.orderBy("timestamp", "hour", "row_no")))
+    for q in range(1, 5):
+        q4.where(F.col("_q") == q).drop("_q").coalesce(1).write.mode("append").parquet(src)
+    last = raw.agg(F.max("timestamp")).first()[0]
+    closing = (raw.limit(1).withColumn("asset_id", F.lit("no-such-asset"))
+               .withColumn("timestamp", F.lit(last) + F.expr("INTERVAL 1 DAY")))
+    closing.coalesce(1).write.mode("append").parquet(src)
+    stream = spark.readStream.schema(raw.schema).option("maxFilesPerTrigger", 1).parquet(src)
+    events = stream_lifecycle(firehose_rows(stream), read_table(spark, sf0001, "markets"), lateness="1 second")
+    q = (events.writeStream.format("parquet").option("path", out).option("checkpointLocation", ckpt)
+         .outputMode("append").trigger(availableNow=True).start())
+    q.awaitTermination(300)
+    got = sorted(tuple(r) for r in spark.read.parquet(out).select("series_key", "ts_ms", "ord", "kind", "slug")
+                 .collect())
+    want = sorted(tuple(r) for r in jobs.contract_lifecycle(spark, sf0001)
+                  .select("series_key", "ts_ms", "ord", "kind", "slug").collect())
+    assert len(want) > 0
+    assert got == want
