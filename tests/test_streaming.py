@@ -117,3 +117,48 @@ def test_stream_lifecycle_equals_batch_lifecycle(spark, sf0001):
                   .select("series_key", "ts_ms", "ord", "kind", "slug").collect())
     assert len(want) > 0
     assert got == want
+
+
+def test_stream_ingest_lands_each_file_once_and_updates_late_hours(spark, sf0001):
+    import os
+
+    from orderloom.sources.tables import read_table
+    from orderloom.streaming.ingest import coverage_from_files, stream_ingest
+
+    raw = read_table(spark, sf0001, "firehose")
+    landing = tempfile.mkdtemp(prefix="orderloom-landing-")
+    out = tempfile.mkdtemp(prefix="orderloom-ingest-out-")
+    ckpt = tempfile.mkdtemp(prefix="orderloom-ingest-ckpt-")
+    hours = sorted((r["date"], r["hour"]) for r in raw.select("date", "hour").distinct().collect())[:3]
+
+    def one_hour(d, h):
+        return raw.where((F.col("date") == F.lit(d)) & (F.col("hour") == h))
+
+    for i, (d, h) in enumerate(hours):
+        one_hour(d, h).coalesce(1).write.mode("append").parquet(f"{landing}/h{i}")
+    # The stream reads one folder: each hour file goes to the top level under its own name.
+    flat = f"{landing}/all"
+    os.makedirs(flat)
+    for i in range(len(hours)):
+        for name in os.listdir(f"{landing}/h{i}"):
+            if name.endswith(".parquet"):
+                os.rename(f"{landing}/h{i}/{name}", f"{flat}/h{i}-{name}")
+    stream_ingest(spark, flat, out, ckpt).awaitTermination(300)
+    first = {r["pk"]: r for r in spark.read.parquet(f"{out}/coverage").collect()}
+    assert len(first) == 3 and all(r["status"] == "READY" and r["object_count"] == 1 for r in first.values())
+    # A late second file for the first hour.
+    late_dir = tempfile.mkdtemp(prefix="orderloom-late-")
+    one_hour(*hours[0]).limit(5).coalesce(1).write.mode("append").parquet(late_dir)
+    for name in os.listdir(late_dir):
+        if name.endswith(".parquet"):
+            os.rename(f"{late_dir}/{name}", f"{flat}/late-{name}")
+    stream_ingest(spark, flat, out, ckpt).awaitTermination(300)
+    got = {r["pk"]: (r["object_count"], r["byte_count"], r["row_count"])
+           for r in spark.read.parquet(f"{out}/coverage").collect()}
+    want = {r["pk"]: (r["object_count"], r["byte_count"], r["row_count"])
+            for r in coverage_from_files(spark, flat).collect()}
+    assert got == want
+    pk0 = sorted(got)[0]
+    assert got[pk0][0] == 2 and got[pk0][2] == first[pk0]["row_count"] + 5
+    sizes = sum(os.path.getsize(f"{flat}/{n}") for n in os.listdir(flat) if n.endswith(".parquet"))
+    assert sum(v[1] for v in got.values()) == sizes
