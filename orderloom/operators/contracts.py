@@ -426,6 +426,31 @@ def contract_lifecycle(current_next: DataFrame, bucket_ms: int = 60_000) -> Data
                     F.col("_e.kind").alias("kind"), F.col("_e.slug").alias("slug")))
 
 
+def event_envelopes(lifecycle: DataFrame, schedule: DataFrame) -> DataFrame:
+    """Lifecycle events as nested JSON envelopes carrying the contract's schedule row.
+
+    ``{"Contract": {"Polymarket": {kind, ts_ms, series_key, slug, market_id,
+    start_ts_ms, end_ts_ms, price_to_beat, price_to_beat_source,
+    price_to_beat_quality, outcomes: [{outcome, asset_id, instrument:
+    {"Polymarket": {symbol}}, settlement_payout}]}}}`` with nulls written out.
+    The schedule (one row per contract) is broadcast when a capped count
+    proves it small.  Events of a contract missing from the schedule keep
+    their own fields and null contract fields.
+    """
+    sched = schedule.select(F.col("target_key").alias("series_key"), "slug", "market_id", "start_ts_ms",
+                            "end_ts_ms", "price_to_beat", "price_to_beat_source", "price_to_beat_quality",
+                            "outcomes")
+    x = lifecycle.join(bounded_broadcast(sched), ["series_key", "slug"], "left")
+    outcomes = F.transform("outcomes", lambda o: F.struct(
+        o["outcome"].alias("outcome"), o["asset_id"].alias("asset_id"),
+        F.struct(F.struct(o["instrument"].alias("symbol")).alias("Polymarket")).alias("instrument"),
+        o["settlement_payout"].alias("settlement_payout")))
+    body = F.struct("kind", "ts_ms", "series_key", "slug", "market_id", "start_ts_ms", "end_ts_ms", "price_to_beat",
+                    "price_to_beat_source", "price_to_beat_quality", outcomes.alias("outcomes"))
+    env = F.to_json(F.struct(F.struct(body.alias("Polymarket")).alias("Contract")), {"ignoreNullFields": "false"})
+    return x.select("series_key", "ts_ms", "ord", "kind", "slug", env.alias("envelope"))
+
+
 # ---------------------------------------------------------------- DuckDB statements
 # The same results stated in DuckDB SQL over the landed tables (registered as
 # views under their table names).  Windowed jobs use the firehose's first and

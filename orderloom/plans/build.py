@@ -28,13 +28,14 @@ def day_schedules(spark: SparkSession, markets: DataFrame, exact_prices: DataFra
     return sched.withColumn("date", F.lit(_dt.date.fromisoformat(str(file_date))))
 
 
-def replay_stream(rows: DataFrame, schedules: DataFrame, depth: int = 5) -> DataFrame:
+def replay_stream(rows: DataFrame, schedules: DataFrame, depth: int = 5, repair: bool = True) -> DataFrame:
     """Repaired, ordered replay events of every scheduled target and day.
 
     Firehose rows are cut to the assets of each target's schedule (a broadcast
     of the checked-small asset map when possible), translated into snapshots,
     delta batches and trades, repaired to ``depth`` and numbered per shard
-    (``seq`` from 1 in replay order).  Repair adds no rows and removes none.
+    (``seq`` from 1 in replay order).  Repair adds no rows and removes none;
+    ``repair=False`` gives the ordered stream as translated.
     """
     amap = (schedules.select("target_kind", "target_key", "date", "start_ts_ms", "slug",
                              F.posexplode("outcomes").alias("_p", "_o"))
@@ -44,7 +45,11 @@ def replay_stream(rows: DataFrame, schedules: DataFrame, depth: int = 5) -> Data
     cut = rows.join(bounded_broadcast(amap), ["date", "asset_id"])
     ev = FH.translated_events(cut, depth)
     ev = ev.join(bounded_broadcast(amap), ["date", "asset_id"])
-    rep = repair_books(ev, depth)
+    if repair:
+        rep = repair_books(ev, depth)
+    else:
+        zero = F.lit(0).cast("bigint")
+        rep = ev.withColumn("synthetic_deletes", zero).withColumn("exposed_inserts", zero)
     shard = ["target_kind", "target_key", "date"]
     numbered = dense_index(rep, shard, FH.REPLAY_ORDER + ["asset_id"], "seq", 60_000)
     return numbered.select(*STREAM_COLUMNS, "synthetic_deletes", "exposed_inserts")

@@ -158,6 +158,21 @@ def contract_lifecycle(spark: SparkSession, root: str) -> DataFrame:
     return C.contract_lifecycle(current_next_contract(spark, root))
 
 
+def event_envelopes(spark: SparkSession, root: str) -> DataFrame:
+    """Lifecycle events of every series as JSON envelopes with their contract's schedule row.
+
+    The schedule spans the firehose's dates plus one day, so a next contract
+    announced at the end of the last day is described too.
+    """
+    import datetime as dt
+
+    a, b = _window(spark, root, None, None)
+    b = dt.date.fromisoformat(str(b)) + dt.timedelta(days=1)
+    sched = C.build_schedule(spark, read_table(spark, root, "markets"), read_table(spark, root, "exact_prices"),
+                             read_table(spark, root, "candles"), a, b)
+    return C.event_envelopes(contract_lifecycle(spark, root), sched)
+
+
 # ------------------------------------------------------------ catalog
 
 def _validated(spark, root):
@@ -330,8 +345,7 @@ def live_event_counts(spark: SparkSession, root: str, max_ts_ms=None) -> DataFra
 
 # ------------------------------------------------------------ replay stream
 
-def replay_stream(spark: SparkSession, root: str, file_date=None, depth: int = PM_DEPTH) -> DataFrame:
-    """Repaired, ordered depth-limited replay events of every series for one file date."""
+def _series_stream(spark: SparkSession, root: str, file_date, depth: int, repair: bool) -> DataFrame:
     from ..session import checkpoint_dir
     from . import build
 
@@ -342,20 +356,24 @@ def replay_stream(spark: SparkSession, root: str, file_date=None, depth: int = P
     sched = build.day_schedules(spark, read_table(spark, root, "markets"), read_table(spark, root, "exact_prices"),
                                 read_table(spark, root, "candles"), day).checkpoint(eager=True)
     rows = firehose_rows(read_table(spark, root, "firehose"), day)
-    return build.replay_stream(rows, sched, depth).drop("synthetic_deletes", "exposed_inserts")
+    return build.replay_stream(rows, sched, depth, repair)
+
+
+def replay_stream(spark: SparkSession, root: str, file_date=None, depth: int = PM_DEPTH) -> DataFrame:
+    """Repaired, ordered depth-limited replay events of every series for one file date."""
+    return _series_stream(spark, root, file_date, depth, True).drop("synthetic_deletes", "exposed_inserts")
+
+
+def order_pm_events(spark: SparkSession, root: str, file_date=None, depth: int = PM_DEPTH) -> DataFrame:
+    """Translated (unrepaired) events of every series shard of one file date, numbered in replay order."""
+    return _series_stream(spark, root, file_date, depth, False).drop("synthetic_deletes", "exposed_inserts")
 
 
 def shard_stats(spark: SparkSession, root: str, file_date=None, depth: int = PM_DEPTH) -> DataFrame:
     """Events, synthetic deletes and inserts, and first and last time per series shard of one file date."""
-    from ..session import checkpoint_dir
     from . import build
 
-    checkpoint_dir(spark)
-    day = _day(spark, root, file_date)
-    sched = build.day_schedules(spark, read_table(spark, root, "markets"), read_table(spark, root, "exact_prices"),
-                                read_table(spark, root, "candles"), day).checkpoint(eager=True)
-    rows = firehose_rows(read_table(spark, root, "firehose"), day)
-    return build.shard_stats(build.replay_stream(rows, sched, depth))
+    return build.shard_stats(_series_stream(spark, root, file_date, depth, True))
 
 
 # ------------------------------------------------------------ agreement with the capture
