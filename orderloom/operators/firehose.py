@@ -134,6 +134,70 @@ def attach_instruments(rows: DataFrame, asset_map: DataFrame) -> DataFrame:
 
 
 # DuckDB statements of the same jobs for the latest file date.
+# ------------------------------------------------------------ lenient one-row-per-event translation
+
+def lenient_levels(text, depth: int, bids: bool):
+    """Top ``depth`` levels of a level list read leniently, sorted stably by price alone.
+
+    Empty, missing, malformed or non-list text gives an empty list.  An object
+    level takes ``price`` (else ``p``) and ``size`` (else ``s``, else 0); a
+    list level takes its first two entries; other levels and levels whose
+    price or size is not a number are skipped.  Bids sort highest first, asks
+    lowest first; equal prices keep their list order.
+    """
+    arr = F.try_parse_json(text).try_cast("array<variant>")
+
+    def one(e, i):
+        keys = F.map_keys(F.try_variant_get(e, "$", "map<string,variant>"))
+        is_obj = keys.isNotNull()
+        pair = F.try_variant_get(e, "$", "array<variant>")
+        is_pair = pair.isNotNull() & (F.size(pair) >= 2)
+        obj_px = F.when(F.array_contains(keys, "price"), F.try_variant_get(e, "$.price", "string")).otherwise(
+            F.try_variant_get(e, "$.p", "string"))
+        obj_sz = (F.when(F.array_contains(keys, "size"), F.try_variant_get(e, "$.size", "string"))
+                  .when(F.array_contains(keys, "s"), F.try_variant_get(e, "$.s", "string"))
+                  .otherwise(F.lit("0")))
+        px = F.when(is_obj, obj_px).when(is_pair, F.try_variant_get(e, "$[0]", "string"))
+        sz = F.when(is_obj, obj_sz).when(is_pair, F.try_variant_get(e, "$[1]", "string"))
+        return F.struct(px.try_cast("double").alias("px"), sz.try_cast("double").alias("sz"), i.alias("i"))
+
+    lv = F.filter(F.transform(arr, one), lambda x: x["px"].isNotNull() & x["sz"].isNotNull())
+    keyed = F.transform(lv, lambda x: F.struct((-x["px"] if bids else x["px"]).alias("k"), x["i"].alias("i"),
+                                               x["px"].alias("px"), x["sz"].alias("sz")))
+    top_levels = F.slice(F.sort_array(keyed), 1, depth)
+    out = F.transform(top_levels, lambda x: F.struct(x["px"].alias("px"), x["sz"].alias("sz"),
+                                                     F.lit(0).cast("bigint").alias("n")))
+    return F.coalesce(out, F.array().cast("array<struct<px:double,sz:double,n:bigint>>"))
+
+
+def translate_unbatched(rows: DataFrame, asset_map: DataFrame, depth: int = 5) -> DataFrame:
+    """One event per usable message of a listed asset: no merging, batching, ordering or repair.
+
+    Books become snapshots with leniently read levels (``lenient_levels``);
+    each price change becomes a one-level delta batch (side trimmed and
+    upper-cased to Buy/Sell, price and size present); trades need the same.
+    Other messages and rows without a time are skipped.
+    """
+    side = normalize_side("side", trim=True)
+    x = rows.join(bounded_broadcast(asset_map.select("asset_id", "instrument")), "asset_id")
+    et = F.col("event_type")
+    usable = ((et == "book")
+              | (et.isin("price_change", "last_trade_price") & side.isNotNull() & F.col("price").isNotNull()
+                 & F.col("size").isNotNull()))
+    book = et == "book"
+    delta = F.array(F.struct(side.alias("side"), F.col("price").alias("px"), F.col("size").alias("sz"),
+                             F.lit(0).cast("bigint").alias("n")))
+    trade = et == "last_trade_price"
+    kind = F.when(book, F.lit("l2_snapshot")).when(trade, F.lit("trade")).otherwise(F.lit("delta_batch"))
+    return (x.where(usable & F.col("ts_ms").isNotNull())
+            .select("date", "source_hour", "source_row_number", "ts_ms", "instrument", kind.alias("kind"),
+                    F.when(book, lenient_levels(F.col("bids"), depth, True)).alias("bids"),
+                    F.when(book, lenient_levels(F.col("asks"), depth, False)).alias("asks"),
+                    F.when(et == "price_change", delta).alias("delta_levels"),
+                    F.when(trade, F.col("price")).alias("px"), F.when(trade, F.col("size")).alias("sz"),
+                    F.when(trade, side).alias("side")))
+
+
 _LATEST = "date = (SELECT max(date) FROM firehose)"
 
 NORMALIZE_FIREHOSE_SQL = f"""

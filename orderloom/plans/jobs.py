@@ -90,6 +90,12 @@ def attach_instruments(spark: SparkSession, root: str, file_date=None) -> DataFr
             .select("source_hour", "source_row_number", "asset_id", "instrument", "event_type", "ts_ms"))
 
 
+def translate_unbatched(spark: SparkSession, root: str, file_date=None, depth: int = PM_DEPTH) -> DataFrame:
+    """Lenient one-row-per-message translation of one file date for the listed assets."""
+    amap = C.asset_instruments(read_table(spark, root, "markets"))
+    return FH.translate_unbatched(_rows(spark, root, file_date), amap, depth)
+
+
 # ------------------------------------------------------------ contracts
 
 def market_outcomes(spark: SparkSession, root: str) -> DataFrame:
