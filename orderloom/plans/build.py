@@ -77,6 +77,69 @@ def shard_stats(stream: DataFrame) -> DataFrame:
                  F.max("ts_ms").alias("end_ts_ms")))
 
 
+def _file_sizes(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """Total bytes and file count of the part files under each partition of a written dataset."""
+    files = (spark.read.parquet(path).select(*keys, F.col("_metadata.file_path").alias("_f"),
+                                             F.col("_metadata.file_size").alias("_s")).distinct())
+    return files.groupBy(*keys).agg(F.sum("_s").cast("bigint").alias("size_bytes"), F.count("*").alias("files"))
+
+
+def _file_struct(family: str, prefix, rows, size):
+    name = f"{family}.parquet"
+    return F.struct(F.lit(family).alias("family"), F.lit(name).alias("file_name"),
+                    F.concat(prefix, F.lit("/" + name)).alias("s3_key"), rows.cast("bigint").alias("row_count"),
+                    size.cast("bigint").alias("size_bytes"))
+
+
+def _hour_refs(one):
+    """Array of 24 keys, one per hour of the row's ``date``, built by ``one(day_text, two_digit_hour)``."""
+    day = F.date_format("date", "yyyy-MM-dd")
+    return F.transform(F.sequence(F.lit(0), F.lit(23)), lambda h: one(day, F.lpad(h.cast("string"), 2, "0")))
+
+
+SHARD_COLUMNS = ["shard_id", "status", "venue", "market_type", "date", "depth", "shard_prefix", "manifest_s3_key",
+                 "instrument", "target_kind", "target_key", "data_file", "schedule_file", "event_count",
+                 "byte_count", "start_ts_ms", "end_ts_ms", "source_refs", "created_at", "updated_at", "error"]
+
+
+def shard_records(built: DataFrame, venue: str, market_type, instrument, key, refs, depth: int) -> DataFrame:
+    """Catalog records of built shards, in the shard log's layout.
+
+    ``built`` has target_kind, target_key, date, event_count, start_ts_ms,
+    end_ts_ms, data_bytes and (null when absent) schedule_rows and
+    schedule_bytes.  Paths follow ``canonical/<venue>/<key>/<date>/depth=<n>``
+    with the percent-encoded key.
+    """
+    day = F.date_format("date", "yyyy-MM-dd")
+    prefix = F.concat_ws("/", F.lit(f"canonical/{venue}"), quote_key("target_key"), day, F.lit(f"depth={depth}"))
+    now = F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
+    sched = F.when(F.col("schedule_rows").isNotNull(),
+                   _file_struct("schedule", prefix, F.col("schedule_rows"), F.col("schedule_bytes")))
+    return built.select(
+        sha32(key).alias("shard_id"), F.lit(K.READY).alias("status"), F.lit(venue).alias("venue"),
+        market_type.cast("string").alias("market_type"), day.alias("date"), F.lit(depth).cast("int").alias("depth"),
+        prefix.alias("shard_prefix"), F.concat(prefix, F.lit("/manifest.json")).alias("manifest_s3_key"),
+        instrument.cast("string").alias("instrument"), "target_kind", "target_key",
+        _file_struct("events", prefix, F.col("event_count"), F.col("data_bytes")).alias("data_file"),
+        sched.alias("schedule_file"), F.col("event_count").cast("bigint").alias("event_count"),
+        F.col("data_bytes").cast("bigint").alias("byte_count"), "start_ts_ms", "end_ts_ms",
+        refs.alias("source_refs"), now.alias("created_at"), now.alias("updated_at"),
+        F.lit(None).cast("string").alias("error"),
+        F.coalesce("synthetic_deletes", F.lit(0)).cast("bigint").alias("synthetic_deletes"),
+        F.coalesce("exposed_inserts", F.lit(0)).cast("bigint").alias("exposed_inserts"))
+
+
+def publish_records(spark: SparkSession, records: DataFrame, out_root: str, venue: str, depth: int) -> DataFrame:
+    """Write one JSON manifest per shard (record plus repair counts, nulls kept), then upsert the records.
+
+    The shard table at ``out_root/shards`` has the shard log's columns, so the
+    catalog jobs (latest shards, pending shards, inventories) read it as is.
+    """
+    (records.select("shard_id", F.to_json(F.struct(*records.columns), {"ignoreNullFields": "false"}).alias("value"))
+     .write.mode("overwrite").partitionBy("shard_id").text(f"{out_root}/manifests/{venue}/depth={depth}"))
+    return K.merge_latest(spark, records.select(*SHARD_COLUMNS), f"{out_root}/shards", "shard_id")
+
+
 def build_pm_shards(spark: SparkSession, root: str, out_root: str, file_date, depth: int = 5,
                     series_keys=None) -> DataFrame:
     """Build the prediction-market shards of one file date for every series (or the given ones).
@@ -87,7 +150,7 @@ def build_pm_shards(spark: SparkSession, root: str, out_root: str, file_date, de
     * ``polymarket/events/``: the repaired stream partitioned by target, date and depth; each
       shard is range-partitioned and sorted by ``seq``, so its part files read in
       name order replay in order;
-    * ``manifests/polymarket/``: one JSON manifest per shard (counts, time range, source keys);
+    * ``manifests/polymarket/``: one JSON manifest per shard (record, counts, time range, source keys);
     * ``shards/``: the shard records, upserted by shard id.
 
     The stream is checkpointed once (in ``spark.checkpoint.dir``) so the event
@@ -110,9 +173,8 @@ def build_pm_shards(spark: SparkSession, root: str, out_root: str, file_date, de
      .write.mode("overwrite").partitionBy("target_key", "date", "depth").parquet(sched_path))
     stored_schema = StructType(list(SCHEDULE.fields) + [StructField("date", DateType()),
                                                         StructField("depth", IntegerType())])
-    sched_back = (spark.read.schema(stored_schema).parquet(sched_path)
-                  .where((F.col("date") == F.lit(day).cast("date")) & (F.col("depth") == depth))
-                  .drop("depth"))
+    on_day = (F.col("date") == F.lit(day).cast("date")) & (F.col("depth") == depth)
+    sched_back = spark.read.schema(stored_schema).parquet(sched_path).where(on_day).drop("depth")
 
     rows = firehose_rows(read_table(spark, root, "firehose"), file_date)
     stream = replay_stream(rows, sched_back, depth).checkpoint(eager=True)
@@ -122,40 +184,21 @@ def build_pm_shards(spark: SparkSession, root: str, out_root: str, file_date, de
      .sortWithinPartitions("target_key", "date", "seq")
      .write.mode("overwrite").partitionBy("target_key", "date", "depth").parquet(events_path))
 
-    stats = shard_stats(stream)
+    keys = ["target_key", "date"]
+    data_bytes = (_file_sizes(spark, events_path, keys + ["depth"]).where(F.col("depth") == depth)
+                  .select(*keys, F.col("size_bytes").alias("data_bytes")))
+    sched_stats = (spark.read.schema(stored_schema).parquet(sched_path).where(on_day)
+                   .groupBy(*keys).agg(F.count("*").alias("schedule_rows"))
+                   .join(_file_sizes(spark, sched_path, keys + ["depth"]).where(F.col("depth") == depth)
+                         .select(*keys, F.col("size_bytes").alias("schedule_bytes")), keys, "left"))
+    built = (shard_stats(stream).join(data_bytes, keys, "left").join(sched_stats, keys, "left"))
     key = F.concat_ws("|", F.lit("canonical"), F.lit("polymarket"), F.col("target_kind"), F.col("target_key"),
                       F.date_format("date", "yyyy-MM-dd"), F.lit(f"depth={depth}"))
-    prefix = F.format_string("canonical/polymarket/%s/%s/date=%s/depth=%d/", F.col("target_kind"),
-                             quote_key("target_key"), F.date_format("date", "yyyy-MM-dd"), F.lit(depth))
-    refs = _hour_refs(lambda day, hh: F.format_string(
-        "raw/pmxt/orderbook/date=%s/hour=%s/polymarket_orderbook_%sT%s.parquet", day, hh, day, hh))
-    records = shard_records(stats, "polymarket", F.lit("binary"), key, prefix, refs, depth)
+    refs = _hour_refs(lambda d, hh: F.format_string("raw/polymarket/pmxt/%s/%s.parquet", d, hh))
+    records = shard_records(built, "polymarket", F.lit(None), F.lit(None), key, refs, depth)
     return publish_records(spark, records, out_root, "polymarket", depth)
 
 
-def _hour_refs(one):
-    """Array of 24 keys, one per hour of the row's ``date``, built by ``one(day_text, two_digit_hour)``."""
-    day = F.date_format("date", "yyyy-MM-dd")
-    return F.transform(F.sequence(F.lit(0), F.lit(23)), lambda h: one(day, F.lpad(h.cast("string"), 2, "0")))
-
-
-def shard_records(stats: DataFrame, venue: str, market_type, key, prefix, refs, depth: int) -> DataFrame:
-    """Shard records (id, status, prefix, counts, time range, source keys) of built shards."""
-    return stats.select(
-        sha32(key).alias("shard_id"), F.lit("READY").alias("status"), F.lit(venue).alias("venue"),
-        market_type.alias("market_type"), F.date_format("date", "yyyy-MM-dd").alias("date"),
-        F.lit(depth).alias("depth"), prefix.alias("shard_prefix"), "target_kind", "target_key", "event_count",
-        "start_ts_ms", "end_ts_ms", "synthetic_deletes", "exposed_inserts", refs.alias("source_refs"),
-        F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'").alias("updated_at"))
-
-
-def publish_records(spark: SparkSession, records: DataFrame, out_root: str, tag: str, depth: int) -> DataFrame:
-    """Write one JSON manifest per shard (nulls kept), then upsert the records into ``out_root/shards``."""
-    (records.select("shard_id", F.to_json(F.struct(*records.columns), {"ignoreNullFields": "false"}).alias("value"))
-     .write.mode("overwrite").partitionBy("shard_id").text(f"{out_root}/manifests/{tag}/depth={depth}"))
-    return K.merge_latest(spark, records, f"{out_root}/shards", "shard_id")
-
-
 # ------------------------------------------------------------ exchange shards
 
 def hl_stream(l2_lines: DataFrame, fill_lines: DataFrame, depth: int = 20) -> DataFrame:
@@ -186,9 +229,10 @@ def build_hl_shards(spark: SparkSession, root: str, out_root: str, depth: int =
                     market_type: str = "perp", dates=None) -> DataFrame:
     """Build the exchange shards of every coin-day (or of the given dates) in one pass.
 
-    Writes ``hyperliquid/events/`` partitioned by coin, date and depth (each shard
-    range-partitioned and sorted by ``seq``), one JSON manifest per shard and
-    the shard records (upserted by shard id).  Returns the shard table.
+    Writes ``hyperliquid/events/`` partitioned by coin, date and depth (each
+    shard range-partitioned and sorted by ``seq``), one JSON manifest per
+    shard and the shard records (upserted by shard id).  Returns the shard
+    table.
     """
     from ..session import checkpoint_dir
 
@@ -199,24 +243,27 @@ def build_hl_shards(spark: SparkSession, root: str, out_root: str, depth: int =
         wanted = [F.lit(d).cast("date") for d in dates]
         l2, fills = l2.where(F.col("date").isin(*wanted)), fills.where(F.col("date").isin(*wanted))
     stream = hl_stream(l2, fills, depth).checkpoint(eager=True)
+    events_path = f"{out_root}/hyperliquid/events"
     (stream.select(F.col("coin").alias("target_key"), "date", F.lit(depth).alias("depth"), "seq", "ts_ms",
                    F.col("coin").alias("instrument"), "kind", "bids", "asks", "px", "sz", "side")
      .repartitionByRange("target_key", "date", "seq")
      .sortWithinPartitions("target_key", "date", "seq")
-     .write.mode("overwrite").partitionBy("target_key", "date", "depth").parquet(f"{out_root}/hyperliquid/events"))
-    stats = (hl_shard_stats(stream).withColumn("target_kind", F.lit("instrument"))
+     .write.mode("overwrite").partitionBy("target_key", "date", "depth").parquet(events_path))
+    keys = ["target_key", "date"]
+    data_bytes = (_file_sizes(spark, events_path, keys + ["depth"]).where(F.col("depth") == depth)
+                  .select(*keys, F.col("size_bytes").alias("data_bytes")))
+    built = (hl_shard_stats(stream).join(data_bytes, keys, "left")
+             .withColumn("target_kind", F.lit("instrument"))
+             .withColumn("schedule_rows", F.lit(None).cast("bigint"))
+             .withColumn("schedule_bytes", F.lit(None).cast("bigint"))
              .withColumn("synthetic_deletes", F.lit(0).cast("bigint"))
              .withColumn("exposed_inserts", F.lit(0).cast("bigint")))
     key = F.concat_ws("|", F.lit("canonical"), F.lit("hyperliquid"), F.lit(market_type), F.col("target_key"),
                       F.date_format("date", "yyyy-MM-dd"), F.lit(f"depth={depth}"))
-    prefix = F.format_string("canonical/hyperliquid/market_type=%s/instrument=%s/date=%s/depth=%d/",
-                             F.lit(market_type), quote_key("target_key"), F.date_format("date", "yyyy-MM-dd"),
-                             F.lit(depth))
     coin = quote_key("target_key")
-    # Per hour: the coin's order-book file, then the all-coin fills file (48 keys).
-    refs = F.flatten(_hour_refs(lambda day, hh: F.array(
-        F.format_string("raw/hyperliquid/l2book/market_type=%s/date=%s/hour=%s/instrument=%s/%s.lz4",
-                        F.lit(market_type), day, hh, coin, coin),
-        F.format_string("raw/hyperliquid/node_fills_by_block/date=%s/hour=%s/fills.lz4", day, hh))))
-    records = shard_records(stats, "hyperliquid", F.lit(market_type), key, prefix, refs, depth)
+    # The coin's 24 order-book hour files, then the 24 all-coin fills hour files.
+    refs = F.concat(
+        _hour_refs(lambda d, hh: F.format_string("raw/hyperliquid/l2Book/%s/%s/%s.lz4", coin, d, hh)),
+        _hour_refs(lambda d, hh: F.format_string("raw/hyperliquid/node_fills/%s/%s.lz4", d, hh)))
+    records = shard_records(built, "hyperliquid", F.lit(market_type), F.col("target_key"), key, refs, depth)
     return publish_records(spark, records, out_root, "hyperliquid", depth)

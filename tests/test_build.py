@@ -5,6 +5,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from orderloom.plans import build, jobs
+from orderloom.sources.tables import read_table
 
 
 def _contiguous(df, key):
@@ -32,7 +33,9 @@ def test_build_hl_shards_writes_events_manifests_and_records_once(spark, sf0001)
     got = {(r["target_key"], str(r["date"]), r["count"]) for r in per_shard.collect()}
     want = {(r["target_key"], r["date"], r["event_count"]) for r in shards.collect()}
     assert got == want
-    assert all(len(r["source_refs"]) == 48 for r in shards.collect())
+    assert all(len(r["source_refs"]) == 48 and r["source_refs"][24].startswith("raw/hyperliquid/node_fills/")
+               and r["instrument"] == r["target_key"] and r["market_type"] == "perp" for r in shards.collect())
+    assert shards.columns == read_table(spark, sf0001, "shard_log").columns
     n = shards.count()
     assert spark.read.text(f"{out}/manifests/hyperliquid").count() == n
     again = build.build_hl_shards(spark, sf0001, out)
@@ -49,7 +52,10 @@ def test_build_pm_shards_writes_ordered_repaired_shards(spark, sf0001):
     got = {(r["target_key"], r["count"]) for r in events.groupBy("target_key").count().collect()}
     want = {(r["target_key"], r["event_count"]) for r in shards.collect()}
     assert got == want
-    assert all(len(r["source_refs"]) == 24 and r["shard_prefix"].startswith("canonical/polymarket/series/")
-               for r in shards.collect())
+    recs = shards.collect()
+    assert all(len(r["source_refs"]) == 24 and r["shard_prefix"] == f"canonical/polymarket/{r['target_key']}/{day}/depth=5"
+               and r["data_file"]["row_count"] == r["event_count"] and r["data_file"]["size_bytes"] > 0
+               and r["schedule_file"]["row_count"] > 0 for r in recs)
+    assert shards.columns == read_table(spark, sf0001, "shard_log").columns
     sched = spark.read.parquet(f"{out}/polymarket/schedule")
     assert sched.count() > 0
