@@ -423,3 +423,36 @@ def threshold_gate(spark: SparkSession, root: str, file_date=None, depth: int =
 def first_mismatches(spark: SparkSession, root: str, file_date=None, depth: int = PM_DEPTH) -> DataFrame:
     """The first 25 samples with no canonical book or a different top level, with both books."""
     return V.first_mismatches(agreement_samples(spark, root, file_date, depth))
+
+
+def validate_against_live(spark: SparkSession, root: str, report_path: str, file_date=None, depth: int = PM_DEPTH,
+                          limits: dict | None = None) -> DataFrame:
+    """Rebuild one file date for the capture's assets, compare it with the capture and write a report.
+
+    Under ``report_path``: ``summary/`` (one JSON line: counts, rates, time
+    bounds, the failed checks as ``threshold_errors`` and ``passed``),
+    ``checks/`` (every limit with its outcome) and ``first_mismatches/``.  The
+    samples are checkpointed once and feed all three.  Returns the summary.
+    """
+    from ..session import checkpoint_dir
+
+    checkpoint_dir(spark)
+    canon = capture_canonical(spark, root, file_date, depth).checkpoint(eager=True)
+    bounds = canon.agg(F.min("ts_ms").alias("lo"), F.max("ts_ms").alias("hi"), F.count("*").alias("n")).first()
+    if bounds["lo"] is None:
+        raise ValueError("the canonical rebuild has no events for the capture's assets")
+    live = V.normalize_live_events(read_table(spark, root, "live_lines"), bounds["hi"])
+    samples = V.agreement_samples(canon, live, bounds["lo"], depth).checkpoint(eager=True)
+    summary = V.book_agreement(samples, depth)
+    checks = V.threshold_checks(summary, limits).checkpoint(eager=True)
+    # At most one row per limit: the messages are collected into the summary row.
+    errors = [r["message"] for r in checks.where(~F.col("passed")).orderBy("metric").collect()]
+    report = summary.select(
+        "*", F.lit(bounds["lo"]).alias("canonical_min_ts_ms"), F.lit(bounds["hi"]).alias("canonical_max_ts_ms"),
+        F.lit(bounds["n"]).alias("canonical_rows"),
+        F.array(*[F.lit(e) for e in errors]).cast("array<string>").alias("threshold_errors"),
+        F.lit(not errors).alias("passed"))
+    report.coalesce(1).write.mode("overwrite").json(f"{report_path}/summary")
+    checks.coalesce(1).write.mode("overwrite").json(f"{report_path}/checks")
+    V.first_mismatches(samples).coalesce(1).write.mode("overwrite").json(f"{report_path}/first_mismatches")
+    return spark.read.json(f"{report_path}/summary")

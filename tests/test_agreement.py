@@ -189,3 +189,20 @@ def test_gate_admits_a_clean_summary(spark):
                                     "missing bigint, crossed_at_sample bigint, exact_top1_price_rate double, "
                                     "within_1_tick_top1_rate double, exact_top5_price_rate double")
     assert V.threshold_gate(summary).count() == 0
+
+
+def test_validation_report_matches_the_agreement_jobs(spark, sf0001):
+    import tempfile
+
+    from orderloom.plans import jobs
+
+    out = tempfile.mkdtemp(prefix="orderloom-report-")
+    summary = jobs.validate_against_live(spark, sf0001, out).first()
+    direct = jobs.book_agreement(spark, sf0001).first()
+    for name in ("snapshots", "missing", "compared", "crossed_at_sample", "exact_top1_price", "exact_top5_price"):
+        assert summary[name] == direct[name]
+    gate = sorted(r["message"] for r in jobs.threshold_gate(spark, sf0001).collect())
+    assert sorted(summary["threshold_errors"]) == gate
+    assert summary["passed"] == (not gate)
+    assert spark.read.json(f"{out}/checks").count() == 5
+    assert spark.read.json(f"{out}/first_mismatches").count() <= 25
