@@ -199,6 +199,54 @@ def build_pm_shards(spark: SparkSession, root: str, out_root: str, file_date, de
     return publish_records(spark, records, out_root, "polymarket", depth)
 
 
+def day_schedule_counts(schedule: DataFrame) -> DataFrame:
+    """Contracts per (series, day) of a schedule; a contract counts on every day its window touches."""
+    days = F.sequence(F.to_date(F.timestamp_millis("start_ts_ms")), F.to_date(F.timestamp_millis("end_ts_ms")))
+    return (schedule.select("target_key", "slug", F.explode(days).alias("date"))
+            .groupBy("target_key", "date").agg(F.count_distinct("slug").alias("discovered_rows")))
+
+
+def schedule_guard(plan: DataFrame, shard_log: DataFrame, stored: DataFrame, discovered: DataFrame) -> DataFrame:
+    """Schedule decision of every planned prediction-market shard.
+
+    ``discover`` when the shard is not forced.  A forced rebuild ``reuse``\ s
+    the stored schedule when the catalog records one at the shard's own key,
+    the stored rows number exactly as recorded, every row names the shard's
+    target and at least one asset is mapped.  Otherwise it rediscovers:
+    ``no_contracts`` when nothing is found, ``refuse_shrink`` when fewer
+    contracts are found than the catalog recorded, else ``rediscover``.
+
+    ``stored`` holds stored schedule rows with ``date`` and ``depth``;
+    ``discovered`` has (target_key, date, discovered_rows).
+    """
+    pm = plan.where(F.col("venue") == "polymarket")
+    prefix = F.concat_ws("/", F.lit("canonical/polymarket"), quote_key("target_key"),
+                         F.date_format("date", "yyyy-MM-dd"), F.concat(F.lit("depth="), F.col("depth").cast("string")))
+    rec = K.latest_shards(shard_log).select("shard_id", F.col("schedule_file").alias("recorded"))
+    asset_ok = F.exists("outcomes", lambda o: F.coalesce(F.length(F.trim(o["asset_id"])) > 0, F.lit(False)))
+    st = (stored.groupBy("target_key", "date", "depth")
+          .agg(F.count("*").alias("stored_rows"),
+               F.collect_set("target_kind").alias("stored_kinds"),
+               F.bool_or(asset_ok).alias("stored_maps_asset")))
+    x = (pm.join(rec, "shard_id", "left")
+         .join(st, ["target_key", "date", "depth"], "left")
+         .join(discovered, ["target_key", "date"], "left"))
+    reusable = (F.col("recorded").isNotNull()
+                & (F.col("recorded.s3_key") == F.concat(prefix, F.lit("/schedule.parquet")))
+                & F.coalesce(F.col("stored_rows") == F.col("recorded.row_count"), F.lit(False))
+                & F.coalesce(F.col("stored_kinds") == F.array(F.col("target_kind")), F.lit(False))
+                & F.coalesce(F.col("stored_maps_asset"), F.lit(False)))
+    found = F.coalesce(F.col("discovered_rows"), F.lit(0))
+    decision = (F.when(~F.col("force"), F.lit("discover"))
+                .when(reusable, F.lit("reuse"))
+                .when(found == 0, F.lit("no_contracts"))
+                .when(F.col("recorded").isNotNull() & (found < F.col("recorded.row_count")), F.lit("refuse_shrink"))
+                .otherwise(F.lit("rediscover")))
+    return x.select("request_id", "shard_id", "target_kind", "target_key", "date", "depth", "force",
+                    F.col("recorded.row_count").alias("recorded_rows"), "stored_rows",
+                    found.alias("discovered_rows"), decision.alias("decision"))
+
+
 # ------------------------------------------------------------ exchange shards
 
 def hl_stream(l2_lines: DataFrame, fill_lines: DataFrame, depth: int = 20) -> DataFrame:

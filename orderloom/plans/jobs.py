@@ -456,3 +456,30 @@ def validate_against_live(spark: SparkSession, root: str, report_path: str, file
     checks.coalesce(1).write.mode("overwrite").json(f"{report_path}/checks")
     V.first_mismatches(samples).coalesce(1).write.mode("overwrite").json(f"{report_path}/first_mismatches")
     return spark.read.json(f"{report_path}/summary")
+
+
+def schedule_guard(spark: SparkSession, root: str, stored_schedules: DataFrame | None = None) -> DataFrame:
+    """Schedule decision (discover, reuse, rediscover, refuse_shrink, no_contracts) of every planned shard.
+
+    Rediscovery runs once over the plan's whole date window for every series;
+    ``stored_schedules`` (rows written by a previous build, with date and
+    depth) defaults to none stored.
+    """
+    from pyspark.sql.types import DateType, IntegerType, StructField, StructType
+
+    from ..schemas import SCHEDULE
+    from . import build
+
+    plan = K.plan_shards(_validated(spark, root)).where(F.col("venue") == "polymarket")
+    lo, hi = plan.agg(F.min("date"), F.max("date")).first()
+    if stored_schedules is None:
+        schema = StructType(list(SCHEDULE.fields) + [StructField("date", DateType()),
+                                                     StructField("depth", IntegerType())])
+        stored_schedules = spark.createDataFrame([], schema)
+    if lo is None:
+        discovered = spark.createDataFrame([], "target_key string, date date, discovered_rows bigint")
+    else:
+        sched = C.build_schedule(spark, read_table(spark, root, "markets"), read_table(spark, root, "exact_prices"),
+                                 read_table(spark, root, "candles"), lo, hi)
+        discovered = build.day_schedule_counts(sched)
+    return build.schedule_guard(plan, read_table(spark, root, "shard_log"), stored_schedules, discovered)
