@@ -276,7 +276,8 @@ def price_to_beat(contracts: DataFrame, exact_prices: DataFrame, candles: DataFr
 
 # ---------------------------------------------------------------- payouts
 
-def settlement_payouts(markets: DataFrame, exact_prices: DataFrame, candles: DataFrame) -> DataFrame:
+def settlement_payouts(markets: DataFrame, exact_prices: DataFrame, candles: DataFrame,
+                       prices: DataFrame | None = None) -> DataFrame:
     """Payout of every outcome of every market's latest fetch, by the first rule that applies.
 
     1. a non-empty winning outcome: 1 for a match, else 0;
@@ -285,11 +286,15 @@ def settlement_payouts(markets: DataFrame, exact_prices: DataFrame, candles: Dat
     4. Up/Down of a ``5m`` series with both boundary prices known and unequal:
        Up wins when the end price is higher, else Down;
     5. null.
+
+    ``prices`` (the ``price_to_beat`` of every series contract) may be passed
+    in when the caller has already derived it.
     """
     latest = with_contract_window(latest_fetch(markets))
     outs = market_outcomes(latest).join(latest.select("slug", "series_key"), "slug")
-    prices = price_to_beat(series_contracts(markets), exact_prices, candles).select(
-        "slug", "price_to_beat", "settlement_price")
+    if prices is None:
+        prices = price_to_beat(series_contracts(markets), exact_prices, candles)
+    prices = prices.select("slug", "price_to_beat", "settlement_price")
     o = outs.join(prices, "slug", "left")
     wo = F.col("winningOutcome")
     r1 = F.when(wo.isNotNull() & (F.length(wo) > 0), F.when(wo == F.col("outcome"), 1.0).otherwise(0.0))
@@ -316,8 +321,11 @@ def build_schedule(spark: SparkSession, markets: DataFrame, exact_prices: DataFr
     """
     found = discover_contracts(spark, markets, start_date, end_date, series_keys)
     outs = discover_markets(spark, markets, start_date, end_date, series_keys)
-    pays = settlement_payouts(markets, exact_prices, candles).select("slug", "outcome", "settlement_payout")
-    ptb = price_to_beat(found, exact_prices, candles).select(
+    # Boundary prices are derived once for every series contract and serve
+    # both the payouts and the price to beat of the discovered contracts.
+    prices = price_to_beat(series_contracts(markets), exact_prices, candles)
+    pays = settlement_payouts(markets, exact_prices, candles, prices).select("slug", "outcome", "settlement_payout")
+    ptb = prices.join(found.select("slug"), "slug", "left_semi").select(
         "slug", "price_to_beat", "price_to_beat_source", "price_to_beat_quality")
     nested = (outs.join(pays, ["slug", "outcome"], "left")
               .groupBy("slug")

@@ -209,7 +209,7 @@ def day_schedule_counts(schedule: DataFrame) -> DataFrame:
 def schedule_guard(plan: DataFrame, shard_log: DataFrame, stored: DataFrame, discovered: DataFrame) -> DataFrame:
     """Schedule decision of every planned prediction-market shard.
 
-    ``discover`` when the shard is not forced.  A forced rebuild ``reuse``\ s
+    ``discover`` when the shard is not forced.  A forced rebuild may ``reuse``
     the stored schedule when the catalog records one at the shard's own key,
     the stored rows number exactly as recorded, every row names the shard's
     target and at least one asset is mapped.  Otherwise it rediscovers:
@@ -263,7 +263,7 @@ def hl_stream(l2_lines: DataFrame, fill_lines: DataFrame, depth: int = 20) -> Da
     trades = X.dedupe_fills(X.explode_fills(fill_lines)).join(bounded_broadcast(coin_days), ["coin", "date"],
                                                              "left_semi")
     ev = X.exchange_events(snaps, trades)
-    return dense_index(ev, ["coin", "date"], X.REPLAY_ORDER, "seq", 60_000)
+    return X.order_hl_events(ev)
 
 
 def hl_shard_stats(stream: DataFrame) -> DataFrame:
