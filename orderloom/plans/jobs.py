@@ -357,10 +357,10 @@ def _series_stream(spark: SparkSession, root: str, file_date, depth: int, repair
 
     checkpoint_dir(spark)
     day = _day(spark, root, file_date)
-    # The schedule is small but costly to derive and is used several times:
-    # materialise it once in the checkpoint folder.
+    # The schedule is small but costly to derive and is used several times
+    # (size check of the asset map, two joins): keep it once in storage.
     sched = build.day_schedules(spark, read_table(spark, root, "markets"), read_table(spark, root, "exact_prices"),
-                                read_table(spark, root, "candles"), day).checkpoint(eager=True)
+                                read_table(spark, root, "candles"), day).persist()
     rows = firehose_rows(read_table(spark, root, "firehose"), day)
     return build.replay_stream(rows, sched, depth, repair)
 
@@ -401,7 +401,8 @@ def agreement_samples(spark: SparkSession, root: str, file_date=None, depth: int
     from ..session import checkpoint_dir
 
     checkpoint_dir(spark)
-    canon = capture_canonical(spark, root, file_date, depth).checkpoint(eager=True)
+    # Kept in storage first, so writing the checkpoint does not run the repair again.
+    canon = capture_canonical(spark, root, file_date, depth).persist().checkpoint(eager=True)
     lo, hi = canon.agg(F.min("ts_ms"), F.max("ts_ms")).first()
     if lo is None:
         raise ValueError("the canonical rebuild has no events for the capture's assets")
@@ -437,7 +438,7 @@ def validate_against_live(spark: SparkSession, root: str, report_path: str, file
     from ..session import checkpoint_dir
 
     checkpoint_dir(spark)
-    canon = capture_canonical(spark, root, file_date, depth).checkpoint(eager=True)
+    canon = capture_canonical(spark, root, file_date, depth).persist().checkpoint(eager=True)
     bounds = canon.agg(F.min("ts_ms").alias("lo"), F.max("ts_ms").alias("hi"), F.count("*").alias("n")).first()
     if bounds["lo"] is None:
         raise ValueError("the canonical rebuild has no events for the capture's assets")
