@@ -15,6 +15,7 @@ from ..functions.columns import quote_key, sha32
 from ..operators.common import bounded_broadcast, dense_index
 from ..operators.repair import repair_books
 from ..sources.firehose import firehose_rows
+from ..session import materialize
 from ..sources.tables import read_table
 
 STREAM_COLUMNS = ["target_kind", "target_key", "date", "seq", "ts_ms", "instrument", "kind", "bids", "asks",
@@ -46,7 +47,9 @@ def replay_stream(rows: DataFrame, schedules: DataFrame, depth: int = 5, repair:
     ev = FH.translated_events(cut, depth)
     ev = ev.join(bounded_broadcast(amap), ["date", "asset_id"])
     if repair:
-        rep = repair_books(ev, depth)
+        # The translated events feed two ordered passes and the fold: write
+        # them once so each pass reads files instead of re-deriving them.
+        rep = repair_books(materialize(ev, "translated-events"), depth)
     else:
         zero = F.lit(0).cast("bigint")
         rep = ev.withColumn("synthetic_deletes", zero).withColumn("exposed_inserts", zero)
@@ -64,7 +67,7 @@ def capture_canonical(rows: DataFrame, asset_map: DataFrame, depth: int = 5) ->
     """
     amap = bounded_broadcast(asset_map.select(F.col("token").alias("asset_id"), "instrument"))
     cut = rows.join(amap.select("asset_id"), "asset_id", "left_semi")
-    ev = FH.translated_events(cut, depth).join(amap, "asset_id")
+    ev = materialize(FH.translated_events(cut, depth).join(amap, "asset_id"), "capture-events")
     return repair_books(ev, depth).select("date", "asset_id", "instrument", *FH.REPLAY_ORDER, "kind", "bids",
                                           "asks", "delta_levels", "px", "sz", "side")
 
@@ -153,7 +156,7 @@ def build_pm_shards(spark: SparkSession, root: str, out_root: str, file_date, de
     * ``manifests/polymarket/``: one JSON manifest per shard (record, counts, time range, source keys);
     * ``shards/``: the shard records, upserted by shard id.
 
-    The stream is checkpointed once (in ``spark.checkpoint.dir``) so the event
+    The stream is written once under ``spark.checkpoint.dir`` so the event
     files, the statistics and the manifests read it without recomputing it.
     Returns the shard table after the upsert.
     """
@@ -177,7 +180,7 @@ def build_pm_shards(spark: SparkSession, root: str, out_root: str, file_date, de
     sched_back = spark.read.schema(stored_schema).parquet(sched_path).where(on_day).drop("depth")
 
     rows = firehose_rows(read_table(spark, root, "firehose"), file_date)
-    stream = replay_stream(rows, sched_back, depth).checkpoint(eager=True)
+    stream = materialize(replay_stream(rows, sched_back, depth), "series-stream")
     events_path = f"{out_root}/polymarket/events"
     (stream.drop("synthetic_deletes", "exposed_inserts").withColumn("depth", F.lit(depth))
      .repartitionByRange("target_key", "date", "seq")
@@ -290,7 +293,7 @@ def build_hl_shards(spark: SparkSession, root: str, out_root: str, depth: int =
     if dates is not None:
         wanted = [F.lit(d).cast("date") for d in dates]
         l2, fills = l2.where(F.col("date").isin(*wanted)), fills.where(F.col("date").isin(*wanted))
-    stream = hl_stream(l2, fills, depth).checkpoint(eager=True)
+    stream = materialize(hl_stream(l2, fills, depth), "exchange-stream")
     events_path = f"{out_root}/hyperliquid/events"
     (stream.select(F.col("coin").alias("target_key"), "date", F.lit(depth).alias("depth"), "seq", "ts_ms",
                    F.col("coin").alias("instrument"), "kind", "bids", "asks", "px", "sz", "side")

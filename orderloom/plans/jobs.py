@@ -25,6 +25,7 @@ from ..sources.archives import archive_lines
 from ..sources.capture import scan_live_capture as scan_capture
 from ..operators import firehose as FH
 from ..sources.firehose import SCAN_COLUMNS, firehose_rows
+from ..session import materialize
 from ..sources.tables import date_bounds, latest_date, read_table
 
 PM_DEPTH = 5
@@ -395,14 +396,14 @@ def capture_canonical(spark: SparkSession, root: str, file_date=None, depth: int
 def agreement_samples(spark: SparkSession, root: str, file_date=None, depth: int = PM_DEPTH) -> DataFrame:
     """Every capture sample with the canonical book it is judged against and its agreement flags.
 
-    The canonical rebuild is checkpointed once (it feeds the time bounds and
-    the replay); the capture is cut at the rebuild's last event time.
+    The canonical rebuild is written once under the checkpoint folder (it
+    feeds the time bounds and the replay); the capture is cut at the rebuild's
+    last event time.
     """
     from ..session import checkpoint_dir
 
     checkpoint_dir(spark)
-    # Kept in storage first, so writing the checkpoint does not run the repair again.
-    canon = capture_canonical(spark, root, file_date, depth).persist().checkpoint(eager=True)
+    canon = materialize(capture_canonical(spark, root, file_date, depth), "capture-canonical")
     lo, hi = canon.agg(F.min("ts_ms"), F.max("ts_ms")).first()
     if lo is None:
         raise ValueError("the canonical rebuild has no events for the capture's assets")
@@ -433,19 +434,19 @@ def validate_against_live(spark: SparkSession, root: str, report_path: str, file
     Under ``report_path``: ``summary/`` (one JSON line: counts, rates, time
     bounds, the failed checks as ``threshold_errors`` and ``passed``),
     ``checks/`` (every limit with its outcome) and ``first_mismatches/``.  The
-    samples are checkpointed once and feed all three.  Returns the summary.
+    samples are written once and feed all three.  Returns the summary.
     """
     from ..session import checkpoint_dir
 
     checkpoint_dir(spark)
-    canon = capture_canonical(spark, root, file_date, depth).persist().checkpoint(eager=True)
+    canon = materialize(capture_canonical(spark, root, file_date, depth), "capture-canonical")
     bounds = canon.agg(F.min("ts_ms").alias("lo"), F.max("ts_ms").alias("hi"), F.count("*").alias("n")).first()
     if bounds["lo"] is None:
         raise ValueError("the canonical rebuild has no events for the capture's assets")
     live = V.normalize_live_events(read_table(spark, root, "live_lines"), bounds["hi"])
-    samples = V.agreement_samples(canon, live, bounds["lo"], depth).checkpoint(eager=True)
+    samples = materialize(V.agreement_samples(canon, live, bounds["lo"], depth), "agreement-samples")
     summary = V.book_agreement(samples, depth)
-    checks = V.threshold_checks(summary, limits).checkpoint(eager=True)
+    checks = materialize(V.threshold_checks(summary, limits), "agreement-checks")
     # At most one row per limit: the messages are collected into the summary row.
     errors = [r["message"] for r in checks.where(~F.col("passed")).orderBy("metric").collect()]
     report = summary.select(
