@@ -117,7 +117,10 @@ def stream_lifecycle(rows: DataFrame, markets: DataFrame, lateness: str = "10 se
 
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     timed = rows.withColumn("event_time", F.timestamp_millis("ts_ms")).withWatermark("event_time", lateness)
-    cands = tick_candidates(timed, markets)
+    # Many rows share a series millisecond: keep one candidate row per
+    # (series, millisecond, contract) before the per-series state, so a busy
+    # series sends its distinct ticks, not every row, to its state task.
+    cands = tick_candidates(timed, markets).dropDuplicatesWithinWatermark(["series_key", "ts_ms", "slug"])
     return (cands.groupBy("series_key")
             .applyInPandasWithState(_stateful(), OUTPUT_DDL, STATE_DDL, "append",
                                     GroupStateTimeout.EventTimeTimeout))
