@@ -17,7 +17,8 @@ def normalize_side(c, trim: bool = False) -> Column:
     """
     s = col_of(c)
     if trim:
-        s = F.trim(s)
+        # Any surrounding white space (tabs and line breaks too), not only spaces.
+        s = F.regexp_replace(s, r"^\s+|\s+$", "")
     up = F.upper(s)
     return F.when(up == "BUY", F.lit("Buy")).when(up == "SELL", F.lit("Sell"))
 

@@ -56,7 +56,7 @@ def test_lenient_translation_matches_plain_reading(spark):
         rows.append(fh(n, i, "book", bids=raw, asks=ODD_SIDES[-1 - i]))
         want.append((n, "l2_snapshot", tuple(python_levels(raw, 2, True)),
                      tuple(python_levels(ODD_SIDES[-1 - i], 2, False)), None, None))
-    for side, keep in ((" buy ", "Buy"), ("SELL", "Sell"), ("x", None), (None, None)):
+    for side, keep in ((" buy ", "Buy"), ("\tsell\n", "Sell"), ("SELL", "Sell"), ("x", None), (None, None)):
         n += 1
         rows.append(fh(n, 100 + n, "price_change", price=0.5, size=2, side=side))
         if keep:
