@@ -75,6 +75,24 @@ def merge_latest(spark: SparkSession, new_records: DataFrame, table_path: str, k
     return spark.read.parquet(table_path)
 
 
+RAW_HOUR_KINDS = (RAW_PM_HOUR, RAW_HL_L2_HOUR, RAW_HL_FILLS_HOUR)
+
+
+def ingest_summary(latest: DataFrame) -> DataFrame:
+    """Per raw feed, by the latest record of each hour: hours landed, failed, pending and missing, and landed bytes.
+
+    ``latest`` is the latest coverage record per key (``latest_coverage``).
+    Only raw-hour records count; built-day records are not landings.
+    """
+    st = F.col("status")
+    return (latest.where(F.col("dataset_kind").isin(*RAW_HOUR_KINDS))
+            .groupBy(F.col("dataset_kind").alias("feed"))
+            .agg(F.count_if(st == READY).alias("mirrored"), F.count_if(st == "FAILED").alias("failed"),
+                 F.count_if(st == "PENDING").alias("pending"), F.count_if(st == MISSING).alias("missing"),
+                 F.coalesce(F.sum(F.when(st == READY, F.col("byte_count"))), F.lit(0)).cast("bigint")
+                 .alias("bytes_total")))
+
+
 # ------------------------------------------------------------ requests
 
 def validate_records(targets: DataFrame) -> DataFrame:
@@ -302,6 +320,18 @@ FROM coverage_log
 QUALIFY row_number() OVER (PARTITION BY pk ORDER BY {_INSTANT} DESC NULLS LAST, status DESC) = 1
 """
 
+INGEST_SUMMARY_SQL = f"""
+SELECT dataset_kind AS feed,
+       count(*) FILTER (WHERE status = 'READY') AS mirrored,
+       count(*) FILTER (WHERE status = 'FAILED') AS failed,
+       count(*) FILTER (WHERE status = 'PENDING') AS pending,
+       count(*) FILTER (WHERE status = 'MISSING') AS missing,
+       coalesce(sum(byte_count) FILTER (WHERE status = 'READY'), 0)::BIGINT AS bytes_total
+FROM ({LATEST_COVERAGE_SQL})
+WHERE dataset_kind IN ('raw_pmxt_hour', 'raw_hl_l2_hour', 'raw_hl_fills_hour')
+GROUP BY dataset_kind
+"""
+
 LATEST_SHARDS_SQL = f"""
 SELECT shard_id, status, venue, date, depth, target_key, data_file.row_count AS data_rows, event_count,
        byte_count, start_ts_ms, end_ts_ms, updated_at

@@ -191,6 +191,11 @@ def latest_coverage(spark: SparkSession, root: str) -> DataFrame:
     return K.latest_coverage(read_table(spark, root, "coverage_log")).select(K.COVERAGE_COLUMNS)
 
 
+def ingest_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Landed, failed, pending and missing raw hours and landed bytes per feed."""
+    return K.ingest_summary(K.latest_coverage(read_table(spark, root, "coverage_log")))
+
+
 def latest_shards(spark: SparkSession, root: str) -> DataFrame:
     """Current shard record of every shard id."""
     return K.latest_shards(read_table(spark, root, "shard_log")).select(
