@@ -5,6 +5,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from orderloom.plans import build, jobs
+from orderloom.sources.replay import scan_replay
 from orderloom.sources.tables import read_table
 
 
@@ -59,3 +60,11 @@ def test_build_pm_shards_writes_ordered_repaired_shards(spark, sf0001):
     assert shards.columns == read_table(spark, sf0001, "shard_log").columns
     sched = spark.read.parquet(f"{out}/polymarket/schedule")
     assert sched.count() > 0
+    # Reading back one instrument up to a time gives exactly those events, in replay order.
+    first = events.where(F.col("instrument").isNotNull()).orderBy("target_key", "seq").first()
+    until = first["ts_ms"] + 60_000
+    wanted = spark.createDataFrame([(first["instrument"],)], "instrument string")
+    got_rows = scan_replay(spark, f"{out}/polymarket/events", wanted, until, dates=[day]).collect()
+    want_rows = (events.where((F.col("instrument") == first["instrument"]) & (F.col("ts_ms") <= until))
+                 .orderBy("target_key", "seq").collect())
+    assert [r["seq"] for r in got_rows] == [r["seq"] for r in want_rows] and got_rows
