@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import atexit
+import re
 import tempfile
+import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +26,10 @@ DEFAULT_CONF = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Scratch folders that this process made, and those behind written tables.
+_created: list[str] = []
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def build_session(master: str | None = None, app_name: str = "orderloom",
                   shuffle_partitions: int | None = None,
@@ -47,20 +55,28 @@ def build_session(master: str | None = None, app_name: str = "orderloom",
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder named by the cluster.
+    """Return the shared folder named by ``spark.checkpoint.dir``.
 
-    ``spark.checkpoint.dir`` is read from the session.  Only when it is unset
-    (a local run or a test) is a private folder created and registered, so a
-    cluster job never falls back to machine-local storage silently.
+    A local session without the setting gets a private temporary folder.  On a
+    cluster the setting is required: a machine-local folder would be written by
+    each executor on its own disk, and later reads would miss those files.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return configured
-    local = tempfile.mkdtemp(prefix="orderloom-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    if not configured:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        configured = tempfile.mkdtemp(prefix="orderloom-ckpt-")
+        spark.conf.set("spark.checkpoint.dir", configured)
+        _created.append(configured)
+    spark.sparkContext.setCheckpointDir(configured)
+    return configured
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """Name a new folder under the checkpoint folder; it is deleted when the process ends."""
+    path = f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    _created.append(path)
+    return path
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
@@ -68,11 +84,34 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 
     Cuts the lineage (later passes and retries read the files, not the plan
     that made them) with a single computation and a columnar copy.  Each call
-    writes a new folder, so concurrent jobs never share one.
+    writes a new folder, so concurrent jobs never share one.  ``discard``
+    deletes it early; otherwise it goes when the process ends.
     """
-    import uuid
-
     spark = df.sparkSession
-    path = f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    path = scratch_path(spark, name)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    written = spark.read.schema(df.schema).parquet(path)
+    _folders[written] = path
+    return written
+
+
+def discard(df: DataFrame) -> None:
+    """Delete the files behind a table that ``materialize`` returned; nothing may read it afterwards."""
+    path = _folders.pop(df, None)
+    if path is not None:
+        _delete(df.sparkSession, path)
+        _created.remove(path)
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
+@atexit.register
+def _delete_scratch() -> None:
+    """Delete every scratch folder of this process while its Spark session still runs."""
+    spark = SparkSession.getActiveSession() if _created else None
+    while spark is not None and _created:
+        _delete(spark, _created.pop())
