@@ -142,7 +142,7 @@ def train_network(docs: DataFrame, per_language: int = 500, max_chars: int = 20_
         raise ValueError(f"more than {max_languages} languages")
     if not languages:
         return ByteNetwork([])
-    rows = (training_sample(known, "lang", languages, per_language, max_chars)
+    rows = (training_sample(known, "lang", per_language, max_chars)
             .select(utf8("text").alias("text"), "lang").collect())
     rows = [r for r in rows if has_letter(r[0])]
     network = ByteNetwork(languages)

@@ -7,6 +7,8 @@ characters only, so bytes and code points give the same words, and
 
 from __future__ import annotations
 
+from functools import reduce
+
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,17 +44,16 @@ class WordHashes(dict):
         return value
 
 
-def training_sample(docs: DataFrame, label: str, classes: list, per_class: int, max_chars: int) -> DataFrame:
+def training_sample(docs: DataFrame, label: str, per_class: int, max_chars: int) -> DataFrame:
     """At most ``per_class`` rows (text, label) of each class, among texts of 1 to ``max_chars`` characters.
 
-    Rows are drawn by a hash of the text, so repeated texts do not depend on
-    their place in the table and the draw is the same on every run.  Only this
-    sample, bounded by its parameters, reaches the driver.
+    Rows are drawn by a hash of the text, so the draw is the same on every run.
+    Each class keeps only a share of hashes that holds about twice the wanted
+    rows, so what is sorted and sent to the driver does not grow with the table.
     """
-    known = docs.select("text", label).where(F.length("text").between(1, max_chars))
-    parts = [known.where(F.col(label) == F.lit(c)).orderBy(F.xxhash64("text"), "text").limit(per_class)
-             for c in classes]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.union(part)
-    return out
+    known = docs.select("text", label).where(F.length("text").between(1, max_chars) & F.col(label).isNotNull())
+    counts = known.groupBy(label).count().orderBy(label).collect()
+    place = F.pmod(F.xxhash64("text"), F.lit(1 << 40))
+    parts = [known.where((F.col(label) == F.lit(value)) & (place < min(1.0, 2 * per_class / n) * (1 << 40)))
+             .orderBy(place, "text").limit(per_class) for value, n in counts]
+    return reduce(DataFrame.union, parts) if parts else known.limit(0)
