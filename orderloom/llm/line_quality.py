@@ -11,13 +11,14 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.texts import training_sample, utf8, words
+from orderloom.llm.texts import utf8, words
 
 SYMBOLS = b"#*$%&|<>"
 SPACES = b" \t\n\v\f\r"
@@ -146,11 +147,13 @@ def train_line_field(docs: DataFrame, labels: DataFrame, per_class: int = 800, m
     A line takes the label of its document, but a line that also occurs in a
     good document is content wherever it stands.
     """
-    marked = labels.where("quality in (0, 1)").select("doc_id", F.col("quality").cast("int").alias("quality")).distinct()
-    # Names of the other columns may clash, so only the two needed ones go on.
-    known = docs.select("doc_id", "text").join(marked, "doc_id").select("text", "quality")
-    rows = [(bytes(r[0]), r[1]) for r in
-            training_sample(known, "quality", [0, 1], per_class, max_chars).select(utf8("text"), "quality").collect()]
+    marked = labels.where("quality in (0, 1)").select("doc_id", F.col("quality").cast("int").alias("quality"))
+    chosen = reduce(DataFrame.union, (marked.where(F.col("quality") == q).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class)
+                                      for q in (0, 1))).distinct()
+    # At most 2 * per_class ids are broadcast.
+    rows = (docs.select("doc_id", "text").where(F.length("text") <= max_chars).join(F.broadcast(chosen), "doc_id")
+            .select(utf8("text"), "quality").orderBy(F.xxhash64("text")).limit(4 * per_class).collect())
+    rows = [(bytes(text), quality) for text, quality in rows]
     read = [(*document_lines(text)[:2], quality) for text, quality in rows]
     good = {line for lines, _, quality in read if quality for line in lines}
     return fit_line_field([(x, [int(line in good) for line in lines]) for lines, x, _ in read if lines])
