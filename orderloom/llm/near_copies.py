@@ -9,8 +9,9 @@ on the full sets.
 
 Large buckets are never expanded into all pairs.  In each round every node is
 compared with one central node of its buckets, and nodes found connected need no
-further comparison.  What is left, pairs across components in a shared bucket,
-is compared in full at the end, so no link between components is lost.
+further comparison.  What is left, nodes across components in a shared bucket,
+is compared in full at the end, block against block, so no link between
+components is lost.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ LANES = -(-MINIMA // 64)
 # Five standard deviations of the estimate at a similarity of 0.8.
 MARGIN = 0.2
 ROUNDS = 8
+# Nodes of a bucket up to this size are compared in pairs, of larger ones in blocks.
+SMALL, BLOCK = 32, 256
 SKETCH = "n_shingles long, node long, low array<long>, high array<long>, keys array<long>"
 FACTORS = np.random.default_rng(20).integers(1, 2**63, MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 STEP, SPREAD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
@@ -171,6 +174,67 @@ def open_buckets(at: DataFrame, turn: int) -> DataFrame:
             .where("parts > 1"))
 
 
+def block_links(group: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Links from the outer nodes of a block to its inner nodes, one for each component they reach."""
+    outer, inner = group[group["outer"]], group[~group["outer"]].reset_index(drop=True)
+    # As unsigned numbers: of a negative one, numpy would count the bits of its absolute value.
+    low, high = np.stack(inner["low"]).view(np.uint64), np.stack(inner["high"]).view(np.uint64)
+    sizes = inner["n_shingles"].to_numpy()
+    roots = inner["root"].to_numpy()
+    links = []
+    for x in outer.itertuples(index=False):
+        equal = 1 - np.bitwise_count((low ^ x.low.view(np.uint64)) | (high ^ x.high.view(np.uint64))).sum(1) / MINIMA
+        fits = 100 * np.minimum(sizes, x.n_shingles) >= percent * np.maximum(sizes, x.n_shingles)
+        near = np.flatnonzero(fits & ((equal - 0.25) / 0.75 >= percent / 100 - MARGIN) & (roots != x.root))
+        if not len(near):
+            continue
+        members = np.concatenate(inner["members"].iloc[near].tolist())
+        at = np.minimum(np.searchsorted(x.members, members), len(x.members) - 1)
+        common = np.add.reduceat((x.members[at] == members).astype(np.int64), np.cumsum(sizes[near]) - sizes[near])
+        linked = near[100 * common >= percent * (sizes[near] + len(x.members) - common)]
+        links += [(x.node, inner["node"][k]) for k in linked[np.unique(roots[linked], return_index=True)[1]]]
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+
+def links_in_blocks(at: DataFrame, buckets: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Compare what lies outside the largest component of large buckets with all their nodes.
+
+    Buckets with the same largest component are taken together.  Both sides are
+    cut into blocks, and every pair of blocks is a group of bounded size.
+    """
+    inside = at.join(buckets.select("key", "main"), "key").select("main", "node", "root").distinct()
+    blocks = inside.groupBy("main").agg(F.ceil(F.count("*") / BLOCK).alias("inner_blocks"),
+                                        F.ceil(F.count_if(F.col("root") != F.col("main")) / BLOCK).alias("outer_blocks"))
+    full = (inside.join(blocks, "main").join(nodes.drop("text_hash"), "node").join(sets, "node")
+            .withColumn("members", F.sort_array("members")))
+    every, own = (lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))), (lambda n: F.pmod(F.xxhash64("node"), F.col(n)))
+    columns = ["node", "root", "n_shingles", "low", "high", "members"]
+    inner = full.select("main", own("inner_blocks").alias("i"), every("outer_blocks").alias("o"), F.lit(False).alias("outer"), *columns)
+    outer = full.where("root != main").select("main", every("inner_blocks").alias("i"), own("outer_blocks").alias("o"),
+                                              F.lit(True).alias("outer"), *columns)
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        return block_links(group, percent)
+
+    return inner.union(outer).groupBy("main", "i", "o").applyInPandas(compare, "a long, b long").select(*ordered("a", "b"))
+
+
+def links_in_pairs(at: DataFrame, buckets: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Compare what lies outside the largest component of small buckets with all their nodes."""
+    outside = at.join(buckets.select("key", "main"), "key").where("root != main").select("key", "node", "root")
+    other = at.select("key", F.col("node").alias("other"), F.col("root").alias("other_root"))
+    pairs = outside.join(other, "key").where("root != other_root").select(*ordered("node", "other")).distinct()
+    return confirmed(plausible(pairs, nodes, percent), sets, percent)
+
+
+def links_to_centres(at: DataFrame, buckets: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Compare each node outside the largest component of a bucket with the likeliest central node of its buckets."""
+    outside = at.join(buckets.select("key", "main", "centre"), "key").where("root != main")
+    pairs = outside.select("node", F.col("centre").alias("other")).distinct().select(*ordered("node", "other"), "node")
+    best = plausible(pairs, nodes, percent).groupBy("node").agg(F.max_by(F.struct("a", "b"), "estimate").alias("p"))
+    return confirmed(best.select("p.*").distinct(), sets, percent)
+
+
 def link_nodes(docs: DataFrame, sketches: DataFrame, size: int, percent: int) -> DataFrame:
     """(node, root) for every node linked with a smaller one, directly or through others."""
     entries = materialize(shared_buckets(sketches), "buckets")
@@ -181,36 +245,30 @@ def link_nodes(docs: DataFrame, sketches: DataFrame, size: int, percent: int) ->
     sets = materialize(texts.join(nodes.select("text_hash", "node"), "text_hash")
                        .select("node", set_maker(size)(utf8("text")).alias("members")), "sets")
     n_entries = entries.count()
-    roots, edges, before = None, None, None
+    roots = edges = before = None
     for turn in range(ROUNDS + 1):
         if roots is None:
             at = entries.withColumn("root", F.col("node"))
         else:
             at = entries.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         buckets = materialize(open_buckets(at, turn), "open")
-        work = buckets.agg(F.sum(F.expr("(n - most) * n"))).first()[0]
-        if not work:
-            break
-        # All pairs are compared once their number is in proportion to the nodes, or rounds bring little.
-        last = turn == ROUNDS or work <= 2 * n_entries or (before is not None and work > 0.8 * before)
+        large, small = buckets.where(F.col("n") > SMALL), buckets.where(F.col("n") <= SMALL)
+        work = large.agg(F.sum(F.expr("(n - most) * n"))).first()[0] or 0
+        # The full comparison comes once it is in proportion to the nodes, or when a round brought little.
+        last = turn == ROUNDS or work <= 2 * n_entries or (before is not None and 2 * work > before)
         before = work
-        outside = at.join(buckets, "key").where("root != main")
         if last:
-            other = at.select("key", F.col("node").alias("other"), F.col("root").alias("other_root"))
-            pairs = outside.select("key", "node", "root").join(other, "key").where("root != other_root")
-            pairs = plausible(pairs.select(*ordered("node", "other")).distinct(), nodes, percent)
+            links = (links_in_pairs(at, small, nodes, sets, percent)
+                     .union(links_in_blocks(at, large, nodes, sets, percent)))
         else:
-            pairs = outside.select("node", F.col("centre").alias("other")).distinct()
-            pairs = (plausible(pairs.select(*ordered("node", "other"), "node"), nodes, percent)
-                     .groupBy("node").agg(F.max_by(F.struct("a", "b"), "estimate").alias("p")).select("p.*").distinct())
-        links = confirmed(pairs, sets, percent)
+            links = links_to_centres(at, large, nodes, sets, percent)
         edges = materialize(links if edges is None else links.union(edges), "links")
         roots = connected_components(edges)
         discard(buckets)
         if last:
             break
     discard(sets)
-    return roots if roots is not None else entries.select("node", F.col("node").alias("root")).limit(0)
+    return roots
 
 
 def group_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
