@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.html_blocks import Block, split_blocks
 from orderloom.llm.page_layouts import lay_out
-from orderloom.llm.texts import LOWER, WordHashes
+from orderloom.llm.texts import LOWER, WordHashes, draw
 
 PATH, WORD, SHAPE = 48, 8, 4
 BUCKETS = 4096
@@ -162,8 +162,8 @@ def extract_main_text(pages: DataFrame, sample_pages: int = 200, max_chars: int
     ``max_chars`` characters.  A null page, or one without main text, gives empty
     text.  One row per row of ``pages``; other columns are ignored.
     """
-    sample = (pages.select("html").where(F.length("html") <= max_chars).orderBy(F.xxhash64("html"), "html")
-              .limit(sample_pages).collect())
+    short = pages.select("html").where(F.length("html") <= max_chars)
+    sample = draw(short, "html", sample_pages, short.count()).collect()
     labeller = train_labeller([b.text for row in sample for b in split_blocks(row[0])])
 
     @F.pandas_udf("string")

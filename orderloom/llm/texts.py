@@ -44,16 +44,19 @@ class WordHashes(dict):
         return value
 
 
-def training_sample(docs: DataFrame, label: str, per_class: int, max_chars: int) -> DataFrame:
-    """At most ``per_class`` rows (text, label) of each class, among texts of 1 to ``max_chars`` characters.
+def draw(rows: DataFrame, column: str, n: int, total: int) -> DataFrame:
+    """At most ``n`` of ``total`` rows, drawn by a hash of a text column, so that every run draws the same.
 
-    Rows are drawn by a hash of the text, so the draw is the same on every run.
-    Each class keeps only a share of hashes that holds about twice the wanted
-    rows, so what is sorted and sent to the driver does not grow with the table.
+    Only a share of hashes that holds about twice the wanted rows is sorted, so
+    what one task and the driver get does not grow with the table.
     """
+    place = F.pmod(F.xxhash64(column), F.lit(1 << 40))
+    return rows.where(place < min(1.0, 2 * n / max(total, 1)) * (1 << 40)).orderBy(place, column).limit(n)
+
+
+def training_sample(docs: DataFrame, label: str, per_class: int, max_chars: int) -> DataFrame:
+    """At most ``per_class`` rows (text, label) of each class, among texts of 1 to ``max_chars`` characters."""
     known = docs.select("text", label).where(F.length("text").between(1, max_chars) & F.col(label).isNotNull())
     counts = known.groupBy(label).count().orderBy(label).collect()
-    place = F.pmod(F.xxhash64("text"), F.lit(1 << 40))
-    parts = [known.where((F.col(label) == F.lit(value)) & (place < min(1.0, 2 * per_class / n) * (1 << 40)))
-             .orderBy(place, "text").limit(per_class) for value, n in counts]
+    parts = [draw(known.where(F.col(label) == F.lit(value)), "text", per_class, n) for value, n in counts]
     return reduce(DataFrame.union, parts) if parts else known.limit(0)
