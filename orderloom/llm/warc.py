@@ -34,12 +34,13 @@ def digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def encode_record(record_id: str, url: str | None, payload: bytes, refers_to: str | None, date: str) -> bytes:
+def encode_record(record_id: str, url: str | None, payload: bytes | None, size: int, sha: str, date: str,
+                  refers_to: str | None = None) -> bytes:
     """One gzip member: a response with its payload, or a revisit that names the record with the same payload."""
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
-    block = http if refers_to is not None else http + payload
+    block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n".encode()
+    block += payload if refers_to is None else b""
     head = {"WARC-Type": "response" if refers_to is None else "revisit", "WARC-Record-ID": f"<urn:record:{record_id}>",
-            "WARC-Date": date, "WARC-Payload-Digest": f"sha1:{digest(payload)}"}
+            "WARC-Date": date, "WARC-Payload-Digest": f"sha1:{sha}"}
     if url is not None:
         # Characters that would end or break the header line are percent-encoded.
         head["WARC-Target-URI"] = quote(url, safe="".join(map(chr, range(33, 127))))
@@ -47,7 +48,7 @@ def encode_record(record_id: str, url: str | None, payload: bytes, refers_to: st
         head |= {"WARC-Refers-To": f"<urn:record:{refers_to}>", "WARC-Profile": SAME_PAYLOAD}
     head |= {"Content-Type": "application/http;msgtype=response", "Content-Length": str(len(block))}
     lines = "".join(f"{k}: {v}\r\n" for k, v in head.items()).encode()
-    packer = zlib.compressobj(6, zlib.DEFLATED, 31)
+    packer = zlib.compressobj(4, zlib.DEFLATED, 31)
     return packer.compress(VERSION + lines + b"\r\n" + block + b"\r\n\r\n") + packer.flush()
 
 
@@ -67,7 +68,7 @@ def decode_record(data: bytes) -> tuple:
 class Member:
     """Decompresses one gzip member of an open file, a chunk at a time."""
 
-    def __init__(self, file, size: int, chunk: int = 1 << 20):
+    def __init__(self, file, size: int, chunk: int = 1 << 16):
         self.file, self.size, self.chunk = file, size, chunk
 
     def read(self, start: int, only_head: bool = False) -> tuple[bytes, int]:
@@ -111,14 +112,34 @@ def records_in(path: str, start: int, stop: int, size: int) -> Iterator[tuple]:
             yield decode_record(data)
 
 
+def now() -> str:
+    return datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+
+
+def response_records(pages: DataFrame) -> DataFrame:
+    """Encode record_id, url and payload of each page as a response: its gzip member, payload size and digest."""
+    date = now()
+
+    @F.pandas_udf("member binary, size long, sha string")
+    def encode(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for record_id, url, payload in zip(*batch, strict=True):
+                sha = digest(payload)
+                rows.append((encode_record(record_id, url, payload, len(payload), sha, date), len(payload), sha))
+            yield pd.DataFrame(rows, columns=["member", "size", "sha"])
+
+    return pages.select("*", encode("record_id", "url", "payload").alias("r")).select(*pages.drop("payload").columns, "r.*")
+
+
 def write_archives(records: DataFrame, folder: str) -> DataFrame:
     """Write one archive per partition into ``folder``; return path and size of each.
 
-    ``records`` has record_id, url, payload and refers_to (null for responses).
-    A file gets its name only when it is complete, so a repeated task leaves one
-    whole archive.
+    ``records`` are encoded responses; one with ``refers_to`` is written as a
+    revisit of that record instead.  A file gets its name only when it is
+    complete, so a repeated task leaves one whole archive.
     """
-    date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+    date = now()
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, base = fs.FileSystem.from_uri(folder)
@@ -128,15 +149,16 @@ def write_archives(records: DataFrame, folder: str) -> DataFrame:
         with store.open_output_stream(draft) as out:
             for batch in batches:
                 for row in batch.itertuples(index=False):
-                    refers_to = row.refers_to if isinstance(row.refers_to, str) else None
-                    data = encode_record(row.record_id, row.url, row.payload, refers_to, date)
+                    data = row.member
+                    if isinstance(row.refers_to, str):
+                        data = encode_record(row.record_id, row.url, None, row.size, row.sha, date, row.refers_to)
                     out.write(data)
                     size += len(data)
         store.move(draft, f"{base}/{name}")
         yield pd.DataFrame({"path": [f"{folder}/{name}"], "size": [size]})
 
-    return materialize(records.select("record_id", "url", "payload", "refers_to").mapInPandas(write, "path string, size long"),
-                       "archives")
+    columns = ["record_id", "url", "member", "size", "sha", "refers_to"]
+    return materialize(records.select(*columns).mapInPandas(write, "path string, size long"), "archives")
 
 
 def read_archives(archives: DataFrame, split_bytes: int = 16 << 20, with_payload: bool = True, rows: int = 256) -> DataFrame:
@@ -168,13 +190,14 @@ def archive_pages(pages: DataFrame, folder: str, split_bytes: int = 16 << 20) ->
     null page is an empty payload, a null id sorts before all others.  Other
     columns of ``pages`` are ignored.
     """
-    raw = (pages.select("page_id", "url", F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload"))
-           .withColumn("sha", F.sha1("payload")))
-    groups = raw.groupBy("sha").agg(F.max("page_id").alias("latest"), F.count("*").alias("n")).where("n > 1").drop("n")
     name = lambda c: F.coalesce(F.col(c).cast("string"), F.lit(""))
-    records = raw.join(groups, "sha", "left").select(
-        name("page_id").alias("record_id"), "url", "payload",
-        F.when(F.col("latest").isNotNull() & ~F.col("latest").eqNullSafe(F.col("page_id")), name("latest")).alias("refers_to"))
+    raw = pages.select("page_id", "url", F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload"))
+    groups = (raw.groupBy(F.sha1("payload").alias("payload_sha")).agg(F.max("page_id").alias("latest"), F.count("*").alias("n"))
+              .where("n > 1").drop("n"))
+    # Pages are compressed before they move, and only the short list of repeated payloads is hashed.
+    encoded = response_records(raw.withColumn("payload_sha", F.sha1("payload")).withColumn("record_id", name("page_id")))
+    records = encoded.join(groups.hint("shuffle_hash"), "payload_sha", "left").withColumn(
+        "refers_to", F.when(F.col("latest").isNotNull() & ~F.col("latest").eqNullSafe(F.col("page_id")), name("latest")))
     kind = pages.schema["page_id"].dataType
     back = read_archives(write_archives(records, folder), split_bytes, with_payload=False)
     number = lambda c: F.when(F.col(c) != "", F.col(c)).cast(kind)
