@@ -7,9 +7,9 @@ bucket are compared by bit counts of their signatures, corrected for minima that
 agree by chance; pairs that may reach the wanted similarity are then confirmed
 on the full sets.
 
-Large buckets are never expanded into all pairs.  In each round every node is
-compared with one central node of its buckets, and nodes found connected need no
-further comparison.  What is left, nodes across components in a shared bucket,
+Large buckets are never expanded into all pairs.  First every node is compared
+with one central node of its buckets, and nodes found connected need no further
+comparison.  What is left, nodes across components in a shared bucket,
 is compared in full at the end, block against block, so no link between
 components is lost.
 """
@@ -34,7 +34,6 @@ MINIMA = BANDS * ROWS
 LANES = -(-MINIMA // 64)
 # Five standard deviations of the estimate at a similarity of 0.8.
 MARGIN = 0.2
-ROUNDS = 8
 # Nodes of a bucket up to this size are compared in pairs, of larger ones in blocks.
 SMALL, BLOCK = 32, 256
 SKETCH = "n_shingles long, node long, low array<long>, high array<long>, keys array<long>"
@@ -163,9 +162,9 @@ def shared_buckets(sketches: DataFrame) -> DataFrame:
     return entries.join(shared.select("key"), "key").distinct()
 
 
-def open_buckets(at: DataFrame, turn: int) -> DataFrame:
+def open_buckets(at: DataFrame) -> DataFrame:
     """Buckets over several components: their largest one, a central node of it and the nodes in all."""
-    one = F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("order"), "node"))
+    one = F.min(F.struct(F.xxhash64("node").alias("order"), "node"))
     parts = at.groupBy("key", "root").agg(F.count("*").alias("n"), one.alias("one"))
     most = F.struct("n", "root")
     return (parts.groupBy("key")
@@ -244,29 +243,22 @@ def link_nodes(docs: DataFrame, sketches: DataFrame, size: int, percent: int) ->
     texts = docs.select(F.xxhash64("text").alias("text_hash"), "text").dropDuplicates(["text_hash"])
     sets = materialize(texts.join(nodes.select("text_hash", "node"), "text_hash")
                        .select("node", set_maker(size)(utf8("text")).alias("members")), "sets")
-    n_entries = entries.count()
-    roots = edges = before = None
-    for turn in range(ROUNDS + 1):
+    roots = edges = None
+    for last in (False, True):
         if roots is None:
             at = entries.withColumn("root", F.col("node"))
         else:
             at = entries.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        buckets = materialize(open_buckets(at, turn), "open")
+        buckets = materialize(open_buckets(at), "open")
         large, small = buckets.where(F.col("n") > SMALL), buckets.where(F.col("n") <= SMALL)
-        work = large.agg(F.sum(F.expr("(n - most) * n"))).first()[0] or 0
-        # The full comparison comes once it is in proportion to the nodes, or when a round brought little.
-        last = turn == ROUNDS or work <= 2 * n_entries or (before is not None and 2 * work > before)
-        before = work
         if last:
             links = (links_in_pairs(at, small, nodes, sets, percent)
-                     .union(links_in_blocks(at, large, nodes, sets, percent)))
+                     .union(links_in_blocks(at, large, nodes, sets, percent)).union(edges))
         else:
             links = links_to_centres(at, large, nodes, sets, percent)
-        edges = materialize(links if edges is None else links.union(edges), "links")
+        edges = materialize(links, "links")
         roots = connected_components(edges)
         discard(buckets)
-        if last:
-            break
     discard(sets)
     return roots
 

@@ -33,7 +33,7 @@ def words(text: bytes | None) -> list[bytes]:
 class WordHashes(dict):
     """64-bit hashes of words, remembered up to ``limit`` words."""
 
-    def __init__(self, limit: int = 500_000):
+    def __init__(self, limit: int = 200_000):
         super().__init__()
         self.limit = limit
 
