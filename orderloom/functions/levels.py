@@ -36,9 +36,9 @@ def raw_levels(text) -> Column:
 def level_problem(text, raw=None) -> Column:
     """Why a level list cannot be used: ``bad_json``, ``bad_level`` or null.
 
-    Null text is fine (an absent side).  Malformed JSON, empty text and JSON that
-    is not a list are ``bad_json``; a level whose price or size is present but
-    not a number is ``bad_level``.  ``raw`` may pass an already parsed
+    Null text is fine (an absent side).  Malformed JSON and empty text are
+    ``bad_json``; JSON that is not a list, or a level whose price or size is
+    present but not a number, is ``bad_level``.  ``raw`` may pass an already parsed
     ``raw_levels`` column so the text is parsed once.
     """
     t = col_of(text)
@@ -46,7 +46,7 @@ def level_problem(text, raw=None) -> Column:
     bad_level = F.exists(lv, lambda x: (x["p"].isNotNull() & x["px"].isNull())
                          | (x["s"].isNotNull() & x["sz"].isNull()))
     return (F.when(t.isNull(), F.lit(None).cast("string"))
-            .when(lv.isNull(), F.lit("bad_json"))
+            .when(lv.isNull(), F.when(F.try_parse_json(t).isNull(), F.lit("bad_json")).otherwise(F.lit("bad_level")))
             .when(bad_level, F.lit("bad_level")))
 
 

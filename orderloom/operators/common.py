@@ -5,22 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) that a join may broadcast.  Above it the join
-# falls back to a shuffled join, so a dimension that grows with the data never
-# has to fit in every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only if it provably holds at most ``max_rows`` rows.
-
-    The bound is checked with a capped count (it never scans past
-    ``max_rows + 1`` rows of the already-small side); larger inputs are
-    returned unchanged and join by shuffle.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def previous_in_order(df: DataFrame, partition_cols: list[str], order_col: str, value_col: str,
                       out_col: str, bucket_width: int) -> DataFrame:

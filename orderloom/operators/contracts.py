@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..functions.columns import iso_to_ms
-from .common import bounded_broadcast, previous_in_order
+from .common import previous_in_order
 
 FIVE_MINUTES_MS = 300_000
 DEFAULT_INTERVAL_MS = 300_000
@@ -228,22 +228,20 @@ def _exact_match(lookups: DataFrame, exact_prices: DataFrame) -> DataFrame:
 def _forward_candle(lookups: DataFrame, candles: DataFrame, source: str) -> DataFrame:
     """Open of the first candle at or after each lookup time (forward as-of join).
 
-    Lookups and candles of one symbol are unioned and ordered by time, a lookup
-    before a candle of the same ms; the answer is the first non-null candle
-    value from the lookup row onwards.  Only
-    the candles of one source and symbol share a window partition, which stays
-    small (one row per minute).
+    Lookups and candles of one symbol are unioned and read from the latest to
+    the earliest, a candle before a lookup of the same ms; the answer is the last
+    candle seen so far, so the cost is linear.  Only the candles of one source
+    and symbol share a window partition (one row per minute).
     """
     cd = (candles.where(F.col("source") == source)
           .select("symbol", F.col("open_ts_ms").alias("t"), F.col("open").alias("_open"), F.lit(None).cast("string").alias("slug"),
                   F.lit(None).cast("string").alias("which")))
     lk = lookups.select("symbol", F.col("t_ms").alias("t"),
                         F.lit(None).cast("double").alias("_open"), "slug", "which")
-    # Candle opens are never null, so "nulls first" puts a lookup before a candle
-    # of the same ms, which therefore counts as "at or after" the lookup time.
-    w = (Window.partitionBy("symbol").orderBy(F.col("t"), F.col("_open").asc_nulls_first())
-         .rowsBetween(Window.currentRow, Window.unboundedFollowing))
-    u = cd.unionByName(lk).withColumn("_next", F.first("_open", ignorenulls=True).over(w))
+    # Candle opens are never null, so "nulls last" puts a candle before a lookup of the same ms.
+    w = (Window.partitionBy("symbol").orderBy(F.col("t").desc(), F.col("_open").desc_nulls_last())
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    u = cd.unionByName(lk).withColumn("_next", F.last("_open", ignorenulls=True).over(w))
     return u.where(F.col("slug").isNotNull()).select("slug", "which", F.col("_next").alias(source))
 
 
@@ -367,7 +365,7 @@ def series_ticks(firehose_rows: DataFrame, markets: DataFrame) -> DataFrame:
               .join(contracts.select("slug", "series_key"), "slug")
               .select("asset_id", "series_key").distinct())
     return (firehose_rows.select("asset_id", "ts_ms")
-            .join(bounded_broadcast(assets), "asset_id")
+            .join(assets, "asset_id")
             .select("series_key", "ts_ms").distinct())
 
 
@@ -386,7 +384,7 @@ def current_next_contract(ticks: DataFrame, contracts: DataFrame, intervals: Dat
     spans = c.withColumn("bucket", F.explode(F.sequence(
         F.floor(F.col("start_ts_ms") / bucket_ms), F.floor(F.col("end_ts_ms") / bucket_ms))))
     t = ticks.withColumn("bucket", F.floor(F.col("ts_ms") / bucket_ms))
-    hit = (t.join(bounded_broadcast(spans), ["series_key", "bucket"])
+    hit = (t.join(spans, ["series_key", "bucket"])
            .where((F.col("start_ts_ms") <= F.col("ts_ms")) & (F.col("ts_ms") <= F.col("end_ts_ms"))))
     cur = (hit.groupBy("series_key", "ts_ms")
            .agg(F.max(F.struct("start_ts_ms", "slug")).alias("_c"))
@@ -395,7 +393,7 @@ def current_next_contract(ticks: DataFrame, contracts: DataFrame, intervals: Dat
     nxt = (c.groupBy("series_key", "start_ts_ms").agg(F.max("slug").alias("next_slug"))
            .join(intervals, "series_key")
            .select("series_key", (F.col("start_ts_ms") - F.col("interval_ms")).alias("cur_start"), "next_slug"))
-    return (cur.join(bounded_broadcast(nxt), ["series_key", "cur_start"], "left")
+    return (cur.join(nxt, ["series_key", "cur_start"], "left")
             .select("series_key", "ts_ms", "current_slug", "next_slug"))
 
 
@@ -448,7 +446,7 @@ def event_envelopes(lifecycle: DataFrame, schedule: DataFrame) -> DataFrame:
     sched = schedule.select(F.col("target_key").alias("series_key"), "slug", "market_id", "start_ts_ms",
                             "end_ts_ms", "price_to_beat", "price_to_beat_source", "price_to_beat_quality",
                             "outcomes")
-    x = lifecycle.join(bounded_broadcast(sched), ["series_key", "slug"], "left")
+    x = lifecycle.join(sched, ["series_key", "slug"], "left")
     outcomes = F.transform("outcomes", lambda o: F.struct(
         o["outcome"].alias("outcome"), o["asset_id"].alias("asset_id"),
         F.struct(F.struct(o["instrument"].alias("symbol")).alias("Polymarket")).alias("instrument"),

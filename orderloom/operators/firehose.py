@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import normalize_side
 from ..functions.levels import level_problem, raw_levels, sort_asks, sort_bids, top, usable_levels
-from .common import bounded_broadcast
 
 REPLAY_TYPES = ("book", "price_change", "last_trade_price")
 
@@ -30,9 +29,9 @@ def normalize_firehose(rows: DataFrame) -> DataFrame:
 def parse_books(rows: DataFrame) -> DataFrame:
     """Book messages with both sides parsed once and a rejection ``reason``.
 
-    ``reason`` is ``bad_json`` when either side is not a JSON list (malformed,
-    empty text or another JSON value), ``bad_level`` when a level has a price or
-    size that is not a number, else null.  Null sides stay null.
+    ``reason`` is ``bad_json`` when either side is malformed JSON or empty text,
+    ``bad_level`` when a side is another JSON value than a list or a level has a
+    price or size that is not a number, else null.  Null sides stay null.
     """
     # The parsed sides come out of a one-row generator: a filter on them (the
     # rejection reason) cannot be pushed below it, so each side is parsed once
@@ -130,7 +129,7 @@ def attach_instruments(rows: DataFrame, asset_map: DataFrame) -> DataFrame:
     broadcast only when its row count is proven small, otherwise the join
     shuffles.  Unlisted assets drop; repeats are kept.
     """
-    return rows.join(bounded_broadcast(asset_map.select("asset_id", "instrument")), "asset_id", "inner")
+    return rows.join(asset_map.select("asset_id", "instrument"), "asset_id", "inner")
 
 
 # DuckDB statements of the same jobs for the latest file date.
@@ -179,7 +178,7 @@ def translate_unbatched(rows: DataFrame, asset_map: DataFrame, depth: int = 5) -
     Other messages and rows without a time are skipped.
     """
     side = normalize_side("side", trim=True)
-    x = rows.join(bounded_broadcast(asset_map.select("asset_id", "instrument")), "asset_id")
+    x = rows.join(asset_map.select("asset_id", "instrument"), "asset_id")
     et = F.col("event_type")
     usable = ((et == "book")
               | (et.isin("price_change", "last_trade_price") & side.isNotNull() & F.col("price").isNotNull()
@@ -249,8 +248,10 @@ BOOK_SNAPSHOTS_SQL = f"""
 WITH b AS (
   SELECT hour AS source_hour, row_no AS source_row_number, epoch_us(timestamp) // 1000 AS ts_ms, asset_id,
          bids, asks,
-         CASE WHEN bids IS NULL THEN 'null' WHEN json_valid(bids) AND json_type(bids) = 'ARRAY' THEN 'ok' ELSE 'bad' END AS bs,
-         CASE WHEN asks IS NULL THEN 'null' WHEN json_valid(asks) AND json_type(asks) = 'ARRAY' THEN 'ok' ELSE 'bad' END AS as_
+         CASE WHEN bids IS NULL THEN 'null' WHEN NOT json_valid(bids) THEN 'bad'
+              WHEN json_type(bids) = 'ARRAY' THEN 'ok' ELSE 'other' END AS bs,
+         CASE WHEN asks IS NULL THEN 'null' WHEN NOT json_valid(asks) THEN 'bad'
+              WHEN json_type(asks) = 'ARRAY' THEN 'ok' ELSE 'other' END AS as_
   FROM firehose WHERE {_LATEST} AND event_type = 'book'
 ), p AS (
   SELECT *,
@@ -278,8 +279,10 @@ FROM q, (SELECT 5 AS depth)
 QUARANTINE_BAD_BOOKS_SQL = f"""
 WITH b AS (
   SELECT hour AS source_hour, row_no AS source_row_number, asset_id, bids, asks,
-         CASE WHEN bids IS NULL THEN 'null' WHEN json_valid(bids) AND json_type(bids) = 'ARRAY' THEN 'ok' ELSE 'bad' END AS bs,
-         CASE WHEN asks IS NULL THEN 'null' WHEN json_valid(asks) AND json_type(asks) = 'ARRAY' THEN 'ok' ELSE 'bad' END AS as_
+         CASE WHEN bids IS NULL THEN 'null' WHEN NOT json_valid(bids) THEN 'bad'
+              WHEN json_type(bids) = 'ARRAY' THEN 'ok' ELSE 'other' END AS bs,
+         CASE WHEN asks IS NULL THEN 'null' WHEN NOT json_valid(asks) THEN 'bad'
+              WHEN json_type(asks) = 'ARRAY' THEN 'ok' ELSE 'other' END AS as_
   FROM firehose WHERE {_LATEST} AND event_type = 'book'
 ), p AS (
   SELECT *,
@@ -290,7 +293,7 @@ WITH b AS (
 SELECT source_hour, source_row_number, asset_id, 'bad_json' AS reason FROM b WHERE bs = 'bad' OR as_ = 'bad'
 UNION ALL
 SELECT source_hour, source_row_number, asset_id, 'bad_level' FROM p
-WHERE coalesce(list_bool_or(list_transform(bl, lambda x: (x.p IS NOT NULL AND TRY_CAST(x.p AS DOUBLE) IS NULL)
+WHERE bs = 'other' OR as_ = 'other' OR coalesce(list_bool_or(list_transform(bl, lambda x: (x.p IS NOT NULL AND TRY_CAST(x.p AS DOUBLE) IS NULL)
                                            OR (x.s IS NOT NULL AND TRY_CAST(x.s AS DOUBLE) IS NULL))), false)
    OR coalesce(list_bool_or(list_transform(al, lambda x: (x.p IS NOT NULL AND TRY_CAST(x.p AS DOUBLE) IS NULL)
                                            OR (x.s IS NOT NULL AND TRY_CAST(x.s AS DOUBLE) IS NULL))), false)

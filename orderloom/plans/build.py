@@ -12,7 +12,7 @@ from ..operators import contracts as C
 from ..operators import exchange as X
 from ..operators import firehose as FH
 from ..functions.columns import quote_key, sha32
-from ..operators.common import bounded_broadcast, dense_index
+from ..operators.common import dense_index
 from ..operators.repair import repair_books
 from ..sources.firehose import firehose_rows
 from ..session import materialize
@@ -33,7 +33,7 @@ def replay_stream(rows: DataFrame, schedules: DataFrame, depth: int = 5, repair:
     """Repaired, ordered replay events of every scheduled target and day.
 
     Firehose rows are cut to the assets of each target's schedule (a broadcast
-    of the checked-small asset map when possible), translated into snapshots,
+    of the asset map where it is small), translated into snapshots,
     delta batches and trades, repaired to ``depth`` and numbered per shard
     (``seq`` from 1 in replay order).  Repair adds no rows and removes none;
     ``repair=False`` gives the ordered stream as translated.
@@ -43,9 +43,9 @@ def replay_stream(rows: DataFrame, schedules: DataFrame, depth: int = 5, repair:
             .where(F.col("_o.asset_id").isNotNull() & (F.trim("_o.asset_id") != ""))
             .groupBy("target_kind", "target_key", "date", F.col("_o.asset_id").alias("asset_id"))
             .agg(F.max_by(F.col("_o.instrument"), F.struct("start_ts_ms", "slug", "_p")).alias("instrument")))
-    cut = rows.join(bounded_broadcast(amap), ["date", "asset_id"])
+    cut = rows.join(amap, ["date", "asset_id"])
     ev = FH.translated_events(cut, depth)
-    ev = ev.join(bounded_broadcast(amap), ["date", "asset_id"])
+    ev = ev.join(amap, ["date", "asset_id"])
     if repair:
         # The translated events feed two ordered passes and the fold: write
         # them once so each pass reads files instead of re-deriving them.
@@ -65,7 +65,7 @@ def capture_canonical(rows: DataFrame, asset_map: DataFrame, depth: int = 5) ->
     is broadcast only when a capped count proves it small.  The result keeps
     the replay order columns (ts_ms, source_hour, source_row_number).
     """
-    amap = bounded_broadcast(asset_map.select(F.col("token").alias("asset_id"), "instrument"))
+    amap = asset_map.select(F.col("token").alias("asset_id"), "instrument")
     cut = rows.join(amap.select("asset_id"), "asset_id", "left_semi")
     ev = materialize(FH.translated_events(cut, depth).join(amap, "asset_id"), "capture-events")
     return repair_books(ev, depth).select("date", "asset_id", "instrument", *FH.REPLAY_ORDER, "kind", "bids",
@@ -256,14 +256,14 @@ def hl_stream(l2_lines: DataFrame, fill_lines: DataFrame, depth: int = 20) -> Da
     """Replay-ordered snapshots and trades of every (coin, date) with order-book lines, numbered per shard.
 
     Trades are cut to the coin-days that have order-book files (a broadcast of
-    the checked-small coin-day list when possible).  ``seq`` counts from 1 in
+    the coin-day list where it is small).  ``seq`` counts from 1 in
     replay order (time, trades before snapshots, position); the numbering runs
     in minute buckets with a per-bucket offset, so a hot coin is not sorted by
     one task.
     """
     snaps = X.l2_snapshots(l2_lines, depth)
     coin_days = l2_lines.select("coin", "date").distinct()
-    trades = X.dedupe_fills(X.explode_fills(fill_lines)).join(bounded_broadcast(coin_days), ["coin", "date"],
+    trades = X.dedupe_fills(X.explode_fills(fill_lines)).join(coin_days, ["coin", "date"],
                                                              "left_semi")
     ev = X.exchange_events(snaps, trades)
     return X.order_hl_events(ev)
@@ -277,7 +277,7 @@ def hl_shard_stats(stream: DataFrame) -> DataFrame:
 
 
 def build_hl_shards(spark: SparkSession, root: str, out_root: str, depth: int = 20,
-                    market_type: str = "perp", dates=None) -> DataFrame:
+                    dates=None) -> DataFrame:
     """Build the exchange shards of every coin-day (or of the given dates) in one pass.
 
     Writes ``hyperliquid/events/`` partitioned by coin, date and depth (each
@@ -309,12 +309,14 @@ def build_hl_shards(spark: SparkSession, root: str, out_root: str, depth: int =
              .withColumn("schedule_bytes", F.lit(None).cast("bigint"))
              .withColumn("synthetic_deletes", F.lit(0).cast("bigint"))
              .withColumn("exposed_inserts", F.lit(0).cast("bigint")))
-    key = F.concat_ws("|", F.lit("canonical"), F.lit("hyperliquid"), F.lit(market_type), F.col("target_key"),
+    # Spot coins are named "@<n>" or by a pair.
+    market_type = F.when(F.col("target_key").rlike("^@|/"), "spot").otherwise("perp")
+    key = F.concat_ws("|", F.lit("canonical"), F.lit("hyperliquid"), market_type, F.col("target_key"),
                       F.date_format("date", "yyyy-MM-dd"), F.lit(f"depth={depth}"))
     coin = quote_key("target_key")
     # The coin's 24 order-book hour files, then the 24 all-coin fills hour files.
     refs = F.concat(
         _hour_refs(lambda d, hh: F.format_string("raw/hyperliquid/l2Book/%s/%s/%s.lz4", coin, d, hh)),
         _hour_refs(lambda d, hh: F.format_string("raw/hyperliquid/node_fills/%s/%s.lz4", d, hh)))
-    records = shard_records(built, "hyperliquid", F.lit(market_type), F.col("target_key"), key, refs, depth)
+    records = shard_records(built, "hyperliquid", market_type, F.col("target_key"), key, refs, depth)
     return publish_records(spark, records, out_root, "hyperliquid", depth)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.common import bounded_broadcast
 
 
 def scan_replay(spark: SparkSession, events_path: str, instruments: DataFrame | None = None, until_ms=None,
@@ -26,6 +25,6 @@ def scan_replay(spark: SparkSession, events_path: str, instruments: DataFrame |
     if until_ms is not None:
         ev = ev.where(F.col("ts_ms") <= F.lit(int(until_ms)))
     if instruments is not None:
-        wanted = bounded_broadcast(instruments.select("instrument").distinct())
+        wanted = instruments.select("instrument").distinct()
         ev = ev.join(wanted, "instrument", "left_semi")
     return ev.orderBy("target_key", "date", "depth", "seq")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..operators import firehose as FH
-from ..operators.repair import AssetState, SideState
+from ..operators.repair import RepairedBook
 from ..schemas import DELTA_LEVELS_DDL, LEVELS_DDL
 
 ROW_COLUMNS = ["date", "asset_id", "ts_ms", "source_hour", "source_row_number", "kind", "bids", "asks",
@@ -57,29 +57,7 @@ def row_events(rows: DataFrame, depth: int = 5) -> DataFrame:
 
 # ------------------------------------------------------------ state encoding
 
-def _side_to_json(s: SideState) -> dict:
-    return {"full": [[k, px, sz] for k, (px, sz) in s.full.items()],
-            "published": [[k, px, sz] for k, (px, sz) in s.published.items()],
-            "best": s.best, "touched": sorted(s.touched)}
-
-
-def _side_from_json(d: dict) -> SideState:
-    s = SideState()
-    s.full = {k: (px, sz) for k, px, sz in d["full"]}
-    s.published = {k: (px, sz) for k, px, sz in d["published"]}
-    s.best, s.touched = d["best"], set(d["touched"])
-    return s
-
-
-def _book_to_json(a: AssetState) -> str:
-    return json.dumps({"bid": _side_to_json(a.bid), "ask": _side_to_json(a.ask), "last_ts": a.last_ts})
-
-
-def _book_from_json(text: str) -> AssetState:
-    a = AssetState()
-    d = json.loads(text)
-    a.bid, a.ask, a.last_ts = _side_from_json(d["bid"]), _side_from_json(d["ask"]), d["last_ts"]
-    return a
+DAY_MS = 86_400_000
 
 
 def _levels(v):
@@ -124,7 +102,7 @@ def _batches(levels: list[dict]) -> list[dict]:
     return list(out.values())
 
 
-def _repair_ready(rows: list[dict], book: AssetState, depth: int) -> list[dict]:
+def _repair_ready(rows: list[dict], book: RepairedBook, depth: int) -> list[dict]:
     """Batch, order and repair the ready rows of one asset."""
     events = [r for r in rows if r["kind"] != "level"]
     events += _batches([r for r in rows if r["kind"] == "level"])
@@ -157,9 +135,9 @@ def _stateful(depth: int):
     def run(key, pdfs, state):
         if state.exists:
             pending_text, book_text = state.get
-            pending, book = json.loads(pending_text), _book_from_json(book_text)
+            pending, book = json.loads(pending_text), RepairedBook.from_state(json.loads(book_text))
         else:
-            pending, book = [], AssetState()
+            pending, book = [], RepairedBook()
         for pdf in pdfs:
             for rec in pdf.drop(columns=["event_time"]).to_dict("records"):
                 r = {k: (None if isinstance(v, float) and v != v else v) for k, v in rec.items()}
@@ -172,9 +150,12 @@ def _stateful(depth: int):
         ready = [r for r in pending if r["ts_ms"] < wm]
         rest = [r for r in pending if r["ts_ms"] >= wm]
         out = _repair_ready(ready, book, depth)
-        state.update((json.dumps(rest), _book_to_json(book)))
-        if rest:
-            state.setTimeoutTimestamp(max(min(r["ts_ms"] for r in rest), wm) + 1)
+        day_end = int(pd.Timestamp(key[0], tz="UTC").timestamp() * 1000) + DAY_MS
+        if rest or wm < day_end:
+            state.update((json.dumps(rest), json.dumps(book.to_state())))
+            state.setTimeoutTimestamp(max(min((r["ts_ms"] for r in rest), default=day_end), wm) + 1)
+        elif state.exists:
+            state.remove()  # the day is over, and no row of it can still arrive
         if out:
             df = pd.DataFrame(out)
             df["date"] = pd.to_datetime(df["date"]).dt.date

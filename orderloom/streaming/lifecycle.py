@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..operators import contracts as C
-from ..operators.common import bounded_broadcast
 
 OUTPUT_DDL = "series_key string, ts_ms bigint, ord int, kind string, slug string"
 STATE_DDL = "pending string, current_slug string, next_slug string, started boolean"
@@ -46,9 +45,9 @@ def tick_candidates(rows: DataFrame, markets: DataFrame, bucket_ms: int = 3_600_
     spans = (c.join(nxt, ["series_key", "start_ts_ms"], "left")
              .withColumn("bucket", F.explode(F.sequence(F.floor(F.col("start_ts_ms") / bucket_ms),
                                                         F.floor(F.col("end_ts_ms") / bucket_ms)))))
-    t = (rows.select("asset_id", "ts_ms", "event_time").join(bounded_broadcast(assets), "asset_id")
+    t = (rows.select("asset_id", "ts_ms", "event_time").join(assets, "asset_id")
          .withColumn("bucket", F.floor(F.col("ts_ms") / bucket_ms)))
-    return (t.join(bounded_broadcast(spans), ["series_key", "bucket"])
+    return (t.join(spans, ["series_key", "bucket"])
             .where((F.col("start_ts_ms") <= F.col("ts_ms")) & (F.col("ts_ms") <= F.col("end_ts_ms")))
             .select("series_key", "ts_ms", "event_time", "start_ts_ms", "slug", "next_slug"))
 

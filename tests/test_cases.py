@@ -44,7 +44,7 @@ def test_bad_books_are_set_aside(spark):
         fh(4, 0, "book", bids='{"price": "0.5"}', asks="[]"),
     ])
     bad = {r["source_row_number"]: r["reason"] for r in FH.quarantine_bad_books(rows).collect()}
-    assert bad == {0: "bad_json", 1: "bad_level", 3: "bad_json", 4: "bad_json"}
+    assert bad == {0: "bad_json", 1: "bad_level", 3: "bad_json", 4: "bad_level"}
     good = FH.book_snapshots(rows).collect()
     assert len(good) == 1 and good[0]["bids"] is None and levels(good[0]["asks"]) == [(0.6, 2.0)]
 
