@@ -20,9 +20,9 @@ from orderloom.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language: no letters, or no language with a score of at least 0.4."""
+    """Drop documents without a recognisable language: no letters, or no language with a score of at least 0.3."""
     identify = language.language_identifier(language.train_network(docs))
-    return _keep(docs, identify(utf8("text")), lambda p: (p["lang_pred"] != language.UNKNOWN) & (p["score"] >= 0.4))
+    return _keep(docs, identify(utf8("text")), lambda p: (p["lang_pred"] != language.UNKNOWN) & (p["score"] >= 0.3))
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
