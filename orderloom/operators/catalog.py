@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,6 +53,16 @@ def latest_shards(shard_log: DataFrame) -> DataFrame:
     return _latest_by(shard_log, "shard_id")
 
 
+def stored_records(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """The record table at a path, or None before the first write."""
+    try:
+        return spark.read.parquet(table_path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def merge_latest(spark: SparkSession, new_records: DataFrame, table_path: str, key: str) -> DataFrame:
     """Upsert ``new_records`` into the latest-record table at ``table_path``.
 
@@ -63,13 +74,8 @@ def merge_latest(spark: SparkSession, new_records: DataFrame, table_path: str, k
     from ..session import checkpoint_dir
 
     checkpoint_dir(spark)
-    try:
-        existing = spark.read.parquet(table_path)
-        merged_in = existing.unionByName(new_records.select(existing.columns))
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        merged_in = new_records
+    existing = stored_records(spark, table_path)
+    merged_in = new_records if existing is None else existing.unionByName(new_records.select(existing.columns))
     merged = _latest_by(merged_in, key).repartition(key).checkpoint(eager=True)
     merged.write.mode("overwrite").parquet(table_path)
     return spark.read.parquet(table_path)

@@ -80,17 +80,24 @@ def shard_stats(stream: DataFrame) -> DataFrame:
                  F.max("ts_ms").alias("end_ts_ms")))
 
 
-def _file_sizes(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """Total bytes and file count of the part files under each partition of a written dataset."""
-    files = (spark.read.parquet(path).select(*keys, F.col("_metadata.file_path").alias("_f"),
-                                             F.col("_metadata.file_size").alias("_s")).distinct())
-    return files.groupBy(*keys).agg(F.sum("_s").cast("bigint").alias("size_bytes"), F.count("*").alias("files"))
+def _written_files(spark: SparkSession, path: str, name: str, built) -> DataFrame:
+    """Folder and bytes of the shards written to a partitioned dataset, as ``<name>_folder`` and ``<name>_bytes``.
 
-
-def _file_struct(family: str, prefix, rows, size):
-    name = f"{family}.parquet"
-    return F.struct(F.lit(family).alias("family"), F.lit(name).alias("file_name"),
-                    F.concat(prefix, F.lit("/" + name)).alias("s3_key"), rows.cast("bigint").alias("row_count"),
+    ``built`` is a condition on target_key, date and depth; other partitions are
+    not read.  Folders are given from the output root on.
+    """
+    files = (spark.read.schema("target_key string, date date, depth int").parquet(path).where(built)
+             .select("target_key", "date", "_metadata.file_path", "_metadata.file_size").distinct())
+    # File paths are URL-encoded, where a plus sign stands for itself.
+    decoded = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
+    folder = F.regexp_extract(decoded, "([^/]+/[^/]+/target_key=.*)/[^/]+$", 1)
+    return (files.groupBy("target_key", "date")
+            .agg(F.min(folder).alias(f"{name}_folder"), F.sum("file_size").cast("bigint").alias(f"{name}_bytes")))
+
+
+def _file_struct(family: str, folder, rows, size):
+    return F.struct(F.lit(family).alias("family"), F.substring_index(folder, "/", -1).alias("file_name"),
+                    folder.alias("s3_key"), rows.cast("bigint").alias("row_count"),
                     size.cast("bigint").alias("size_bytes"))
 
 
@@ -109,21 +116,24 @@ def shard_records(built: DataFrame, venue: str, market_type, instrument, key, re
     """Catalog records of built shards, in the shard log's layout.
 
     ``built`` has target_kind, target_key, date, event_count, start_ts_ms,
-    end_ts_ms, data_bytes and (null when absent) schedule_rows and
-    schedule_bytes.  Paths follow ``canonical/<venue>/<key>/<date>/depth=<n>``
-    with the percent-encoded key.
+    end_ts_ms, data_folder, data_bytes and (null when absent) schedule_rows,
+    schedule_folder and schedule_bytes.  File and manifest keys name the written
+    folders of part files, from the output root on; a shard without events has no
+    such folder and a null key.  ``shard_prefix`` is the shard's name,
+    ``canonical/<venue>/<key>/<date>/depth=<n>`` with the percent-encoded key.
     """
     day = F.date_format("date", "yyyy-MM-dd")
     prefix = F.concat_ws("/", F.lit(f"canonical/{venue}"), quote_key("target_key"), day, F.lit(f"depth={depth}"))
     now = F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
     sched = F.when(F.col("schedule_rows").isNotNull(),
-                   _file_struct("schedule", prefix, F.col("schedule_rows"), F.col("schedule_bytes")))
+                   _file_struct("schedule", F.col("schedule_folder"), F.col("schedule_rows"), F.col("schedule_bytes")))
+    manifest = F.concat(F.lit(f"manifests/{venue}/depth={depth}/shard_id="), sha32(key))
     return built.select(
         sha32(key).alias("shard_id"), F.lit(K.READY).alias("status"), F.lit(venue).alias("venue"),
         market_type.cast("string").alias("market_type"), day.alias("date"), F.lit(depth).cast("int").alias("depth"),
-        prefix.alias("shard_prefix"), F.concat(prefix, F.lit("/manifest.json")).alias("manifest_s3_key"),
+        prefix.alias("shard_prefix"), manifest.alias("manifest_s3_key"),
         instrument.cast("string").alias("instrument"), "target_kind", "target_key",
-        _file_struct("events", prefix, F.col("event_count"), F.col("data_bytes")).alias("data_file"),
+        _file_struct("events", F.col("data_folder"), F.col("event_count"), F.col("data_bytes")).alias("data_file"),
         sched.alias("schedule_file"), F.col("event_count").cast("bigint").alias("event_count"),
         F.col("data_bytes").cast("bigint").alias("byte_count"), "start_ts_ms", "end_ts_ms",
         refs.alias("source_refs"), now.alias("created_at"), now.alias("updated_at"),
@@ -143,60 +153,69 @@ def publish_records(spark: SparkSession, records: DataFrame, out_root: str, venu
     return K.merge_latest(spark, records.select(*SHARD_COLUMNS), f"{out_root}/shards", "shard_id")
 
 
+def require_complete_day(spark: SparkSession, coverage_log: DataFrame, file_date) -> None:
+    """Raise unless all 24 firehose hours of a date are landed with objects."""
+    complete = (F.col("status") == K.READY) & (F.coalesce("object_count", F.lit(0)) > 0)
+    hours = (K.coverage_grid(spark, coverage_log, file_date, file_date)
+             .where((F.col("dataset_kind") == K.RAW_PM_HOUR) & ~complete).select("hour").sort("hour").collect())
+    if hours:
+        raise ValueError(f"firehose hours of {file_date} not landed: {[r['hour'] for r in hours]}")
+
+
 def build_pm_shards(spark: SparkSession, root: str, out_root: str, file_date, depth: int = 5,
-                    series_keys=None) -> DataFrame:
+                    series_keys=None, force: bool = False) -> DataFrame:
     """Build the prediction-market shards of one file date for every series (or the given ones).
 
+    The day must have all its firehose hours, and discovery must find readable
+    contracts; otherwise nothing is written and an error names the cause.
+    Shards that are ready under ``out_root`` are skipped unless ``force`` is set.
+
     Writes, under ``out_root``:
 
-    * ``polymarket/schedule/``: the day's schedule per target, read back with the fixed schema;
+    * ``polymarket/schedule/``: the day's schedule per target;
     * ``polymarket/events/``: the repaired stream partitioned by target, date and depth; each
       shard is range-partitioned and sorted by ``seq``, so its part files read in
       name order replay in order;
     * ``manifests/polymarket/``: one JSON manifest per shard (record, counts, time range, source keys);
-    * ``shards/``: the shard records, upserted by shard id.
+    * ``shards/``: the shard records, upserted by shard id.  A scheduled target
+      without events gets a record with no events and null times.
 
-    The stream is written once under ``spark.checkpoint.dir`` so the event
-    files, the statistics and the manifests read it without recomputing it.
+    The schedule and the stream are written once under ``spark.checkpoint.dir``,
+    so the files, the statistics and the manifests read them without recomputing.
     Returns the shard table after the upsert.
     """
-    from pyspark.sql.types import DateType, IntegerType, StructField, StructType
-
-    from ..schemas import SCHEDULE
-    from ..session import checkpoint_dir
-
-    checkpoint_dir(spark)
-    day = str(file_date)
     markets = read_table(spark, root, "markets")
+    require_complete_day(spark, read_table(spark, root, "coverage_log"), file_date)
+    C.require_discovery(spark, markets, file_date, file_date, series_keys)
+    key = F.concat_ws("|", F.lit("canonical"), F.lit("polymarket"), F.col("target_kind"), F.col("target_key"),
+                      F.date_format("date", "yyyy-MM-dd"), F.lit(f"depth={depth}"))
     sched = day_schedules(spark, markets, read_table(spark, root, "exact_prices"),
                           read_table(spark, root, "candles"), file_date, series_keys)
-    sched_path = f"{out_root}/polymarket/schedule"
+    stored = K.stored_records(spark, f"{out_root}/shards")
+    if stored is not None and not force:
+        ready = stored.where((F.col("status") == K.READY) & F.col("data_file").isNotNull()).select("shard_id")
+        sched = sched.withColumn("shard_id", sha32(key)).join(ready, "shard_id", "left_anti").drop("shard_id")
+    sched = materialize(sched, "schedule")
+    if stored is not None and sched.isEmpty():
+        return stored
+    sched_path, events_path = f"{out_root}/polymarket/schedule", f"{out_root}/polymarket/events"
     (sched.withColumn("depth", F.lit(depth)).repartition("target_key", "date")
      .sortWithinPartitions("target_key", "date", *C.SCHEDULE_ORDER)
      .write.mode("overwrite").partitionBy("target_key", "date", "depth").parquet(sched_path))
-    stored_schema = StructType(list(SCHEDULE.fields) + [StructField("date", DateType()),
-                                                        StructField("depth", IntegerType())])
-    on_day = (F.col("date") == F.lit(day).cast("date")) & (F.col("depth") == depth)
-    sched_back = spark.read.schema(stored_schema).parquet(sched_path).where(on_day).drop("depth")
 
     rows = firehose_rows(read_table(spark, root, "firehose"), file_date)
-    stream = materialize(replay_stream(rows, sched_back, depth), "series-stream")
-    events_path = f"{out_root}/polymarket/events"
+    stream = materialize(replay_stream(rows, sched, depth), "series-stream")
     (stream.drop("synthetic_deletes", "exposed_inserts").withColumn("depth", F.lit(depth))
      .repartitionByRange("target_key", "date", "seq")
      .sortWithinPartitions("target_key", "date", "seq")
      .write.mode("overwrite").partitionBy("target_key", "date", "depth").parquet(events_path))
 
     keys = ["target_key", "date"]
-    data_bytes = (_file_sizes(spark, events_path, keys + ["depth"]).where(F.col("depth") == depth)
-                  .select(*keys, F.col("size_bytes").alias("data_bytes")))
-    sched_stats = (spark.read.schema(stored_schema).parquet(sched_path).where(on_day)
-                   .groupBy(*keys).agg(F.count("*").alias("schedule_rows"))
-                   .join(_file_sizes(spark, sched_path, keys + ["depth"]).where(F.col("depth") == depth)
-                         .select(*keys, F.col("size_bytes").alias("schedule_bytes")), keys, "left"))
-    built = (shard_stats(stream).join(data_bytes, keys, "left").join(sched_stats, keys, "left"))
-    key = F.concat_ws("|", F.lit("canonical"), F.lit("polymarket"), F.col("target_kind"), F.col("target_key"),
-                      F.date_format("date", "yyyy-MM-dd"), F.lit(f"depth={depth}"))
+    on_day = (F.col("date") == F.lit(str(file_date)).cast("date")) & (F.col("depth") == depth)
+    events = shard_stats(stream).join(_written_files(spark, events_path, "data", on_day), keys, "left")
+    built = (sched.groupBy("target_kind", *keys).agg(F.count("*").alias("schedule_rows"))
+             .join(_written_files(spark, sched_path, "schedule", on_day), keys, "left")
+             .join(events, ["target_kind", *keys], "left").fillna(0, ["event_count", "data_bytes"]))
     refs = _hour_refs(lambda d, hh: F.format_string("raw/polymarket/pmxt/%s/%s.parquet", d, hh))
     records = shard_records(built, "polymarket", F.lit(None), F.lit(None), key, refs, depth)
     return publish_records(spark, records, out_root, "polymarket", depth)
@@ -234,8 +253,11 @@ def schedule_guard(plan: DataFrame, shard_log: DataFrame, stored: DataFrame, dis
     x = (pm.join(rec, "shard_id", "left")
          .join(st, ["target_key", "date", "depth"], "left")
          .join(discovered, ["target_key", "date"], "left"))
-    reusable = (F.col("recorded").isNotNull()
-                & (F.col("recorded.s3_key") == F.concat(prefix, F.lit("/schedule.parquet")))
+    # Landed records name one file under the shard's prefix, built ones the shard's folder in the schedule dataset.
+    folder = F.concat(F.lit("/date="), F.date_format("date", "yyyy-MM-dd"), F.lit("/depth="), F.col("depth").cast("string"))
+    own_key = ((F.col("recorded.s3_key") == F.concat(prefix, F.lit("/schedule.parquet")))
+               | (F.col("recorded.s3_key").startswith("polymarket/schedule/target_key=") & F.endswith("recorded.s3_key", folder)))
+    reusable = (F.col("recorded").isNotNull() & own_key
                 & F.coalesce(F.col("stored_rows") == F.col("recorded.row_count"), F.lit(False))
                 & F.coalesce(F.col("stored_kinds") == F.array(F.col("target_kind")), F.lit(False))
                 & F.coalesce(F.col("stored_maps_asset"), F.lit(False)))
@@ -300,12 +322,13 @@ def build_hl_shards(spark: SparkSession, root: str, out_root: str, depth: int =
      .repartitionByRange("target_key", "date", "seq")
      .sortWithinPartitions("target_key", "date", "seq")
      .write.mode("overwrite").partitionBy("target_key", "date", "depth").parquet(events_path))
-    keys = ["target_key", "date"]
-    data_bytes = (_file_sizes(spark, events_path, keys + ["depth"]).where(F.col("depth") == depth)
-                  .select(*keys, F.col("size_bytes").alias("data_bytes")))
-    built = (hl_shard_stats(stream).join(data_bytes, keys, "left")
+    written = F.col("depth") == depth
+    if dates is not None:
+        written &= F.col("date").isin(*wanted)
+    built = (hl_shard_stats(stream).join(_written_files(spark, events_path, "data", written), ["target_key", "date"], "left")
              .withColumn("target_kind", F.lit("instrument"))
              .withColumn("schedule_rows", F.lit(None).cast("bigint"))
+             .withColumn("schedule_folder", F.lit(None).cast("string"))
              .withColumn("schedule_bytes", F.lit(None).cast("bigint"))
              .withColumn("synthetic_deletes", F.lit(0).cast("bigint"))
              .withColumn("exposed_inserts", F.lit(0).cast("bigint")))

@@ -1,7 +1,9 @@
 """End-to-end shard builds on the smallest tables: files, manifests, records and reruns."""
 
+import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderloom.plans import build, jobs
@@ -16,6 +18,28 @@ def _contiguous(df, key):
     return bad.count() == 0
 
 
+def _recorded_paths_exist(out, records):
+    for r in records:
+        keys = [r["manifest_s3_key"], *(r[f]["s3_key"] for f in ("data_file", "schedule_file") if r[f] is not None)]
+        assert all(os.listdir(f"{out}/{k}") for k in keys if k is not None)
+        assert (r["data_file"]["s3_key"] is None) == (r["event_count"] == 0)
+
+
+@pytest.fixture(scope="module")
+def landed(spark, sf0001, tmp_path_factory):
+    """The smallest tables with a coverage log made up for the test, in which every firehose hour has landed."""
+    root = tmp_path_factory.mktemp("landed")
+    for name in os.listdir(sf0001):
+        if name != "coverage_log.parquet":
+            os.symlink(f"{sf0001}/{name}", root / name)
+    firehose = F.col("dataset_kind") == "raw_pmxt_hour"
+    log = read_table(spark, sf0001, "coverage_log")
+    (log.withColumn("status", F.when(firehose, "READY").otherwise(F.col("status")))
+     .withColumn("object_count", F.when(firehose, F.lit(1).cast("bigint")).otherwise(F.col("object_count")))
+     .write.parquet(str(root / "coverage_log.parquet")))
+    return str(root)
+
+
 def test_hl_stream_numbers_every_coin_day_like_the_single_shard_job(spark, sf0001):
     stream = jobs.hl_replay_stream(spark, sf0001)
     assert _contiguous(stream, ["coin", "date"])
@@ -35,8 +59,11 @@ def test_build_hl_shards_writes_events_manifests_and_records_once(spark, sf0001)
     want = {(r["target_key"], r["date"], r["event_count"]) for r in shards.collect()}
     assert got == want
     assert all(len(r["source_refs"]) == 48 and r["source_refs"][24].startswith("raw/hyperliquid/node_fills/")
-               and r["instrument"] == r["target_key"] and r["market_type"] == "perp" for r in shards.collect())
+               and r["instrument"] == r["target_key"] and r["market_type"] == ("spot" if r["target_key"].startswith("@") else "perp")
+               for r in shards.collect())
+    assert {r["market_type"] for r in shards.collect()} == {"perp", "spot"}
     assert shards.columns == read_table(spark, sf0001, "shard_log").columns
+    _recorded_paths_exist(out, shards.collect())
     n = shards.count()
     assert spark.read.text(f"{out}/manifests/hyperliquid").count() == n
     again = build.build_hl_shards(spark, sf0001, out)
@@ -44,10 +71,10 @@ def test_build_hl_shards_writes_events_manifests_and_records_once(spark, sf0001)
     assert _contiguous(spark.read.parquet(f"{out}/hyperliquid/events"), ["target_key", "date"])
 
 
-def test_build_pm_shards_writes_ordered_repaired_shards(spark, sf0001):
+def test_build_pm_shards_writes_ordered_repaired_shards(spark, landed):
     out = tempfile.mkdtemp(prefix="orderloom-pm-build-")
-    day = jobs._day(spark, sf0001, None)
-    shards = build.build_pm_shards(spark, sf0001, out, day)
+    day = jobs._day(spark, landed, None)
+    shards = build.build_pm_shards(spark, landed, out, day)
     events = spark.read.parquet(f"{out}/polymarket/events")
     assert _contiguous(events, ["target_key", "date"])
     got = {(r["target_key"], r["count"]) for r in events.groupBy("target_key").count().collect()}
@@ -57,7 +84,11 @@ def test_build_pm_shards_writes_ordered_repaired_shards(spark, sf0001):
     assert all(len(r["source_refs"]) == 24 and r["shard_prefix"] == f"canonical/polymarket/{r['target_key']}/{day}/depth=5"
                and r["data_file"]["row_count"] == r["event_count"] and r["data_file"]["size_bytes"] > 0
                and r["schedule_file"]["row_count"] > 0 for r in recs)
-    assert shards.columns == read_table(spark, sf0001, "shard_log").columns
+    _recorded_paths_exist(out, recs)
+    assert shards.columns == read_table(spark, landed, "shard_log").columns
+    # Ready shards are not built again.
+    again = build.build_pm_shards(spark, landed, out, day).collect()
+    assert {(r["shard_id"], r["updated_at"]) for r in again} == {(r["shard_id"], r["updated_at"]) for r in recs}
     sched = spark.read.parquet(f"{out}/polymarket/schedule")
     assert sched.count() > 0
     # Reading back one instrument up to a time gives exactly those events, in replay order.
@@ -68,3 +99,12 @@ def test_build_pm_shards_writes_ordered_repaired_shards(spark, sf0001):
     want_rows = (events.where((F.col("instrument") == first["instrument"]) & (F.col("ts_ms") <= until))
                  .orderBy("target_key", "seq").collect())
     assert [r["seq"] for r in got_rows] == [r["seq"] for r in want_rows] and got_rows
+
+
+def test_a_day_without_all_its_hours_is_refused(spark, sf0001, landed, tmp_path):
+    # Hour 11 of the newest day has failed to land.
+    day = jobs._day(spark, sf0001, None)
+    build.require_complete_day(spark, read_table(spark, landed, "coverage_log"), day)
+    with pytest.raises(ValueError, match=r"not landed: \[11\]"):
+        build.build_pm_shards(spark, sf0001, str(tmp_path), day)
+    assert not os.listdir(tmp_path)
