@@ -105,6 +105,11 @@ def market_outcomes(spark: SparkSession, root: str) -> DataFrame:
         "slug", "fetched_at", "position", "outcome", "asset_id", "instrument", "market_id")
 
 
+def rejected_markets(spark: SparkSession, root: str) -> DataFrame:
+    """Market fetches that ``market_outcomes`` leaves out, with the reason."""
+    return C.rejected_markets(read_table(spark, root, "markets"))
+
+
 def dedupe_resolutions(spark: SparkSession, root: str) -> DataFrame:
     """One resolution per market and outcome, from the latest fetch."""
     return C.dedupe_resolutions(read_table(spark, root, "markets"))
@@ -122,9 +127,14 @@ def contract_interval(spark: SparkSession, root: str) -> DataFrame:
 
 def discover_markets(spark: SparkSession, root: str, start_date=None, end_date=None,
                      series_keys=None) -> DataFrame:
-    """Up/Down outcome rows of the series contracts overlapping the window."""
+    """Up/Down outcome rows of the series contracts overlapping the window.
+
+    Raises when no contract is found or the outcomes of one cannot be read.
+    """
     a, b = _window(spark, root, start_date, end_date)
-    return C.discover_markets(spark, read_table(spark, root, "markets"), a, b, series_keys).select(
+    markets = read_table(spark, root, "markets")
+    C.require_discovery(spark, markets, a, b, series_keys)
+    return C.discover_markets(spark, markets, a, b, series_keys).select(
         "slug", "outcome", "asset_id", "instrument", "start_ts_ms", "end_ts_ms")
 
 
@@ -210,6 +220,11 @@ def validate_records(spark: SparkSession, root: str) -> DataFrame:
                                           F.col("end_day").alias("end_date"))
 
 
+def request_counts(spark: SparkSession, root: str) -> DataFrame:
+    """How many build requests are valid and how many are rejected."""
+    return K.request_counts(_validated(spark, root))
+
+
 def hour_spine(spark: SparkSession, root: str) -> DataFrame:
     """Date and hour rows of every valid request."""
     return K.hour_spine(_validated(spark, root))
@@ -279,6 +294,11 @@ def l2_snapshots(spark: SparkSession, root: str, depth: int = HL_DEPTH) -> DataF
     return X.l2_snapshots(read_table(spark, root, "l2_lines"), depth)
 
 
+def l2_rejections(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of every coin file, and how many of them ``l2_snapshots`` leaves out."""
+    return X.l2_rejections(read_table(spark, root, "l2_lines"))
+
+
 def explode_fills(spark: SparkSession, root: str) -> DataFrame:
     """Usable fills with their position."""
     return X.explode_fills(read_table(spark, root, "fill_lines"))
