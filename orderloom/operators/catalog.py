@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import hour_text, iso_to_ms, sha32
+from ..functions.columns import hour_text, iso_to_ms, quote_key, sha32
 
 RAW_PM_HOUR = "raw_pmxt_hour"
 RAW_HL_L2_HOUR = "raw_hl_l2_hour"
@@ -164,6 +164,76 @@ def plan_shards(validated: DataFrame) -> DataFrame:
                     "depth", "force", key.alias("shard_key"), sha32(key).alias("shard_id"))
 
 
+def requested_shards(requests: DataFrame) -> DataFrame:
+    """The distinct shards of all valid requests; one is forced if any of its requests is."""
+    plan = plan_shards(validate_records(requests))
+    named = ["venue", "market_type", "target_kind", "target_key", "date", "depth"]
+    return plan.groupBy("shard_id").agg(*[F.min(c).alias(c) for c in named], F.bool_or("force").alias("force"))
+
+
+def plan_shard_files(shards: DataFrame) -> DataFrame:
+    """Keys of the files that each shard reads and writes, and its coverage key.
+
+    Keys hold the percent-encoded target.  A prediction-market shard reads the
+    24 firehose hours of its date; an exchange shard reads, hour by hour, the
+    coin's order-book file and the fills file of all coins.
+    """
+    key, day = quote_key("target_key"), F.date_format("date", "yyyy-MM-dd")
+    pm = F.col("venue") == "polymarket"
+    market, depth = F.concat(F.lit("market_type="), "market_type"), F.col("depth").cast("string")
+    place = F.when(pm, F.concat(F.lit("polymarket/"), "target_kind", F.lit("/"), key)).otherwise(
+        F.concat(F.lit("hyperliquid/"), market, F.lit("/instrument="), key))
+    prefix = F.concat(F.lit("canonical/"), place, F.lit("/date="), day, F.lit("/depth="), depth, F.lit("/"))
+    coverage = F.when(pm, F.concat_ws("#", F.lit("canonical_pm"), "target_kind", key, day)).otherwise(
+        F.concat_ws("#", F.lit("canonical_hl"), "market_type", key, day))
+
+    def firehose_file(h):
+        return F.concat(F.lit("raw/pmxt/orderbook/date="), day, F.lit("/hour="), hour_text(h),
+                        F.lit("/polymarket_orderbook_"), day, F.lit("T"), hour_text(h), F.lit(".parquet"))
+
+    def exchange_files(h):
+        at = F.concat(F.lit("date="), day, F.lit("/hour="), hour_text(h))
+        return F.array(
+            F.concat(F.lit("raw/hyperliquid/l2book/"), market, F.lit("/"), at, F.lit("/instrument="), key, F.lit("/"), key, F.lit(".lz4")),
+            F.concat(F.lit("raw/hyperliquid/node_fills_by_block/"), at, F.lit("/fills.lz4")))
+
+    hours = F.sequence(F.lit(0), F.lit(23))
+    sources = F.when(pm, F.transform(hours, firehose_file)).otherwise(F.flatten(F.transform(hours, exchange_files)))
+    return shards.select(
+        "shard_id", prefix.alias("shard_prefix"), F.concat(prefix, F.lit("data.parquet")).alias("data_key"),
+        F.when(pm, F.concat(prefix, F.lit("schedule.parquet"))).alias("schedule_key"),
+        F.concat(prefix, F.lit("manifest.json")).alias("manifest_key"), coverage.alias("coverage_key"),
+        sources.alias("source_keys"))
+
+
+def admit_shards(shards: DataFrame, shard_log: DataFrame, raw_files: DataFrame) -> DataFrame:
+    """Add each shard's latest ``record`` and what keeps it from being built, as ``action``.
+
+    ``ready``: not forced, and the latest record is READY and names its files.
+    ``incomplete``: a raw hour file that the shard reads is not READY or absent.
+    Null: the shard can be built.
+    """
+    pm = F.col("venue") == "polymarket"
+    recorded = ["status", "data_file", "schedule_file", "event_count", "start_ts_ms", "end_ts_ms", "created_at"]
+    records = latest_shards(shard_log).select("shard_id", F.struct(*recorded).alias("record"))
+    usable = ((F.col("record.status") == READY) & F.col("record.data_file").isNotNull()
+              & (~pm | F.col("record.schedule_file").isNotNull()))
+    landed = (raw_files.where((F.col("status") == READY) & F.col("size_bytes").isNotNull() & F.col("hour").between(0, 23))
+              .withColumn("date", F.col("date").try_cast("date")))
+    kind = F.col("dataset_kind")
+    feeds = landed.groupBy("date").agg(
+        F.count_distinct(F.when(kind == RAW_PM_HOUR, F.col("hour"))).alias("_firehose"),
+        F.count_distinct(F.when(kind == RAW_HL_FILLS_HOUR, F.col("hour"))).alias("_fills"))
+    books = (landed.where(kind == RAW_HL_L2_HOUR).groupBy("date", "market_type", F.col("instrument").alias("target_key"))
+             .agg(F.count_distinct("hour").alias("_books")))
+    complete = F.when(pm, F.col("_firehose") == 24).otherwise((F.col("_fills") == 24) & (F.col("_books") == 24))
+    return (shards.join(records, "shard_id", "left").join(feeds, "date", "left")
+            .join(books, ["date", "market_type", "target_key"], "left")
+            .select(*shards.columns, "record",
+                    F.when(~F.col("force") & F.coalesce(usable, F.lit(False)), F.lit("ready"))
+                    .when(~F.coalesce(complete, F.lit(False)), F.lit("incomplete")).alias("action")))
+
+
 def _with_latest_shard(plan: DataFrame, shard_log: DataFrame) -> DataFrame:
     cur = latest_shards(shard_log).select(
         "shard_id", F.col("status").alias("record_status"), F.col("data_file").alias("record_data_file"),
@@ -380,7 +450,8 @@ SELECT request_id, day AS date, unnest(range(0, 24))::INT AS hour FROM ({_DAYS})
 """
 
 _PLAN = f"""
-  SELECT request_id, day AS date, force, shard_key, left(sha256(shard_key), 32) AS shard_id FROM (
+  SELECT request_id, day AS date, venue, market_type, target_kind, target_key, depth, force, shard_key,
+         left(sha256(shard_key), 32) AS shard_id FROM (
     SELECT *, concat_ws('|', 'canonical', venue,
                         CASE WHEN venue = 'hyperliquid' THEN market_type ELSE target_kind END,
                         target_key, strftime(day, '%Y-%m-%d'), 'depth=' || depth::VARCHAR) AS shard_key
@@ -389,7 +460,7 @@ _PLAN = f"""
 
 PLAN_SHARDS_SQL = f"SELECT request_id, date, shard_key, shard_id FROM ({_PLAN})"
 
-_LATEST_SHARD_RECORDS = f"""
+LATEST_SHARD_RECORDS_SQL = f"""
   SELECT * FROM shard_log
   QUALIFY row_number() OVER (PARTITION BY shard_id ORDER BY {_INSTANT} DESC NULLS LAST, status DESC) = 1
 """
@@ -398,14 +469,14 @@ PENDING_SHARDS_SQL = f"""
 SELECT p.request_id, p.date, p.shard_id,
   CASE WHEN p.force THEN 'forced' WHEN l.shard_id IS NULL THEN 'absent' WHEN l.status <> 'READY' THEN 'not_ready'
        WHEN l.data_file IS NULL THEN 'no_file' END AS reason
-FROM ({_PLAN}) p LEFT JOIN ({_LATEST_SHARD_RECORDS}) l USING (shard_id)
+FROM ({_PLAN}) p LEFT JOIN ({LATEST_SHARD_RECORDS_SQL}) l USING (shard_id)
 WHERE p.force OR l.shard_id IS NULL OR l.status <> 'READY' OR l.data_file IS NULL
 """
 
 SHARD_INVENTORY_SQL = f"""
 SELECT p.request_id, p.date, coalesce(l.status, 'MISSING') AS status, l.event_count, l.byte_count,
        l.start_ts_ms, l.end_ts_ms
-FROM ({_PLAN}) p LEFT JOIN ({_LATEST_SHARD_RECORDS}) l USING (shard_id)
+FROM ({_PLAN}) p LEFT JOIN ({LATEST_SHARD_RECORDS_SQL}) l USING (shard_id)
 """
 
 WINDOW_MANIFEST_SQL = f"""
@@ -480,3 +551,30 @@ SELECT request_id, date,
     FILTER (WHERE NOT (coalesce(status, '') = 'READY' AND coalesce(object_count, 0) > 0)), []) AS gaps
 FROM x GROUP BY request_id, date
 """
+
+REQUESTED_SHARDS_SQL = f"""
+  SELECT shard_id, min(venue) AS venue, min(market_type) AS market_type, min(target_kind) AS target_kind,
+         min(target_key) AS target_key, min(date) AS date, min(depth) AS depth, bool_or(force) AS force
+  FROM ({_PLAN.replace("FROM targets", "FROM (SELECT * FROM targets UNION ALL BY NAME SELECT * FROM new_requests)")})
+  GROUP BY shard_id
+"""
+
+PLAN_SHARD_FILES_SQL = rf"""
+WITH s AS (
+  SELECT *, strftime(date, '%Y-%m-%d') AS d, venue = 'polymarket' AS pm,
+         replace(url_encode(target_key), '+', '%20') AS k FROM ({REQUESTED_SHARDS_SQL})),
+p AS (SELECT *, CASE WHEN pm THEN format('canonical/polymarket/{{}}/{{}}/date={{}}/depth={{}}/', target_kind, k, d, depth)
+              ELSE format('canonical/hyperliquid/market_type={{}}/instrument={{}}/date={{}}/depth={{}}/', market_type, k, d, depth)
+              END AS shard_prefix FROM s)
+SELECT shard_id, shard_prefix, shard_prefix || 'data.parquet' AS data_key,
+  CASE WHEN pm THEN shard_prefix || 'schedule.parquet' END AS schedule_key,
+  shard_prefix || 'manifest.json' AS manifest_key,
+  CASE WHEN pm THEN concat_ws('#', 'canonical_pm', target_kind, k, d) ELSE concat_ws('#', 'canonical_hl', market_type, k, d) END
+    AS coverage_key,
+  CASE WHEN pm THEN list_transform(range(0, 24), lambda h:
+         format('raw/pmxt/orderbook/date={{0}}/hour={{1:02d}}/polymarket_orderbook_{{0}}T{{1:02d}}.parquet', d, h))
+       ELSE flatten(list_transform(range(0, 24), lambda h: [
+         format('raw/hyperliquid/l2book/market_type={{0}}/date={{1}}/hour={{2:02d}}/instrument={{3}}/{{3}}.lz4', market_type, d, h, k),
+         format('raw/hyperliquid/node_fills_by_block/date={{}}/hour={{:02d}}/fills.lz4', d, h)])) END AS source_keys
+FROM p
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..functions.columns import iso_to_ms
+from .catalog import REQUESTED_SHARDS_SQL
 from .common import previous_in_order
 
 FIVE_MINUTES_MS = 300_000
@@ -337,6 +338,78 @@ def build_schedule(spark: SparkSession, markets: DataFrame, exact_prices: DataFr
                     "price_to_beat_quality", "outcomes"))
 
 
+def shard_contracts(shards: DataFrame, markets: DataFrame) -> DataFrame:
+    """Contracts of each prediction-market shard, with the ``reason`` why one cannot be used (else null).
+
+    A series shard has the contracts named ``<series>-<epoch seconds>`` for a
+    five-minute step of its date whose window touches that date, with their Up
+    and Down outcomes.  A single-market (``slug``) shard has that market with
+    every outcome, whatever the date.
+    """
+    outs, toks = F.from_json("outcomes", "array<string>"), F.from_json("clobTokenIds", "array<string>")
+    step = F.regexp_extract("slug", r"-([1-9]\d{7,})$", 1).try_cast("bigint")
+    contracts = with_contract_window(latest_fetch(markets)).select(
+        "slug", "series_key", F.col("conditionId").alias("market_id"), "start_ts_ms", "end_ts_ms", step.alias("_step"),
+        outs.alias("_outs"), toks.alias("_toks"))
+    wanted = shards.where(F.col("venue") == "polymarket").select("shard_id", "date", "target_kind", "target_key")
+    day_ms = F.unix_date("date").cast("bigint") * 86_400_000
+    touches = (F.col("start_ts_ms") < day_ms + 86_400_000) & (F.col("end_ts_ms") >= day_ms)
+    of_day = (contracts.where(F.col("_step") % 300 == 0)
+              .withColumn("date", F.date_from_unix_date(F.floor(F.col("_step") / 86_400).try_cast("int"))))
+    series = (wanted.where(F.col("target_kind") == "series")
+              .join(of_day.withColumnRenamed("series_key", "target_key"), ["target_key", "date"])
+              .where(F.coalesce(touches, F.lit(True))))
+    single = wanted.where(F.col("target_kind") == "slug").join(
+        contracts.drop("series_key"), F.col("target_key") == F.col("slug"))
+    found = series.unionByName(single)
+    named = F.transform("_outs", lambda o, i: F.struct(
+        i.alias("position"), o.alias("outcome"), F.get("_toks", i).alias("asset_id")))
+    is_series = F.col("target_kind") == "series"
+    found = found.withColumn("outcomes", F.when(
+        is_series, F.filter(named, lambda x: x["outcome"].isin(*SERIES_OUTCOMES))).otherwise(named))
+    both = F.array_contains("_outs", "Up") & F.array_contains("_outs", "Down")
+    no_token = F.exists("outcomes", lambda x: F.coalesce(F.trim(x["asset_id"]) == "", F.lit(True)))
+    reason = (F.when(F.col("_outs").isNull(), "bad_outcomes").when(F.col("_toks").isNull(), "bad_tokens")
+              .when(F.col("start_ts_ms").isNull() | F.col("end_ts_ms").isNull(), "bad_window")
+              .when(F.col("end_ts_ms") < F.col("start_ts_ms"), "reversed_window")
+              .when(is_series & ~F.coalesce(both, F.lit(False)), "missing_outcome")
+              .when(no_token, "missing_token"))
+    return found.withColumn("reason", reason).drop("_step", "_outs", "_toks")
+
+
+def failed_schedules(shards: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Prediction-market shards without a schedule: no contract was found, or one of them cannot be used.
+
+    ``contracts`` comes from ``shard_contracts``; ``slug`` is the first unusable contract.
+    """
+    state = contracts.groupBy("shard_id").agg(F.min(F.when(F.col("reason").isNotNull(), F.struct("slug", "reason"))).alias("_bad"),
+                                              F.lit(True).alias("_found"))
+    return (shards.where(F.col("venue") == "polymarket").join(state, "shard_id", "left")
+            .where(F.col("_found").isNull() | F.col("_bad").isNotNull())
+            .select("shard_id", "date", "target_kind", "target_key", "_bad.slug",
+                    F.coalesce("_bad.reason", F.lit("no_contract")).alias("reason")))
+
+
+def shard_schedules(contracts: DataFrame, markets: DataFrame, exact_prices: DataFrame, candles: DataFrame) -> DataFrame:
+    """One schedule row per shard and contract; a shard with an unusable contract has no rows.
+
+    ``contracts`` comes from ``shard_contracts``.  Outcomes are sorted by name.
+    """
+    prices = price_to_beat(series_contracts(markets), exact_prices, candles)
+    pays = (settlement_payouts(markets, exact_prices, candles, prices).groupBy("slug")
+            .agg(F.map_from_entries(F.collect_list(F.struct("position", "settlement_payout"))).alias("_pays")))
+    outcomes = F.sort_array(F.transform("outcomes", lambda o: F.struct(
+        o["outcome"].alias("outcome"), o["asset_id"].alias("asset_id"),
+        F.concat_ws(":", "slug", o["outcome"]).alias("instrument"),
+        F.try_element_at("_pays", o["position"]).alias("settlement_payout"))))
+    # A shard has at most one contract per five minutes of its day.
+    bad = F.max("reason").over(Window.partitionBy("shard_id"))
+    return (contracts.withColumn("_bad", bad).where(F.col("_bad").isNull())
+            .join(pays, "slug", "left").join(prices, "slug", "left")
+            .select("shard_id", "slug", "date", "target_kind", "target_key", "market_id", "start_ts_ms", "end_ts_ms",
+                    "price_to_beat", "price_to_beat_source", "price_to_beat_quality", outcomes.alias("outcomes")))
+
+
 SCHEDULE_ORDER = ["start_ts_ms", "slug"]
 
 
@@ -638,3 +711,26 @@ e AS (SELECT series_key, ts_ms, list_filter([
 SELECT series_key, ts_ms, generate_subscripts(evs, 1)::INT AS ord, unnest(evs).kind AS kind, unnest(evs).slug AS slug
 FROM e WHERE len(evs) > 0
 """
+
+SHARD_SCHEDULES_SQL = f"""
+WITH m AS (SELECT *, {_OUTS.format(c='outcomes')} AS outs, {_OUTS.format(c='clobTokenIds')} AS toks FROM ({_LATEST_WINDOWS})),
+s AS (SELECT shard_id, date, target_kind, target_key, epoch(date::TIMESTAMP)::BIGINT AS day
+      FROM ({REQUESTED_SHARDS_SQL}) WHERE venue = 'polymarket'),
+c AS (SELECT *, target_key AS wanted FROM s WHERE target_kind = 'slug'
+      UNION ALL SELECT *, target_key || '-' || unnest(range(day, day + 86400, 300))::VARCHAR FROM s WHERE target_kind = 'series'),
+f AS (SELECT c.*, m.* FROM c JOIN m ON m.slug = c.wanted
+      WHERE c.target_kind = 'slug' OR coalesce(m.start_ts_ms < (day + 86400) * 1000 AND m.end_ts_ms >= day * 1000, true)),
+o AS (SELECT shard_id, slug, outs[pos] AS outcome, toks[pos] AS asset_id
+      FROM (SELECT *, generate_subscripts(outs, 1) AS pos FROM f)
+      WHERE target_kind = 'slug' OR outs[pos] IN ('Up', 'Down')),
+bad AS (SELECT shard_id FROM f WHERE outs IS NULL OR toks IS NULL OR start_ts_ms IS NULL OR end_ts_ms IS NULL
+          OR end_ts_ms < start_ts_ms OR (target_kind = 'series' AND NOT (list_contains(outs, 'Up') AND list_contains(outs, 'Down')))
+        UNION SELECT shard_id FROM o WHERE coalesce(trim(asset_id), '') = ''),
+n AS (SELECT shard_id, slug, list({{'outcome': outcome, 'asset_id': asset_id, 'instrument': slug || ':' || outcome,
+                                  'settlement_payout': settlement_payout}} ORDER BY outcome) AS outcomes
+      FROM o LEFT JOIN ({SETTLEMENT_PAYOUTS_SQL}) USING (slug, outcome) GROUP BY shard_id, slug)
+SELECT f.shard_id, f.slug, f.date, f.target_kind, f.target_key, f.conditionId AS market_id, f.start_ts_ms, f.end_ts_ms,
+       p.price_to_beat, p.price_to_beat_source, p.price_to_beat_quality, n.outcomes
+FROM f JOIN n USING (shard_id, slug) LEFT JOIN ({PRICE_TO_BEAT_SQL}) p ON p.slug = f.slug
+WHERE f.shard_id NOT IN (SELECT shard_id FROM bad)
+"""

@@ -1,8 +1,9 @@
-"""End-to-end builds: raw firehose day -> repaired replay stream, schedule, manifests and shard records."""
+"""Replay streams of series and coins, their statistics, and the schedule guard."""
 
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +12,11 @@ from ..operators import catalog as K
 from ..operators import contracts as C
 from ..operators import exchange as X
 from ..operators import firehose as FH
-from ..functions.columns import quote_key, sha32
+from ..functions.columns import quote_key
+from ..functions.levels import top
 from ..operators.common import dense_index
 from ..operators.repair import repair_books
-from ..sources.firehose import firehose_rows
 from ..session import materialize
-from ..sources.tables import read_table
 
 STREAM_COLUMNS = ["target_kind", "target_key", "date", "seq", "ts_ms", "instrument", "kind", "bids", "asks",
                   "delta_levels", "px", "sz", "side"]
@@ -29,32 +29,47 @@ def day_schedules(spark: SparkSession, markets: DataFrame, exact_prices: DataFra
     return sched.withColumn("date", F.lit(_dt.date.fromisoformat(str(file_date))))
 
 
+def schedule_assets(schedules: DataFrame, shard: list[str]) -> DataFrame:
+    """``asset_id -> instrument`` of every shard's schedule; the last contract that names an asset wins."""
+    named = (schedules.select(*shard, "start_ts_ms", "slug", F.posexplode("outcomes").alias("_p", "_o"))
+             .where(F.col("_o.asset_id").isNotNull() & (F.trim("_o.asset_id") != "")))
+    return (named.groupBy(*shard, F.col("_o.asset_id").alias("asset_id"))
+            .agg(F.max_by(F.col("_o.instrument"), F.struct("start_ts_ms", "slug", "_p")).alias("instrument")))
+
+
+def repaired_events(rows: DataFrame, assets: DataFrame, depths: list[int]) -> DataFrame:
+    """Repaired events of the (date, asset_id, depth) rows of ``assets``, written once.
+
+    The day is translated once; each of the few requested depths then gets its own
+    repair.  An asset shared by several shards is repaired once, so their books never mix.
+    """
+    ev = FH.translated_events(rows.join(assets.select("date", "asset_id").distinct(), ["date", "asset_id"], "left_semi"))
+    ev = materialize(ev, "translated-events")
+    repaired = []
+    for depth in depths:
+        mine = ev.join(assets.where(F.col("depth") == depth), ["date", "asset_id"], "left_semi")
+        mine = mine.withColumns({"bids": top("full_bids", depth), "asks": top("full_asks", depth)})
+        repaired.append(repair_books(mine, depth).withColumn("depth", F.lit(depth)))
+    return materialize(reduce(DataFrame.unionByName, repaired), "repaired-events")
+
+
 def replay_stream(rows: DataFrame, schedules: DataFrame, depth: int = 5, repair: bool = True) -> DataFrame:
-    """Repaired, ordered replay events of every scheduled target and day.
+    """Ordered replay events of every scheduled target and day.
 
-    Firehose rows are cut to the assets of each target's schedule (a broadcast
-    of the asset map where it is small), translated into snapshots,
-    delta batches and trades, repaired to ``depth`` and numbered per shard
-    (``seq`` from 1 in replay order).  Repair adds no rows and removes none;
+    Firehose rows are cut to the assets of the schedules, translated into
+    snapshots, delta batches and trades, repaired to ``depth`` and numbered per
+    shard (``seq`` from 1 in replay order).  Repair adds no rows and removes none;
     ``repair=False`` gives the ordered stream as translated.
     """
-    amap = (schedules.select("target_kind", "target_key", "date", "start_ts_ms", "slug",
-                             F.posexplode("outcomes").alias("_p", "_o"))
-            .where(F.col("_o.asset_id").isNotNull() & (F.trim("_o.asset_id") != ""))
-            .groupBy("target_kind", "target_key", "date", F.col("_o.asset_id").alias("asset_id"))
-            .agg(F.max_by(F.col("_o.instrument"), F.struct("start_ts_ms", "slug", "_p")).alias("instrument")))
-    cut = rows.join(amap, ["date", "asset_id"])
-    ev = FH.translated_events(cut, depth)
-    ev = ev.join(amap, ["date", "asset_id"])
+    shard = ["target_kind", "target_key", "date"]
+    amap = schedule_assets(schedules, shard)
     if repair:
-        # The translated events feed two ordered passes and the fold: write
-        # them once so each pass reads files instead of re-deriving them.
-        rep = repair_books(materialize(ev, "translated-events"), depth)
+        ev = repaired_events(rows, amap.select("date", "asset_id", F.lit(depth).alias("depth")).distinct(), [depth])
     else:
         zero = F.lit(0).cast("bigint")
-        rep = ev.withColumn("synthetic_deletes", zero).withColumn("exposed_inserts", zero)
-    shard = ["target_kind", "target_key", "date"]
-    numbered = dense_index(rep, shard, FH.REPLAY_ORDER + ["asset_id"], "seq", 60_000)
+        cut = rows.join(amap.select("date", "asset_id").distinct(), ["date", "asset_id"], "left_semi")
+        ev = FH.translated_events(cut, depth).withColumns({"synthetic_deletes": zero, "exposed_inserts": zero})
+    numbered = dense_index(ev.join(amap, ["date", "asset_id"]), shard, FH.REPLAY_ORDER + ["asset_id"], "seq", 60_000)
     return numbered.select(*STREAM_COLUMNS, "synthetic_deletes", "exposed_inserts")
 
 
@@ -80,147 +95,6 @@ def shard_stats(stream: DataFrame) -> DataFrame:
                  F.max("ts_ms").alias("end_ts_ms")))
 
 
-def _written_files(spark: SparkSession, path: str, name: str, built) -> DataFrame:
-    """Folder and bytes of the shards written to a partitioned dataset, as ``<name>_folder`` and ``<name>_bytes``.
-
-    ``built`` is a condition on target_key, date and depth; other partitions are
-    not read.  Folders are given from the output root on.
-    """
-    files = (spark.read.schema("target_key string, date date, depth int").parquet(path).where(built)
-             .select("target_key", "date", "_metadata.file_path", "_metadata.file_size").distinct())
-    # File paths are URL-encoded, where a plus sign stands for itself.
-    decoded = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
-    folder = F.regexp_extract(decoded, "([^/]+/[^/]+/target_key=.*)/[^/]+$", 1)
-    return (files.groupBy("target_key", "date")
-            .agg(F.min(folder).alias(f"{name}_folder"), F.sum("file_size").cast("bigint").alias(f"{name}_bytes")))
-
-
-def _file_struct(family: str, folder, rows, size):
-    return F.struct(F.lit(family).alias("family"), F.substring_index(folder, "/", -1).alias("file_name"),
-                    folder.alias("s3_key"), rows.cast("bigint").alias("row_count"),
-                    size.cast("bigint").alias("size_bytes"))
-
-
-def _hour_refs(one):
-    """Array of 24 keys, one per hour of the row's ``date``, built by ``one(day_text, two_digit_hour)``."""
-    day = F.date_format("date", "yyyy-MM-dd")
-    return F.transform(F.sequence(F.lit(0), F.lit(23)), lambda h: one(day, F.lpad(h.cast("string"), 2, "0")))
-
-
-SHARD_COLUMNS = ["shard_id", "status", "venue", "market_type", "date", "depth", "shard_prefix", "manifest_s3_key",
-                 "instrument", "target_kind", "target_key", "data_file", "schedule_file", "event_count",
-                 "byte_count", "start_ts_ms", "end_ts_ms", "source_refs", "created_at", "updated_at", "error"]
-
-
-def shard_records(built: DataFrame, venue: str, market_type, instrument, key, refs, depth: int) -> DataFrame:
-    """Catalog records of built shards, in the shard log's layout.
-
-    ``built`` has target_kind, target_key, date, event_count, start_ts_ms,
-    end_ts_ms, data_folder, data_bytes and (null when absent) schedule_rows,
-    schedule_folder and schedule_bytes.  File and manifest keys name the written
-    folders of part files, from the output root on; a shard without events has no
-    such folder and a null key.  ``shard_prefix`` is the shard's name,
-    ``canonical/<venue>/<key>/<date>/depth=<n>`` with the percent-encoded key.
-    """
-    day = F.date_format("date", "yyyy-MM-dd")
-    prefix = F.concat_ws("/", F.lit(f"canonical/{venue}"), quote_key("target_key"), day, F.lit(f"depth={depth}"))
-    now = F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
-    sched = F.when(F.col("schedule_rows").isNotNull(),
-                   _file_struct("schedule", F.col("schedule_folder"), F.col("schedule_rows"), F.col("schedule_bytes")))
-    manifest = F.concat(F.lit(f"manifests/{venue}/depth={depth}/shard_id="), sha32(key))
-    return built.select(
-        sha32(key).alias("shard_id"), F.lit(K.READY).alias("status"), F.lit(venue).alias("venue"),
-        market_type.cast("string").alias("market_type"), day.alias("date"), F.lit(depth).cast("int").alias("depth"),
-        prefix.alias("shard_prefix"), manifest.alias("manifest_s3_key"),
-        instrument.cast("string").alias("instrument"), "target_kind", "target_key",
-        _file_struct("events", F.col("data_folder"), F.col("event_count"), F.col("data_bytes")).alias("data_file"),
-        sched.alias("schedule_file"), F.col("event_count").cast("bigint").alias("event_count"),
-        F.col("data_bytes").cast("bigint").alias("byte_count"), "start_ts_ms", "end_ts_ms",
-        refs.alias("source_refs"), now.alias("created_at"), now.alias("updated_at"),
-        F.lit(None).cast("string").alias("error"),
-        F.coalesce("synthetic_deletes", F.lit(0)).cast("bigint").alias("synthetic_deletes"),
-        F.coalesce("exposed_inserts", F.lit(0)).cast("bigint").alias("exposed_inserts"))
-
-
-def publish_records(spark: SparkSession, records: DataFrame, out_root: str, venue: str, depth: int) -> DataFrame:
-    """Write one JSON manifest per shard (record plus repair counts, nulls kept), then upsert the records.
-
-    The shard table at ``out_root/shards`` has the shard log's columns, so the
-    catalog jobs (latest shards, pending shards, inventories) read it as is.
-    """
-    (records.select("shard_id", F.to_json(F.struct(*records.columns), {"ignoreNullFields": "false"}).alias("value"))
-     .write.mode("overwrite").partitionBy("shard_id").text(f"{out_root}/manifests/{venue}/depth={depth}"))
-    return K.merge_latest(spark, records.select(*SHARD_COLUMNS), f"{out_root}/shards", "shard_id")
-
-
-def require_complete_day(spark: SparkSession, coverage_log: DataFrame, file_date) -> None:
-    """Raise unless all 24 firehose hours of a date are landed with objects."""
-    complete = (F.col("status") == K.READY) & (F.coalesce("object_count", F.lit(0)) > 0)
-    hours = (K.coverage_grid(spark, coverage_log, file_date, file_date)
-             .where((F.col("dataset_kind") == K.RAW_PM_HOUR) & ~complete).select("hour").sort("hour").collect())
-    if hours:
-        raise ValueError(f"firehose hours of {file_date} not landed: {[r['hour'] for r in hours]}")
-
-
-def build_pm_shards(spark: SparkSession, root: str, out_root: str, file_date, depth: int = 5,
-                    series_keys=None, force: bool = False) -> DataFrame:
-    """Build the prediction-market shards of one file date for every series (or the given ones).
-
-    The day must have all its firehose hours, and discovery must find readable
-    contracts; otherwise nothing is written and an error names the cause.
-    Shards that are ready under ``out_root`` are skipped unless ``force`` is set.
-
-    Writes, under ``out_root``:
-
-    * ``polymarket/schedule/``: the day's schedule per target;
-    * ``polymarket/events/``: the repaired stream partitioned by target, date and depth; each
-      shard is range-partitioned and sorted by ``seq``, so its part files read in
-      name order replay in order;
-    * ``manifests/polymarket/``: one JSON manifest per shard (record, counts, time range, source keys);
-    * ``shards/``: the shard records, upserted by shard id.  A scheduled target
-      without events gets a record with no events and null times.
-
-    The schedule and the stream are written once under ``spark.checkpoint.dir``,
-    so the files, the statistics and the manifests read them without recomputing.
-    Returns the shard table after the upsert.
-    """
-    markets = read_table(spark, root, "markets")
-    require_complete_day(spark, read_table(spark, root, "coverage_log"), file_date)
-    C.require_discovery(spark, markets, file_date, file_date, series_keys)
-    key = F.concat_ws("|", F.lit("canonical"), F.lit("polymarket"), F.col("target_kind"), F.col("target_key"),
-                      F.date_format("date", "yyyy-MM-dd"), F.lit(f"depth={depth}"))
-    sched = day_schedules(spark, markets, read_table(spark, root, "exact_prices"),
-                          read_table(spark, root, "candles"), file_date, series_keys)
-    stored = K.stored_records(spark, f"{out_root}/shards")
-    if stored is not None and not force:
-        ready = stored.where((F.col("status") == K.READY) & F.col("data_file").isNotNull()).select("shard_id")
-        sched = sched.withColumn("shard_id", sha32(key)).join(ready, "shard_id", "left_anti").drop("shard_id")
-    sched = materialize(sched, "schedule")
-    if stored is not None and sched.isEmpty():
-        return stored
-    sched_path, events_path = f"{out_root}/polymarket/schedule", f"{out_root}/polymarket/events"
-    (sched.withColumn("depth", F.lit(depth)).repartition("target_key", "date")
-     .sortWithinPartitions("target_key", "date", *C.SCHEDULE_ORDER)
-     .write.mode("overwrite").partitionBy("target_key", "date", "depth").parquet(sched_path))
-
-    rows = firehose_rows(read_table(spark, root, "firehose"), file_date)
-    stream = materialize(replay_stream(rows, sched, depth), "series-stream")
-    (stream.drop("synthetic_deletes", "exposed_inserts").withColumn("depth", F.lit(depth))
-     .repartitionByRange("target_key", "date", "seq")
-     .sortWithinPartitions("target_key", "date", "seq")
-     .write.mode("overwrite").partitionBy("target_key", "date", "depth").parquet(events_path))
-
-    keys = ["target_key", "date"]
-    on_day = (F.col("date") == F.lit(str(file_date)).cast("date")) & (F.col("depth") == depth)
-    events = shard_stats(stream).join(_written_files(spark, events_path, "data", on_day), keys, "left")
-    built = (sched.groupBy("target_kind", *keys).agg(F.count("*").alias("schedule_rows"))
-             .join(_written_files(spark, sched_path, "schedule", on_day), keys, "left")
-             .join(events, ["target_kind", *keys], "left").fillna(0, ["event_count", "data_bytes"]))
-    refs = _hour_refs(lambda d, hh: F.format_string("raw/polymarket/pmxt/%s/%s.parquet", d, hh))
-    records = shard_records(built, "polymarket", F.lit(None), F.lit(None), key, refs, depth)
-    return publish_records(spark, records, out_root, "polymarket", depth)
-
-
 def day_schedule_counts(schedule: DataFrame) -> DataFrame:
     """Contracts per (series, day) of a schedule; a contract counts on every day its window touches."""
     days = F.sequence(F.to_date(F.timestamp_millis("start_ts_ms")), F.to_date(F.timestamp_millis("end_ts_ms")))
@@ -289,57 +163,3 @@ def hl_stream(l2_lines: DataFrame, fill_lines: DataFrame, depth: int = 20) -> Da
                                                              "left_semi")
     ev = X.exchange_events(snaps, trades)
     return X.order_hl_events(ev)
-
-
-def hl_shard_stats(stream: DataFrame) -> DataFrame:
-    """Per coin-day: events and first and last time."""
-    return (stream.groupBy(F.col("coin").alias("target_key"), "date")
-            .agg(F.count("*").alias("event_count"), F.min("ts_ms").alias("start_ts_ms"),
-                 F.max("ts_ms").alias("end_ts_ms")))
-
-
-def build_hl_shards(spark: SparkSession, root: str, out_root: str, depth: int = 20,
-                    dates=None) -> DataFrame:
-    """Build the exchange shards of every coin-day (or of the given dates) in one pass.
-
-    Writes ``hyperliquid/events/`` partitioned by coin, date and depth (each
-    shard range-partitioned and sorted by ``seq``), one JSON manifest per
-    shard and the shard records (upserted by shard id).  Returns the shard
-    table.
-    """
-    from ..session import checkpoint_dir
-
-    checkpoint_dir(spark)
-    l2 = read_table(spark, root, "l2_lines")
-    fills = read_table(spark, root, "fill_lines")
-    if dates is not None:
-        wanted = [F.lit(d).cast("date") for d in dates]
-        l2, fills = l2.where(F.col("date").isin(*wanted)), fills.where(F.col("date").isin(*wanted))
-    stream = materialize(hl_stream(l2, fills, depth), "exchange-stream")
-    events_path = f"{out_root}/hyperliquid/events"
-    (stream.select(F.col("coin").alias("target_key"), "date", F.lit(depth).alias("depth"), "seq", "ts_ms",
-                   F.col("coin").alias("instrument"), "kind", "bids", "asks", "px", "sz", "side")
-     .repartitionByRange("target_key", "date", "seq")
-     .sortWithinPartitions("target_key", "date", "seq")
-     .write.mode("overwrite").partitionBy("target_key", "date", "depth").parquet(events_path))
-    written = F.col("depth") == depth
-    if dates is not None:
-        written &= F.col("date").isin(*wanted)
-    built = (hl_shard_stats(stream).join(_written_files(spark, events_path, "data", written), ["target_key", "date"], "left")
-             .withColumn("target_kind", F.lit("instrument"))
-             .withColumn("schedule_rows", F.lit(None).cast("bigint"))
-             .withColumn("schedule_folder", F.lit(None).cast("string"))
-             .withColumn("schedule_bytes", F.lit(None).cast("bigint"))
-             .withColumn("synthetic_deletes", F.lit(0).cast("bigint"))
-             .withColumn("exposed_inserts", F.lit(0).cast("bigint")))
-    # Spot coins are named "@<n>" or by a pair.
-    market_type = F.when(F.col("target_key").rlike("^@|/"), "spot").otherwise("perp")
-    key = F.concat_ws("|", F.lit("canonical"), F.lit("hyperliquid"), market_type, F.col("target_key"),
-                      F.date_format("date", "yyyy-MM-dd"), F.lit(f"depth={depth}"))
-    coin = quote_key("target_key")
-    # The coin's 24 order-book hour files, then the 24 all-coin fills hour files.
-    refs = F.concat(
-        _hour_refs(lambda d, hh: F.format_string("raw/hyperliquid/l2Book/%s/%s/%s.lz4", coin, d, hh)),
-        _hour_refs(lambda d, hh: F.format_string("raw/hyperliquid/node_fills/%s/%s.lz4", d, hh)))
-    records = shard_records(built, "hyperliquid", market_type, F.col("target_key"), key, refs, depth)
-    return publish_records(spark, records, out_root, "hyperliquid", depth)

@@ -235,6 +235,29 @@ def plan_shards(spark: SparkSession, root: str) -> DataFrame:
     return K.plan_shards(_validated(spark, root)).select("request_id", "date", "shard_key", "shard_id")
 
 
+def _shards(spark, root):
+    every = read_table(spark, root, "targets").unionByName(read_table(spark, root, "new_requests"))
+    return K.requested_shards(every)
+
+
+def plan_shard_files(spark: SparkSession, root: str) -> DataFrame:
+    """Files that every requested shard reads and writes, and its coverage key."""
+    return K.plan_shard_files(_shards(spark, root))
+
+
+def shard_schedules(spark: SparkSession, root: str) -> DataFrame:
+    """Contract schedule of every requested prediction-market shard, of series and single markets."""
+    markets = read_table(spark, root, "markets")
+    return C.shard_schedules(C.shard_contracts(_shards(spark, root), markets), markets,
+                             read_table(spark, root, "exact_prices"), read_table(spark, root, "candles"))
+
+
+def failed_schedules(spark: SparkSession, root: str) -> DataFrame:
+    """Requested prediction-market shards that ``shard_schedules`` leaves out, with the reason."""
+    shards = _shards(spark, root)
+    return C.failed_schedules(shards, C.shard_contracts(shards, read_table(spark, root, "markets")))
+
+
 def pending_shards(spark: SparkSession, root: str) -> DataFrame:
     """Request days whose shard must be built, with the reason."""
     return K.pending_shards(K.plan_shards(_validated(spark, root)), read_table(spark, root, "shard_log"))
@@ -335,6 +358,11 @@ def hl_replay_stream(spark: SparkSession, root: str, depth: int = HL_DEPTH) -> D
     return s.select("coin", "date", "seq", "ts_ms", "kind", "bids", "asks", "px", "sz", "side")
 
 
+def hl_event_envelopes(spark: SparkSession, root: str, depth: int = HL_DEPTH) -> DataFrame:
+    """Replay-ordered exchange events of every coin-day as JSON envelopes."""
+    return X.event_envelopes(hl_replay_stream(spark, root, depth))
+
+
 # ------------------------------------------------------------ book replay
 
 def reconstruct_books(spark: SparkSession, root: str, file_date=None) -> DataFrame:
@@ -396,6 +424,26 @@ def replay_stream(spark: SparkSession, root: str, file_date=None, depth: int = P
     return _series_stream(spark, root, file_date, depth, True).drop("synthetic_deletes", "exposed_inserts")
 
 
+def series_replay(spark: SparkSession, root: str, depth: int = PM_DEPTH) -> DataFrame:
+    """Repaired events that a strategy on a series sees: those of its current and its next contract.
+
+    ``role`` tells which of the two an event belongs to.  Events of other
+    contracts are left out only after the repair, so they still change the books.
+    """
+    from . import build
+
+    markets = read_table(spark, root, "markets")
+    assets = C.asset_instruments(markets).join(C.contract_windows(markets).select("slug", "series_key"), "slug")
+    rows = firehose_rows(read_table(spark, root, "firehose"))
+    listed = rows.select("date", "asset_id").distinct().join(assets, "asset_id", "left_semi")
+    events = build.repaired_events(rows, listed.withColumn("depth", F.lit(depth)), [depth]).join(assets, "asset_id")
+    role = (F.when(F.col("slug") == F.col("current_slug"), "current").when(F.col("slug") == F.col("next_slug"), "next"))
+    return (events.join(current_next_contract(spark, root), ["series_key", "ts_ms"]).withColumn("role", role)
+            .where(F.col("role").isNotNull())
+            .select("date", "source_hour", "source_row_number", "series_key", "role", "instrument", "ts_ms", "kind",
+                    "bids", "asks", "delta_levels", "px", "sz", "side"))
+
+
 def order_pm_events(spark: SparkSession, root: str, file_date=None, depth: int = PM_DEPTH) -> DataFrame:
     """Translated (unrepaired) events of every series shard of one file date, numbered in replay order."""
     return _series_stream(spark, root, file_date, depth, False).drop("synthetic_deletes", "exposed_inserts")

@@ -99,11 +99,11 @@ def discard(df: DataFrame) -> None:
     """Delete the files behind a table that ``materialize`` returned; nothing may read it afterwards."""
     path = _folders.pop(df, None)
     if path is not None:
-        _delete(df.sparkSession, path)
+        delete_folder(df.sparkSession, path)
         _created.remove(path)
 
 
-def _delete(spark: SparkSession, path: str) -> None:
+def delete_folder(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
     target = jvm.org.apache.hadoop.fs.Path(path)
     target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
@@ -114,4 +114,4 @@ def _delete_scratch() -> None:
     """Delete every scratch folder of this process while its Spark session still runs."""
     spark = SparkSession.getActiveSession() if _created else None
     while spark is not None and _created:
-        _delete(spark, _created.pop())
+        delete_folder(spark, _created.pop())

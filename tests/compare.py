@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ("firehose", "l2_lines", "fill_lines", "markets", "exact_prices", "candles",
-          "live_lines", "coverage_log", "shard_log", "targets")
+          "live_lines", "coverage_log", "shard_log", "targets", "new_requests", "raw_files")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

@@ -1,110 +1,122 @@
-"""End-to-end shard builds on the smallest tables: files, manifests, records and reruns."""
-
-import os
-import tempfile
+"""Builds of the requested shards: what is built, the files written, the records kept and reruns."""
 
 import pytest
 from pyspark.sql import functions as F
 
-from orderloom.plans import build, jobs
+from orderloom.operators.catalog import latest_shards
+from orderloom.plans import jobs, shards
 from orderloom.sources.replay import scan_replay
 from orderloom.sources.tables import read_table
 
+from .compare import assert_same, duck
 
-def _contiguous(df, key):
-    bad = (df.groupBy(*key).agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"), F.count("*").alias("n"),
-                                F.count_distinct("seq").alias("d"))
-           .where((F.col("lo") != 1) | (F.col("hi") != F.col("n")) | (F.col("d") != F.col("n"))))
-    return bad.count() == 0
+FIGURES = ["event_count", "start_ts_ms", "end_ts_ms"]
 
 
-def _recorded_paths_exist(out, records):
-    for r in records:
-        keys = [r["manifest_s3_key"], *(r[f]["s3_key"] for f in ("data_file", "schedule_file") if r[f] is not None)]
-        assert all(os.listdir(f"{out}/{k}") for k in keys if k is not None)
-        assert (r["data_file"]["s3_key"] is None) == (r["event_count"] == 0)
+def _check_files(spark, out, report):
+    """Every built shard has a record whose files hold its events, numbered from 1 without gaps, and a manifest."""
+    built = {r["shard_id"]: r for r in report if r["action"] == "built"}
+    records = {r["shard_id"]: r for r in latest_shards(read_table(spark, out, "shard_log")).collect()}
+    assert built and set(records) == set(built)
+    for shard_id, r in records.items():
+        assert r["status"] == "READY" and [r[f] for f in FIGURES] == [built[shard_id][f] for f in FIGURES]
+        assert r["data_file"]["s3_key"] == r["shard_prefix"] + "data.parquet" and r["data_file"]["size_bytes"] > 0
+        events = spark.read.parquet(f"{out}/{r['data_file']['s3_key']}")
+        n, last, distinct = events.agg(F.count("*"), F.max("seq"), F.count_distinct("seq")).first()
+        assert n == distinct == r["event_count"] == r["data_file"]["row_count"] and last == (n or None)
+        assert events.select("ts_ms", "seq").orderBy("seq").collect() == events.select("ts_ms", "seq").orderBy("ts_ms", "seq").collect()
+        manifest = spark.read.json(f"{out}/{r['manifest_s3_key']}").first()
+        assert manifest["data_file"]["s3_key"] == r["data_file"]["s3_key"]
+        assert len(manifest["source_refs"]) == (24 if r["venue"] == "polymarket" else 48)
+    coverage = read_table(spark, out, "coverage_log").collect()
+    assert sorted(r["row_count"] for r in coverage) == sorted(r["event_count"] for r in built.values())
+    return records
 
 
 @pytest.fixture(scope="module")
-def landed(spark, sf0001, tmp_path_factory):
-    """The smallest tables with a coverage log made up for the test, in which every firehose hour has landed."""
-    root = tmp_path_factory.mktemp("landed")
-    for name in os.listdir(sf0001):
-        if name != "coverage_log.parquet":
-            os.symlink(f"{sf0001}/{name}", root / name)
-    firehose = F.col("dataset_kind") == "raw_pmxt_hour"
-    log = read_table(spark, sf0001, "coverage_log")
-    (log.withColumn("status", F.when(firehose, "READY").otherwise(F.col("status")))
-     .withColumn("object_count", F.when(firehose, F.lit(1).cast("bigint")).otherwise(F.col("object_count")))
-     .write.parquet(str(root / "coverage_log.parquet")))
-    return str(root)
+def exchange(spark, sf0001, tmp_path_factory):
+    out = str(tmp_path_factory.mktemp("exchange"))
+    return out, shards.build_hl_shards(spark, sf0001, out)
+
+
+def test_exchange_build_reports_every_requested_shard(spark, sf0001, exchange):
+    assert_same(exchange[1], duck(sf0001), shards.BUILD_HL_SHARDS_SQL)
+
+
+def test_exchange_build_writes_perp_and_spot_shards_and_skips_them_afterwards(spark, sf0001, exchange):
+    out, report = exchange
+    first = report.collect()
+    records = _check_files(spark, out, first)
+    assert {r["market_type"] for r in records.values()} == {"perp", "spot"}
+    assert {"built", "incomplete", "ready"} == {r["action"] for r in first}
+    # Built shards are ready now, but for the forced ones, whose new files get a name of their own.
+    forced = {r["shard_id"] for r in jobs._shards(spark, sf0001).where("force").collect()}
+    again = {r["shard_id"]: r for r in shards.build_hl_shards(spark, sf0001, out).collect()}
+    for r in first:
+        repeated = r["action"] == "built" and r["shard_id"] not in forced
+        assert again[r["shard_id"]]["action"] == ("ready" if repeated else r["action"])
+        assert [again[r["shard_id"]][f] for f in FIGURES] == [r[f] for f in FIGURES]
+    for r in latest_shards(read_table(spark, out, "shard_log")).collect():
+        assert spark.read.parquet(f"{out}/{r['data_file']['s3_key']}").count() == r["event_count"]
+
+
+def test_built_shards_are_read_back_by_instrument_and_time(spark, exchange):
+    out = exchange[0]
+    events = scan_replay(spark, out)
+    first = events.first()
+    until = first["ts_ms"] + 3_600_000
+    wanted = spark.createDataFrame([(first["instrument"],)], "instrument string")
+    got = scan_replay(spark, out, wanted, until, [first["target_key"]], [first["date"]]).collect()
+    want = events.where((F.col("instrument") == first["instrument"]) & (F.col("date") == first["date"])
+                        & (F.col("ts_ms") <= until)).collect()
+    assert got and [(r["depth"], r["seq"]) for r in got] == [(r["depth"], r["seq"]) for r in want]
+
+
+def test_market_build_counts_the_events_of_its_schedule(spark, sf001, tmp_path):
+    out = str(tmp_path)
+    report = shards.build_pm_shards(spark, sf001, out).collect()
+    records = _check_files(spark, out, report)
+    assert {r["action"] for r in report} == {"ready", "incomplete", "no_schedule", "built"}
+    for r in (r for r in report if r["action"] == "built"):
+        schedule = spark.read.parquet(f"{out}/{records[r['shard_id']]['schedule_file']['s3_key']}")
+        assert schedule.count() == r["schedule_rows"]
+        assets = schedule.select(F.explode("outcomes.asset_id").alias("asset_id")).distinct()
+        translated = [job(spark, sf001, r["date"]).join(assets, "asset_id", "left_semi").select("ts_ms")
+                      for job in (jobs.book_snapshots, jobs.batch_deltas, jobs.trade_prints)]
+        times = translated[0].union(translated[1]).union(translated[2])
+        assert list(times.agg(F.count("*"), F.min("ts_ms"), F.max("ts_ms")).first()) == [r[f] for f in FIGURES]
+
+
+def test_a_shard_that_cannot_be_written_fails_alone(spark, sf0001, tmp_path):
+    # A plain file, made up for the test, stands where the folder of all spot shards belongs.
+    place = tmp_path / "canonical" / "hyperliquid"
+    place.mkdir(parents=True)
+    (place / "market_type=spot").write_text("")
+    report = shards.build_hl_shards(spark, sf0001, str(tmp_path)).collect()
+    assert {(r["market_type"], r["action"]) for r in report if r["action"] in ("built", "failed")} == {("perp", "built"), ("spot", "failed")}
+    failed = read_table(spark, str(tmp_path), "shard_log").where("market_type = 'spot'").collect()
+    assert failed and all(r["status"] == "FAILED" and r["error"] and r["data_file"] is None for r in failed)
 
 
 def test_hl_stream_numbers_every_coin_day_like_the_single_shard_job(spark, sf0001):
     stream = jobs.hl_replay_stream(spark, sf0001)
-    assert _contiguous(stream, ["coin", "date"])
     coin, day = jobs.busiest_coin_day(spark, sf0001)
     one = jobs.order_hl_events(spark, sf0001, coin, day)
     mine = stream.where((F.col("coin") == coin) & (F.col("date") == F.lit(day))).drop("coin", "date")
     assert mine.exceptAll(one).count() == 0 and one.exceptAll(mine).count() == 0
 
 
-def test_build_hl_shards_writes_events_manifests_and_records_once(spark, sf0001):
-    out = tempfile.mkdtemp(prefix="orderloom-hl-build-")
-    shards = build.build_hl_shards(spark, sf0001, out)
-    events = spark.read.parquet(f"{out}/hyperliquid/events")
-    per_shard = events.groupBy("target_key", "date").count()
-    assert shards.count() == per_shard.count() > 0
-    got = {(r["target_key"], str(r["date"]), r["count"]) for r in per_shard.collect()}
-    want = {(r["target_key"], r["date"], r["event_count"]) for r in shards.collect()}
-    assert got == want
-    assert all(len(r["source_refs"]) == 48 and r["source_refs"][24].startswith("raw/hyperliquid/node_fills/")
-               and r["instrument"] == r["target_key"] and r["market_type"] == ("spot" if r["target_key"].startswith("@") else "perp")
-               for r in shards.collect())
-    assert {r["market_type"] for r in shards.collect()} == {"perp", "spot"}
-    assert shards.columns == read_table(spark, sf0001, "shard_log").columns
-    _recorded_paths_exist(out, shards.collect())
-    n = shards.count()
-    assert spark.read.text(f"{out}/manifests/hyperliquid").count() == n
-    again = build.build_hl_shards(spark, sf0001, out)
-    assert again.count() == n
-    assert _contiguous(spark.read.parquet(f"{out}/hyperliquid/events"), ["target_key", "date"])
-
-
-def test_build_pm_shards_writes_ordered_repaired_shards(spark, landed):
-    out = tempfile.mkdtemp(prefix="orderloom-pm-build-")
-    day = jobs._day(spark, landed, None)
-    shards = build.build_pm_shards(spark, landed, out, day)
-    events = spark.read.parquet(f"{out}/polymarket/events")
-    assert _contiguous(events, ["target_key", "date"])
-    got = {(r["target_key"], r["count"]) for r in events.groupBy("target_key").count().collect()}
-    want = {(r["target_key"], r["event_count"]) for r in shards.collect()}
-    assert got == want
-    recs = shards.collect()
-    assert all(len(r["source_refs"]) == 24 and r["shard_prefix"] == f"canonical/polymarket/{r['target_key']}/{day}/depth=5"
-               and r["data_file"]["row_count"] == r["event_count"] and r["data_file"]["size_bytes"] > 0
-               and r["schedule_file"]["row_count"] > 0 for r in recs)
-    _recorded_paths_exist(out, recs)
-    assert shards.columns == read_table(spark, landed, "shard_log").columns
-    # Ready shards are not built again.
-    again = build.build_pm_shards(spark, landed, out, day).collect()
-    assert {(r["shard_id"], r["updated_at"]) for r in again} == {(r["shard_id"], r["updated_at"]) for r in recs}
-    sched = spark.read.parquet(f"{out}/polymarket/schedule")
-    assert sched.count() > 0
-    # Reading back one instrument up to a time gives exactly those events, in replay order.
-    first = events.where(F.col("instrument").isNotNull()).orderBy("target_key", "seq").first()
-    until = first["ts_ms"] + 60_000
-    wanted = spark.createDataFrame([(first["instrument"],)], "instrument string")
-    got_rows = scan_replay(spark, f"{out}/polymarket/events", wanted, until, dates=[day]).collect()
-    want_rows = (events.where((F.col("instrument") == first["instrument"]) & (F.col("ts_ms") <= until))
-                 .orderBy("target_key", "seq").collect())
-    assert [r["seq"] for r in got_rows] == [r["seq"] for r in want_rows] and got_rows
-
-
-def test_a_day_without_all_its_hours_is_refused(spark, sf0001, landed, tmp_path):
-    # Hour 11 of the newest day has failed to land.
-    day = jobs._day(spark, sf0001, None)
-    build.require_complete_day(spark, read_table(spark, landed, "coverage_log"), day)
-    with pytest.raises(ValueError, match=r"not landed: \[11\]"):
-        build.build_pm_shards(spark, sf0001, str(tmp_path), day)
-    assert not os.listdir(tmp_path)
+def test_exchange_envelopes_tag_their_instruments(spark, sf0001):
+    rows = jobs.hl_event_envelopes(spark, sf0001)
+    tag = F.coalesce(*[F.get_json_object("envelope", f"$.{kind}.instrument.Hyperliquid.market_type") for kind in ("Trade", "L2Snapshot")])
+    tagged = {(r[0].startswith("@"), r[1]) for r in rows.select("coin", tag).distinct().collect()}
+    assert tagged == {(True, "Spot"), (False, "Perp")}
+
+
+def test_series_replay_keeps_only_current_and_next_contracts(spark, sf001):
+    got = jobs.series_replay(spark, sf001)
+    ticks = {(r["series_key"], r["ts_ms"]): r for r in jobs.current_next_contract(spark, sf001).collect()}
+    rows = got.collect()
+    assert rows and len({(r["date"], r["source_hour"], r["source_row_number"]) for r in rows}) == len(rows)
+    for r in rows:
+        assert r["instrument"].rsplit(":", 1)[0] == ticks[r["series_key"], r["ts_ms"]][f"{r['role']}_slug"]
