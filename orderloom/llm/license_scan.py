@@ -3,6 +3,9 @@
 Words that occur once in both the text and a licence template are anchors.  The
 longest run of anchors in the same order is kept, and the gaps between them are
 aligned the same way; the aligned share of the template is its coverage.
+
+Words of a licence that stands in the text several times are no anchors, so the
+text is first cut into its copies, and each is aligned alone.
 """
 
 from __future__ import annotations
@@ -10,6 +13,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from math import ceil
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -19,6 +23,8 @@ from orderloom.llm.license_texts import LICENSES
 from orderloom.llm.texts import LOWER_ALPHANUMERIC, utf8
 
 FOUND = "array<struct<license:string,coverage:double,first_word:long,last_word:long>>"
+# What a word of the template adds to a copy's score, and what a strange word between two of them takes.
+MATCH, GAP = 10, 1
 
 
 def longest_rise(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -61,6 +67,39 @@ def align(text: list[bytes], template: list[bytes]) -> list[tuple[int, int]]:
     return sorted(matches)
 
 
+def copies(text: list[bytes], places: Mapping[bytes, list[int]], length: int, needed: int) -> list[tuple[int, int]]:
+    """Stretches (start, stop) of the text that each may hold one copy of a template, in order.
+
+    They do not overlap, and the sum of their scores is the highest possible.  A copy costs as much as the lowest
+    score of one that has the needed words and is less than twice as long as the template, so chance matches and
+    parts of copies do not pay.  ``places`` has the places of every word in the template, last first.
+    """
+    price = MATCH * needed - GAP * (2 * length - needed) - 1
+    total, ended = 0, None  # of the copies so far; the last one as (start, stop, the one before)
+    before = {}  # start of a copy: the one before it
+    # By place of the last word in the template: score, raised by the gaps up to that word, and start of the copy.
+    states = [(-1, -1)] * length
+    for i, word in enumerate(text):
+        best = (total, None)
+        for place in places.get(word, ()):
+            score, start = max(states[:place], default=(-1, -1))
+            score -= GAP * i
+            if start < 0 or score <= total:
+                score, start = total, i
+                before[i] = ended
+            score += MATCH
+            states[place] = max(states[place], (score + GAP * (i + 1), start))
+            if score - price > best[0]:
+                best = (score - price, start)
+        if best[1] is not None:
+            total, ended = best[0], (best[1], i + 1, before[best[1]])
+    found = []
+    while ended:
+        found.append(ended[:2])
+        ended = ended[2]
+    return found[::-1]
+
+
 class LicenseScanner:
     """Templates as words, each with the words of which a text that covers enough of it must hold one."""
 
@@ -79,6 +118,9 @@ class LicenseScanner:
                 spare -= n
             self.seeds[name] = seeds
         self.all_seeds = frozenset().union(*self.seeds.values())
+        self.counts = {name: Counter(words) for name, words in self.templates.items()}
+        self.places = {name: {w: [j for j in reversed(range(len(words))) if words[j] == w] for w in set(words)}
+                       for name, words in self.templates.items()}
 
     def regions(self, at: list[int], length: int, end: int) -> Iterator[tuple[int, int]]:
         """Stretches of the text within reach of a seed word."""
@@ -105,11 +147,17 @@ class LicenseScanner:
         found = []
         for name, template in self.templates.items():
             at = sorted(i for word in self.seeds[name] for i in seen.get(word, ()))
-            for start, stop in self.regions(at, len(template), len(words)):
-                matches = align(words[start:stop], template)
-                # Matches scattered over more than twice the template's length are chance.
-                if len(matches) >= self.coverage * len(template) and matches[-1][0] - matches[0][0] < 2 * len(template):
-                    found.append((name, len(matches) / len(template), start + matches[0][0], start + matches[-1][0]))
+            needed = ceil(self.coverage * len(template) - 1e-9)
+            for first, end in self.regions(at, len(template), len(words)):
+                near = words[first:end]
+                if (self.counts[name] & Counter(near)).total() < needed:
+                    continue
+                for start, stop in copies(near, self.places[name], len(template), needed):
+                    matches = align(near[start:stop], template)
+                    # Matches scattered over more than twice the template's length are chance.
+                    if len(matches) >= needed and matches[-1][0] - matches[0][0] < 2 * len(template):
+                        place = first + start
+                        found.append((name, len(matches) / len(template), place + matches[0][0], place + matches[-1][0]))
         return sorted(found, key=lambda x: (x[2], x[0]))
 
 

@@ -151,3 +151,17 @@ def test_licences_are_found_with_small_changes():
     assert [x[0] for x in scanner.scan(text.encode())] == ["MIT"]
     assert scanner.scan(b"Released under the MIT License.")[0][:2] == ("MIT (notice)", 1.0)
     assert scanner.scan(None) == scanner.scan(b"no such thing") == []
+
+
+def test_every_copy_of_a_repeated_licence_is_found():
+    scanner = license_scan.LicenseScanner(license_scan.LICENSES, 0.8)
+    notice = "Released under the MIT License."
+    two = scanner.scan(f"Intro. {notice} Some words. {notice} More words.".encode())
+    assert two == [("MIT (notice)", 1.0, 1, 5), ("MIT (notice)", 1.0, 8, 12)]
+    mit = license_scan.LICENSES["MIT"]
+    changed = mit.replace("free of charge", "at no cost").replace("Permission is", "Leave is")
+    for copies in ([mit] * 40, [changed, mit, changed], [notice] * 300):
+        found = scanner.scan(f"Third parties: {' '.join(copies)} The end.".encode())
+        assert [x[0] for x in found] == ["MIT (notice)" if copies[0] == notice else "MIT"] * len(copies)
+        assert [x[1] == 1.0 for x in found] == [c != changed for c in copies]
+        assert all(a[3] < b[2] for a, b in zip(found, found[1:], strict=False))
