@@ -149,17 +149,14 @@ def schedule_guard(plan: DataFrame, shard_log: DataFrame, stored: DataFrame, dis
 # ------------------------------------------------------------ exchange shards
 
 def hl_stream(l2_lines: DataFrame, fill_lines: DataFrame, depth: int = 20) -> DataFrame:
-    """Replay-ordered snapshots and trades of every (coin, date) with order-book lines, numbered per shard.
+    """Replay-ordered snapshots and trades of every (coin, date), numbered per shard.
 
-    Trades are cut to the coin-days that have order-book files (a broadcast of
-    the coin-day list where it is small).  ``seq`` counts from 1 in
-    replay order (time, trades before snapshots, position); the numbering runs
-    in minute buckets with a per-bucket offset, so a hot coin is not sorted by
-    one task.
+    A coin-day without order-book lines has its trades only; trades that name no
+    coin belong to no coin-day.  ``seq`` counts from 1 in replay order (time,
+    trades before snapshots, position); the numbering runs in minute buckets
+    with a per-bucket offset, so a hot coin is not sorted by one task.
     """
     snaps = X.l2_snapshots(l2_lines, depth)
-    coin_days = l2_lines.select("coin", "date").distinct()
-    trades = X.dedupe_fills(X.explode_fills(fill_lines)).join(coin_days, ["coin", "date"],
-                                                             "left_semi")
+    trades = X.dedupe_fills(X.explode_fills(fill_lines)).where(F.col("coin").isNotNull())
     ev = X.exchange_events(snaps, trades)
     return X.order_hl_events(ev)

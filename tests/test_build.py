@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from orderloom.operators import exchange as X
 from orderloom.operators.catalog import latest_shards
 from orderloom.plans import jobs, shards
 from orderloom.sources.replay import scan_replay
@@ -106,6 +107,21 @@ def test_hl_stream_numbers_every_coin_day_like_the_single_shard_job(spark, sf000
     assert mine.exceptAll(one).count() == 0 and one.exceptAll(mine).count() == 0
 
 
+def test_a_coin_day_without_order_book_lines_keeps_its_trades(spark, sf0001, tmp_path):
+    coin, day = jobs.busiest_coin_day(spark, sf0001)
+    lines = read_table(spark, sf0001, "l2_lines")
+    lines.where((F.col("coin") != coin) | (F.col("date") != F.lit(day))).write.parquet(f"{tmp_path}/l2_lines.parquet")
+    read_table(spark, sf0001, "fill_lines").write.parquet(f"{tmp_path}/fill_lines.parquet")
+    mine = (F.col("coin") == coin) & (F.col("date") == F.lit(day))
+    trades = jobs.dedupe_fills(spark, sf0001).where(mine).count()
+    stream = jobs.hl_replay_stream(spark, str(tmp_path)).where(mine).select("seq", "kind").collect()
+    assert sorted((r["seq"], r["kind"]) for r in stream) == [(i + 1, "trade") for i in range(trades)] and trades
+    assert jobs.hl_event_envelopes(spark, str(tmp_path)).where(mine).count() == trades
+    con = duck(sf0001)
+    con.execute(f"CREATE OR REPLACE VIEW l2_lines AS SELECT * FROM read_parquet('{tmp_path}/l2_lines.parquet/*.parquet')")
+    assert_same(jobs.hl_replay_stream(spark, str(tmp_path)), con, X.HL_REPLAY_STREAM_SQL)
+
+
 def test_exchange_envelopes_tag_their_instruments(spark, sf0001):
     rows = jobs.hl_event_envelopes(spark, sf0001)
     tag = F.coalesce(*[F.get_json_object("envelope", f"$.{kind}.instrument.Hyperliquid.market_type") for kind in ("Trade", "L2Snapshot")])
