@@ -71,14 +71,14 @@ class UrlJudge:
         host, path = split_url(url)
         if found := self.rule_for(host, path):
             return host, path, *found
-        return host, path, None, "block" if self.blocked_by_terms((host + path).lower()) else "allow"
+        return host, path, None, "block" if self.blocked_by_terms((url or "").lower()) else "allow"
 
 
 def judge_urls(pages: DataFrame, rules=RULES, strict=STRICT_TERMS, soft=SOFT_TERMS, soft_needed: int = 2) -> DataFrame:
     """Host, path, fitting rule and verdict (allow or block) of every page's URL.
 
-    Null URLs and those without ``://`` have neither host nor path and are
-    allowed.  One row per row of ``pages``; other columns are ignored.
+    Null URLs and those without ``://`` have neither host nor path.  Terms count
+    anywhere in the URL, also in its query and fragment.  One row per row of ``pages``; other columns are ignored.
     """
 
     @F.pandas_udf("host string, path string, rule string, verdict string")

@@ -117,6 +117,14 @@ def test_url_rules_and_terms():
     assert judge("http://cheapside.org/free")[3] == "allow"
 
 
+def test_url_terms_count_in_every_part():
+    judge = UrlJudge(RULES, STRICT_TERMS, SOFT_TERMS, 2).judge
+    assert judge("https://a.example.org/go?site=CASINO") == ("a.example.org", "/go", None, "block")
+    assert judge("https://a.example.org/go#free-pills")[3] == judge("https://free.example.org/go?q=pills")[3] == "block"
+    assert judge("casino.example.org/xxx") == ("", "", None, "block")
+    assert judge("a.example.org/go?q=1")[3] == judge("")[3] == "allow"
+
+
 def test_line_field_parts_prose_from_symbols():
     good = "The people of the town read long letters.\nThey liked them a lot."
     bad = "A### b$$$ c%%% d***\nE### f$$$ g%%% h***"
