@@ -19,9 +19,11 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
           "option": {"option"}}
 CONTAINERS = frozenset("ul ol dl table select".split())
-# Comments, elements whose content is not text, and tags.
+# The content of these is not shown as text, if they are closed.
+HIDDEN = frozenset("iframe noscript svg template".split())
+# Comments, scripts and styles, and tags.
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)
-    |<(script|style|noscript|template|svg|iframe|object|math)\b[^>]*>.*?(?:</\1\s*>|\Z)
+    |<(script|style)\b[^>]*>.*?(?:</\1\s*>|\Z)
     |<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>
     |<[/!?a-zA-Z][^>]*(?:>|\Z)""", re.DOTALL | re.VERBOSE | re.IGNORECASE)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
@@ -39,6 +41,24 @@ def element_names(tag: str, attributes: str) -> tuple[str, ...]:
     return (f"<{tag}>", *words)
 
 
+def hidden_ends(markup: list[re.Match[str]]) -> dict[int, int]:
+    """Where each closed hidden element ends, by its start.
+
+    An end tag closes the latest open element of its name, so one left open before it hides nothing.
+    """
+    ends: dict[int, int] = {}
+    opened: dict[str, list[int]] = {name: [] for name in HIDDEN}
+    for found in markup:
+        if (tag := (found[3] or "").lower()) in HIDDEN:
+            if not found[2]:
+                # Only graphics can be closed by their start tag.
+                if tag != "svg" or not found[4].endswith("/"):
+                    opened[tag].append(found.start())
+            elif opened[tag]:
+                ends[opened[tag].pop()] = found.end()
+    return ends
+
+
 def split_blocks(page: str | None) -> list[Block]:
     """All blocks with text; white space inside a block is one space, character references are decoded."""
     blocks: list[Block] = []
@@ -54,11 +74,15 @@ def split_blocks(page: str | None) -> list[Block]:
         parts.clear()
         linked = 0
 
-    for found in MARKUP.finditer(page):
+    markup = list(MARKUP.finditer(page))
+    ends = hidden_ends(markup)
+    for found in markup:
+        if found.start() < end:  # inside a hidden element
+            continue
         if found.start() > end:
             parts.append(page[end:found.start()])
             linked += in_link * (found.start() - end)
-        end = found.end()
+        end = ends.get(found.start(), found.end())
         closing, tag = found[2], (found[3] or "").lower()
         if tag == "br":
             parts.append(" ")

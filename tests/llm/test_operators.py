@@ -153,6 +153,19 @@ def test_main_text_of_a_page():
     assert split_blocks(None) == [] and len(keep[1]) == 0
 
 
+@pytest.mark.parametrize(("markup", "text"), [
+    ('<svg class="icon"/>', ""), ('<svg class="icon">', ""), ("<svg><svg><text>No</text></svg><text>no</text></svg>", ""),
+    ("<math/>", ""), ("<math>", ""), ("<math><mi>x</mi><mo>=</mo><mn>1</mn></math>", "x=1"),
+    ('<object data="a"/>', ""), ('<object data="a">', ""), ('<object data="a">A map</object>', "A map"),
+    ("<noscript/>", ""), ("<noscript>", ""), ("<noscript>no</noscript>", ""),
+    ("<template/>", ""), ("<template>", ""), ("<template><p>no</template>", ""), ("<iframe src='a'/>", ""), ("<iframe>no</iframe>", "")])
+def test_text_behind_embedded_elements_is_kept(markup, text):
+    name = markup[1:].split(">")[0].split()[0].strip("/")
+    for rest in ("", f"<{name}></{name}>"):
+        blocks = split_blocks(f"<article><p>First. {markup} More.<p>Second.{rest}</article><p>Last.")
+        assert " ".join(b.text for b in blocks) == " ".join(f"First. {text} More. Second. Last.".split())
+
+
 def test_licences_are_found_with_small_changes():
     scanner = license_scan.LicenseScanner(license_scan.LICENSES, 0.8)
     text = "Intro words. " + license_scan.LICENSES["MIT"].replace("free of charge", "at no cost") + " The end."
