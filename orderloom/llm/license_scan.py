@@ -100,6 +100,21 @@ def copies(text: list[bytes], places: Mapping[bytes, list[int]], length: int, ne
     return found[::-1]
 
 
+def best_fits(found: list[tuple[str, float, list[int]]]) -> list[tuple[str, float, list[int]]]:
+    """Licences (name, coverage, places of its words) without those whose words all belong to a better fit.
+
+    More words are better than fewer, as one licence can be a part of another; of equally many, the higher coverage is.
+    """
+    kept, owners = [], {}
+    for hit in sorted(found, key=lambda x: (-len(x[2]), -x[1])):
+        own = set(hit[2])
+        if not any(own <= other for other in owners.get(hit[2][0], ())):
+            kept.append(hit)
+            for i in own:
+                owners.setdefault(i, []).append(own)
+    return kept
+
+
 class LicenseScanner:
     """Templates as words, each with the words of which a text that covers enough of it must hold one."""
 
@@ -156,15 +171,15 @@ class LicenseScanner:
                     matches = align(near[start:stop], template)
                     # Matches scattered over more than twice the template's length are chance.
                     if len(matches) >= needed and matches[-1][0] - matches[0][0] < 2 * len(template):
-                        place = first + start
-                        found.append((name, len(matches) / len(template), place + matches[0][0], place + matches[-1][0]))
-        return sorted(found, key=lambda x: (x[2], x[0]))
+                        found.append((name, len(matches) / len(template), [first + start + i for i, _ in matches]))
+        return sorted(((name, share, at[0], at[-1]) for name, share, at in best_fits(found)), key=lambda x: (x[2], x[0]))
 
 
 def scan_licenses(docs: DataFrame, templates: Mapping[str, str] = LICENSES, coverage: float = 0.8) -> DataFrame:
     """The licences named or quoted in every document, with their coverage and place.
 
-    Words are compared in lower case without punctuation.  ``best`` is the
+    Words are compared in lower case without punctuation.  Where several
+    templates fit the same words, the best fit is reported.  ``best`` is the
     licence of highest coverage, the first in the text if several are equal.
     Null and empty texts have none.  One row per row of ``docs``; other columns
     are ignored.

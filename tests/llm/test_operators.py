@@ -186,3 +186,16 @@ def test_every_copy_of_a_repeated_licence_is_found():
         assert [x[0] for x in found] == ["MIT (notice)" if copies[0] == notice else "MIT"] * len(copies)
         assert [x[1] == 1.0 for x in found] == [c != changed for c in copies]
         assert all(a[3] < b[2] for a, b in zip(found, found[1:], strict=False))
+
+
+def test_each_licence_is_told_from_its_relatives():
+    scanner = license_scan.LicenseScanner(license_scan.LICENSES, 0.8)
+    for name, text in license_scan.LICENSES.items():
+        assert [x[:2] for x in scanner.scan(f"Some words. {text} More of them.".encode())] == [(name, 1.0)]
+    gpl = """This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License
+    as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."""
+    assert [x[0] for x in scanner.scan(gpl.encode())] == ["GPL-2.0-or-later"]
+    bsd = license_scan.LICENSES["BSD-3-Clause"].replace("the copyright holder", "Some Company")
+    assert [x[0] for x in scanner.scan(bsd.encode())] == ["BSD-3-Clause"]
+    both = scanner.scan(b"Released under the MIT License. Licensed under the Apache License, Version 2.0.")
+    assert [x[0] for x in both] == ["MIT (notice)", "Apache-2.0 (notice)"]
