@@ -163,7 +163,8 @@ def extract_main_text(pages: DataFrame, sample_pages: int = 200, max_chars: int
     text.  One row per row of ``pages``; other columns are ignored.
     """
     short = pages.select("html").where(F.length("html") <= max_chars)
-    sample = draw(short, "html", sample_pages, short.count()).collect()
+    different = short.agg(F.approx_count_distinct("html")).first()[0]
+    sample = draw(short, "html", sample_pages, different).collect()
     labeller = train_labeller([b.text for row in sample for b in split_blocks(row[0])])
 
     @F.pandas_udf("string")

@@ -45,18 +45,20 @@ class WordHashes(dict):
 
 
 def draw(rows: DataFrame, column: str, n: int, total: int) -> DataFrame:
-    """At most ``n`` of ``total`` rows, drawn by a hash of a text column, so that every run draws the same.
+    """``n`` rows with different texts of about ``total``, drawn by a hash of the text column, so that every run draws the same.
 
-    Only a share of hashes that holds about twice the wanted rows is sorted, so
-    what one task and the driver get does not grow with the table.
+    Only a share of hashes that holds about twice the wanted texts is sorted, so
+    what one task and the driver get does not grow with the table.  Copies of a
+    text count once, else a large group of them could fill the sample.
     """
     place = F.pmod(F.xxhash64(column), F.lit(1 << 40))
-    return rows.where(place < min(1.0, 2 * n / max(total, 1)) * (1 << 40)).orderBy(place, column).limit(n)
+    drawn = rows.where(place < min(1.0, 2 * n / max(total, 1)) * (1 << 40)).dropDuplicates([column])
+    return drawn.orderBy(place, column).limit(n)
 
 
 def training_sample(docs: DataFrame, label: str, per_class: int, max_chars: int) -> DataFrame:
-    """At most ``per_class`` rows (text, label) of each class, among texts of 1 to ``max_chars`` characters."""
+    """At most ``per_class`` different texts (text, label) of each class, among texts of 1 to ``max_chars`` characters."""
     known = docs.select("text", label).where(F.length("text").between(1, max_chars) & F.col(label).isNotNull())
-    counts = known.groupBy(label).count().orderBy(label).collect()
+    counts = known.groupBy(label).agg(F.approx_count_distinct("text")).orderBy(label).collect()
     parts = [draw(known.where(F.col(label) == F.lit(value)), "text", per_class, n) for value, n in counts]
     return reduce(DataFrame.union, parts) if parts else known.limit(0)

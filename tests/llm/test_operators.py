@@ -10,6 +10,7 @@ from orderloom.llm import decontamination, license_scan, line_quality, near_copi
 from orderloom.llm.html_blocks import split_blocks
 from orderloom.llm.language import ByteNetwork, windows_of
 from orderloom.llm.main_text import Reader, train_labeller
+from orderloom.llm.texts import training_sample
 from orderloom.llm.token_counts import TokenCounter
 from orderloom.llm.url_filter import RULES, SOFT_TERMS, STRICT_TERMS, UrlJudge
 from orderloom.session import scratch_path
@@ -143,6 +144,12 @@ def test_byte_network_learns_two_scripts():
     assert [x[0] for x in network.identify([*texts, None, b"123"])] == ["a", "b", "und", "und"]
 
 
+def test_copies_do_not_fill_a_training_sample(spark):
+    rows = [(f"text {i}", "a") for i in range(60)] + [(f"copied {i % 3}", "a") for i in range(3000)] + [("text 1", "b")] * 50
+    drawn = training_sample(spark.createDataFrame(rows, "text string, lang string"), "lang", 20, 100).collect()
+    assert len(drawn) == len(set(drawn)) == 21 and sum(r["lang"] == "b" for r in drawn) == 1
+
+
 def test_main_text_of_a_page():
     labeller = train_labeller(["Some words of a text that people wrote down. " * 10])
     page = ("<title>t</title><nav><a>Home</a></nav><article><h1>Head</h1><p>First <b>bold</b> &amp; more text of the page.<p>Second one"
