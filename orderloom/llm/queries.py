@@ -9,9 +9,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderloom.llm import (decontamination, language, license_scan, line_quality, main_text, near_copies, packing, token_counts,
-                           url_filter, warc)
+from orderloom.llm import (decontamination, language, license_scan, line_quality, main_text, near_copies, packing, sharding,
+                           source_audit, token_counts, url_filter, warc)
 from orderloom.session import scratch_path
 from orderloom.sources.tables import read_table
 
@@ -68,3 +69,14 @@ def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
 def document_tokens(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
     """Token count of every document."""
     return token_counts.count_tokens(read_table(spark, root, "documents"), vocabulary("word_bpe_49k.json", tokenizers))
+
+
+def source_differences(spark: SparkSession, root: str) -> DataFrame:
+    """How much the sources of each language differ in their words, and which terms stand out."""
+    return source_audit.audit_sources(read_table(spark, root, "documents"))
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's place in one of 24 shards of nearly equal size."""
+    return sharding.shard_documents(read_table(spark, root, "documents")).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
