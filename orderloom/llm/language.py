@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +22,7 @@ from orderloom.llm.texts import LOWER, training_sample, utf8
 
 UNKNOWN = "und"
 WIDTHS = (2, 3, 4)
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 ASCII_LETTER = re.compile(rb"[A-Za-z]")
 
 
@@ -129,30 +130,28 @@ class ByteNetwork:
         return out
 
 
-def train_network(docs: DataFrame, per_language: int = 500, max_chars: int = 20_000,
-                  max_languages: int = 200) -> ByteNetwork:
-    """Learn from at most ``per_language`` texts of up to ``max_chars`` characters in each of the labelled languages.
+def train_network(docs: DataFrame, per_language: int = 500, max_chars: int = 20_000, total: int = 10_000) -> ByteNetwork:
+    """Learn from at most ``per_language`` texts of each labelled language, and about ``total`` texts in all.
 
-    Rows without a language teach nothing.  Without any labelled text every
-    language stays unknown.  More than ``max_languages`` languages raise an error.
+    Of a longer text only ``max_chars`` characters teach.  With very many
+    languages each has at least ten texts.  Rows without a language teach
+    nothing, nor do texts without a letter; a language that has no others is
+    never predicted.
     """
-    known = docs.select("text", "lang").where("lang is not null")
-    languages = sorted(r[0] for r in known.select("lang").distinct().limit(max_languages + 1).collect())
-    if len(languages) > max_languages:
-        raise ValueError(f"more than {max_languages} languages")
-    if not languages:
-        return ByteNetwork([])
-    rows = (training_sample(known, "lang", per_language, max_chars)
-            .select(utf8("text").alias("text"), "lang").collect())
+    known = docs.where("lang is not null").select(F.substring("text", 1, max_chars).alias("text"), "lang")
+    languages = known.agg(F.count_distinct("lang")).first()[0]
+    each = min(per_language, max(10, total // max(1, languages)))
+    rows = training_sample(known, "lang", each, max_chars).select(utf8("text").alias("text"), "lang").collect()
     rows = [r for r in rows if has_letter(r[0])]
-    network = ByteNetwork(languages)
+    network = ByteNetwork(sorted({r[1] for r in rows}))
     if not rows:
         return network
     windows, owner = windows_of([bytes(r[0]) for r in rows], network.length)
     # The last window of a text can be nearly empty; it teaches only where it is the text's only one.
     full = (windows != 0).mean(1) > 0.5
     full[np.searchsorted(owner, np.arange(len(rows)))] = True
-    labels = np.array([languages.index(r[1]) for r in rows])[owner]
+    number = {language: i for i, language in enumerate(network.languages)}
+    labels = np.array([number[r[1]] for r in rows])[owner]
     return network.fit(windows[full], labels[full])
 
 

@@ -10,8 +10,11 @@ on the full sets.
 Large buckets are never expanded into all pairs.  First every node is compared
 with one central node of its buckets, and nodes found connected need no further
 comparison.  What is left, nodes across components in a shared bucket,
-is compared in full at the end, block against block, so no link between
-components is lost.
+is compared at the end.  In large buckets, most nodes may merely share a
+template.  Two sets that are near enough then have some of their rarer shingles
+in common too, and such shingles name the pairs to compare.  Only sets made of
+common shingles nearly alone are compared block against block, so no link
+between components is lost.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from orderloom.llm.components import connected_components
 from orderloom.llm.texts import LOWER, WordHashes, utf8
@@ -36,6 +40,8 @@ LANES = -(-MINIMA // 64)
 MARGIN = 0.2
 # Nodes of a bucket up to this size are compared in pairs, of larger ones in blocks.
 SMALL, BLOCK = 32, 256
+# Shingles of more nodes than this are common ones.
+COMMON = 64
 SKETCH = "n_shingles long, node long, low array<long>, high array<long>, keys array<long>"
 FACTORS = np.random.default_rng(20).integers(1, 2**63, MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 STEP, SPREAD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
@@ -176,6 +182,8 @@ def open_buckets(at: DataFrame) -> DataFrame:
 def block_links(group: pd.DataFrame, percent: int) -> pd.DataFrame:
     """Links from the outer nodes of a block to its inner nodes, one for each component they reach."""
     outer, inner = group[group["outer"]], group[~group["outer"]].reset_index(drop=True)
+    if outer.empty or inner.empty:
+        return pd.DataFrame({"a": [], "b": []}, dtype="int64")
     # As unsigned numbers: of a negative one, numpy would count the bits of its absolute value.
     low, high = np.stack(inner["low"]).view(np.uint64), np.stack(inner["high"]).view(np.uint64)
     sizes = inner["n_shingles"].to_numpy()
@@ -195,27 +203,76 @@ def block_links(group: pd.DataFrame, percent: int) -> pd.DataFrame:
     return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
-def links_in_blocks(at: DataFrame, buckets: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Compare what lies outside the largest component of large buckets with all their nodes.
+def rare_shingles(inside: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(node, root, size, shingle, holders, place, need) for every shingle that few nodes hold.
+
+    ``place`` counts a node's shingles from the rarest on.  A node shares at
+    least ``need`` of them with any near node of its size or larger, as common
+    shingles alone can't make up what two near sets share.
+    """
+    uses = (inside.select("node", "root").distinct().join(sets, "node")
+            .select("node", "root", F.size("members").alias("size"), F.explode("members").alias("shingle")))
+    few = uses.groupBy("shingle").agg(F.count("*").alias("holders")).where(F.col("holders") <= COMMON)
+    own = Window.partitionBy("node")
+    held = F.count("*").over(own)
+    shared = F.ceil(2 * percent * F.col("size") / (100 + percent))
+    return (uses.join(few, "shingle").withColumn("place", F.row_number().over(own.orderBy("holders", "shingle")))
+            .withColumns({"held": held, "need": shared - F.col("size") + held}))
+
+
+def links_by_rare_shingles(rare: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links of nodes that must share a rare shingle with what they are linked to.
 
-    Buckets with the same largest component are taken together.  Both sides are
-    cut into blocks, and every pair of blocks is a group of bounded size.
+    Of the ``held`` rare ones, ``need`` are shared, so one is among any ``held - need + 1``.
     """
-    inside = at.join(buckets.select("key", "main"), "key").select("main", "node", "root").distinct()
-    blocks = inside.groupBy("main").agg(F.ceil(F.count("*") / BLOCK).alias("inner_blocks"),
-                                        F.ceil(F.count_if(F.col("root") != F.col("main")) / BLOCK).alias("outer_blocks"))
-    full = (inside.join(blocks, "main").join(nodes.drop("text_hash"), "node").join(sets, "node")
-            .withColumn("members", F.sort_array("members")))
+    rare = rare.where("holders > 1")
+    seek = rare.where("need > 0 and place <= held - need + 1").select("shingle", "node", "root", "size")
+    other = rare.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("node", "root", "size")))
+    fits = f"root != other_root and other_size >= size and 100 * size >= {percent} * other_size"
+    pairs = seek.join(other, "shingle").where(fits).select(*ordered("node", "other_node")).distinct()
+    return confirmed(plausible(pairs, nodes, percent), sets, percent)
+
+
+def links_in_blocks(outer: DataFrame, inner: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Compare each outer node (main, node, root) with all inner ones of the same ``main``.
+
+    Both sides are cut into blocks, and every pair of blocks is a group of bounded size.
+    """
+    blocks = None
+    for side, name in ((outer, "outer_blocks"), (inner, "inner_blocks")):
+        counted = side.groupBy("main").agg(F.ceil(F.count("*") / BLOCK).alias(name))
+        blocks = counted if blocks is None else blocks.join(counted, "main")
     every, own = (lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))), (lambda n: F.pmod(F.xxhash64("node"), F.col(n)))
     columns = ["node", "root", "n_shingles", "low", "high", "members"]
-    inner = full.select("main", own("inner_blocks").alias("i"), every("outer_blocks").alias("o"), F.lit(False).alias("outer"), *columns)
-    outer = full.where("root != main").select("main", every("inner_blocks").alias("i"), own("outer_blocks").alias("o"),
-                                              F.lit(True).alias("outer"), *columns)
+
+    def filled(side: DataFrame) -> DataFrame:
+        return (side.join(blocks, "main").join(nodes.drop("text_hash"), "node").join(sets, "node")
+                .withColumn("members", F.sort_array("members")))
+
+    both = (filled(inner).select("main", own("inner_blocks").alias("i"), every("outer_blocks").alias("o"), F.lit(False).alias("outer"), *columns)
+            .union(filled(outer).select("main", every("inner_blocks").alias("i"), own("outer_blocks").alias("o"),
+                                        F.lit(True).alias("outer"), *columns)))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         return block_links(group, percent)
 
-    return inner.union(outer).groupBy("main", "i", "o").applyInPandas(compare, "a long, b long").select(*ordered("a", "b"))
+    return both.groupBy("main", "i", "o").applyInPandas(compare, "a long, b long").select(*ordered("a", "b"))
+
+
+def links_in_large(at: DataFrame, buckets: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Compare what lies outside the largest component of large buckets with all their nodes.
+
+    Buckets with the same largest component are taken together.  Nodes that
+    need no rare shingle in common with a larger one are compared in blocks.
+    """
+    inside = materialize(at.join(buckets.select("key", "main"), "key").select("main", "node", "root").distinct(), "inside")
+    rare = materialize(rare_shingles(inside, sets, percent), "rare")
+    told = rare.where("need > 0 and place = 1").select("node")
+    plain = inside.join(told, "node", "left_anti").select(*inside.columns)
+    outside = F.col("root") != F.col("main")
+    return (links_by_rare_shingles(rare, nodes, sets, percent)
+            .union(links_in_blocks(plain.where(outside), inside, nodes, sets, percent))
+            .union(links_in_blocks(inside.where(outside).join(told, "node", "left_semi").select(*inside.columns), plain, nodes, sets, percent)))
 
 
 def links_in_pairs(at: DataFrame, buckets: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -253,7 +310,7 @@ def link_nodes(docs: DataFrame, sketches: DataFrame, size: int, percent: int) ->
         large, small = buckets.where(F.col("n") > SMALL), buckets.where(F.col("n") <= SMALL)
         if last:
             links = (links_in_pairs(at, small, nodes, sets, percent)
-                     .union(links_in_blocks(at, large, nodes, sets, percent)).union(edges))
+                     .union(links_in_large(at, large, nodes, sets, percent)).union(edges))
         else:
             links = links_to_centres(at, large, nodes, sets, percent)
         edges = materialize(links, "links")

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import bisect
+import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -22,21 +23,40 @@ import pandas as pd
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
+from orderloom.llm.numbering import number_within
 from orderloom.llm.texts import utf8
 from orderloom.session import materialize
 
 # How byte-level BPE vocabularies of this family split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
+# Unicode white space; the split's look-ahead fails on very long runs of it.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 PIECE = "piece int, start long, length int, ids_crc32 long"
 
 
-def load_encoding(ranks: str) -> tiktoken.Encoding:
-    """The encoding of a rank file's content; its special string takes the first free id."""
-    table = {base64.b64decode(token): int(rank) for token, rank in map(str.split, ranks.splitlines())}
-    return tiktoken.Encoding("documents", pat_str=SPLIT, mergeable_ranks=table, special_tokens={END_OF_TEXT: len(table)})
+class Encoder:
+    """Token ids by a rank file's content; its special string takes the first free id."""
+
+    def __init__(self, ranks: str):
+        table = {base64.b64decode(token): int(rank) for token, rank in map(str.split, ranks.splitlines())}
+        special = {END_OF_TEXT: len(table)}
+        self.texts = tiktoken.Encoding("documents", pat_str=SPLIT, mergeable_ranks=table, special_tokens=special)
+        self.spaces = tiktoken.Encoding("spaces", pat_str=r"\s+", mergeable_ranks=table, special_tokens={})
+
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of a text.  Very long white space is encoded alone, without its last character if a word follows."""
+        parts, at = [], 0
+        for run in LONG_SPACE.finditer(text) if len(text) >= 10_000 else ():
+            end = run.end()
+            if end < len(text) and not text.startswith(END_OF_TEXT, end):
+                end -= 1
+            parts += [self.texts.encode_to_numpy(text[at:run.start()], allowed_special="all"),
+                      self.spaces.encode_to_numpy(text[run.start():end])]
+            at = end
+        last = self.texts.encode_to_numpy(text[at:], allowed_special="all")
+        return np.concatenate([*parts, last]) if parts else last
 
 
 def cut(n: int, capacity: int) -> list[tuple[int, int]]:
@@ -53,11 +73,11 @@ def token_pieces(docs: DataFrame, ranks_path: str, capacity: int, separator: int
 
     @F.pandas_udf(f"array<struct<{PIECE.replace(' ', ':')}>>".replace(",:", ","))
     def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoding = load_encoding(sent.value)
+        encoder = Encoder(sent.value)
         for batch in batches:
             out = []
             for text in batch:
-                ids = encoding.encode_to_numpy((text or b"").decode("utf-8", "replace"), allowed_special="all")
+                ids = encoder.encode((text or b"").decode("utf-8", "replace"))
                 data = ids.astype("<u4").tobytes() + end
                 out.append([(k, start, n, zlib.crc32(data[4 * start:4 * (start + n)]))
                             for k, (start, n) in enumerate(cut(len(data) // 4, capacity))])
@@ -121,22 +141,6 @@ def plan_rows(plan: list[tuple[list[int], int]]) -> list[tuple[int, int, int, in
     return rows
 
 
-def number_within(pieces: DataFrame, key: str, rows_per_group: int = 100_000) -> DataFrame:
-    """Add ``number``: 0, 1, 2, ... within each value of ``key``.
-
-    Every key is split into groups by a hash, about ``rows_per_group`` rows
-    each; numbers run inside the groups and start after the groups before.
-    """
-    groups = max(1, -(-pieces.count() // rows_per_group))
-    at = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups)))
-    inside = Window.partitionBy(key, "part").orderBy("doc_id", "piece", "ids_crc32")
-    before = Window.partitionBy(key).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = at.groupBy(key, "part").count().select(key, "part", F.sum("count").over(before).alias("earlier"))
-    return (at.withColumn("within", F.row_number().over(inside) - 1).join(sizes, [key, "part"])
-            .withColumn("number", F.col("within") + F.coalesce("earlier", F.lit(0)))
-            .drop("part", "within", "earlier"))
-
-
 def pack_documents(docs: DataFrame, ranks_path: str, capacity: int = 1024, separator: int = 2) -> DataFrame:
     """Place every document's tokens in as few sequences of ``capacity`` tokens as the plan can fill.
 
@@ -152,7 +156,7 @@ def pack_documents(docs: DataFrame, ranks_path: str, capacity: int = 1024, separ
         "size int, low long, high long, first_sequence long, place long, together int")
     n = F.col("number") - F.col("low")
     # The plan has a few rows for each length, whatever the corpus holds.
-    return (number_within(pieces, "length")
+    return (number_within(pieces, "length", ["doc_id", "piece", "ids_crc32"])
             .join(F.broadcast(plan), (F.col("length") == F.col("size")) & F.col("number").between(F.col("low"), F.col("high")))
             .select("doc_id", "piece", "start", F.col("length").cast("long").alias("length"), "ids_crc32",
                     (F.col("first_sequence") + F.floor(n / F.col("together"))).alias("sequence_id"),

@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -31,23 +32,24 @@ SCALE = 1_000_000_000
 GROUP = ["lang", "source"]
 
 
-def count_terms(batches: Iterator[pd.DataFrame], limit: int = 400_000) -> Iterator[pd.DataFrame]:
+def count_terms(batches: Iterator[pa.RecordBatch], limit: int = 400_000) -> Iterator[pa.RecordBatch]:
     """Occurrences and documents of each term by language and source, summed over up to ``limit`` terms.
 
     Every language and source also gives a row without a term.
     """
     uses: dict[tuple[str, str], tuple[Counter, Counter]] = {}
 
-    def flush() -> Iterator[pd.DataFrame]:
+    def flush() -> Iterator[pa.RecordBatch]:
         for (lang, source), (total, within) in uses.items():
-            terms = [None, *total]
-            yield pd.DataFrame({"lang": lang, "source": source, "term": terms, "n": [0, *total.values()],
-                                "docs": [0, *map(within.__getitem__, total)]})
+            n = len(total) + 1
+            columns = [pa.repeat(lang, n), pa.repeat(source, n), pa.array([None, *total], pa.binary()),
+                       pa.array([0, *total.values()], pa.int64()), pa.array([0, *map(within.__getitem__, total)], pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, [*GROUP, "term", "n", "docs"])
         uses.clear()
 
     held = 0
     for batch in batches:
-        for lang, source, text in zip(batch["lang"], batch["source"], batch["text"], strict=True):
+        for lang, source, text in zip(*(batch.column(c).to_pylist() for c in (*GROUP, "text")), strict=True):
             total, within = uses.setdefault((lang, source), (Counter(), Counter()))
             found, before = text.translate(LOWER_LETTERS).split(), len(total)
             total.update(found)
@@ -151,7 +153,7 @@ def audit_sources(docs: DataFrame, min_docs: int = 3, top_terms: int = 200) -> D
     """
     text = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in GROUP),
                        F.coalesce(utf8("text"), F.lit(b"")).alias("text"))
-    counted = (text.mapInPandas(count_terms, "lang string, source string, term binary, n long, docs long")
+    counted = (text.mapInArrow(count_terms, "lang string, source string, term binary, n long, docs long")
                .groupBy(*GROUP, "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")))
     alike = Window.partitionBy("lang", "term")
     counts = materialize(counted.withColumns({

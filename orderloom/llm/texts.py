@@ -7,11 +7,10 @@ characters only, so bytes and code points give the same words, and
 
 from __future__ import annotations
 
-from functools import reduce
-
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 # A-Z become a-z; every other byte stays.
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
@@ -57,8 +56,15 @@ def draw(rows: DataFrame, column: str, n: int, total: int) -> DataFrame:
 
 
 def training_sample(docs: DataFrame, label: str, per_class: int, max_chars: int) -> DataFrame:
-    """At most ``per_class`` different texts (text, label) of each class, among texts of 1 to ``max_chars`` characters."""
+    """At most ``per_class`` different texts (text, label) of each class, among texts of 1 to ``max_chars`` characters.
+
+    All classes are drawn in one pass, each as in ``draw``, and come in a fixed order.
+    """
     known = docs.select("text", label).where(F.length("text").between(1, max_chars) & F.col(label).isNotNull())
-    counts = known.groupBy(label).agg(F.approx_count_distinct("text")).orderBy(label).collect()
-    parts = [draw(known.where(F.col(label) == F.lit(value)), "text", per_class, n) for value, n in counts]
-    return reduce(DataFrame.union, parts) if parts else known.limit(0)
+    counts = known.groupBy(label).agg(F.approx_count_distinct("text").alias("texts_in_class"))
+    place = F.pmod(F.xxhash64("text"), F.lit(1 << 40))
+    drawn = (known.join(counts, label).where(place < F.least(F.lit(1.0), 2 * per_class / F.col("texts_in_class")) * (1 << 40))
+             .dropDuplicates([label, "text"]))
+    first = Window.partitionBy(label).orderBy(place, "text")
+    return (drawn.withColumn("place_in_class", F.row_number().over(first)).where(F.col("place_in_class") <= per_class)
+            .orderBy(label, "place_in_class").select("text", label))

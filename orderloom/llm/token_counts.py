@@ -9,6 +9,7 @@ no pair is left to merge; the symbols that survive are the tokens.
 
 from __future__ import annotations
 
+import heapq
 import json
 import re
 import unicodedata
@@ -23,6 +24,8 @@ from pyspark.sql import functions as F
 from orderloom.llm.texts import utf8
 
 NO_RANK = np.iinfo(np.int64).max
+# Pre-tokens from this many bytes on are merged alone.
+LONG = 1000
 
 
 def byte_letters() -> list[str]:
@@ -34,6 +37,12 @@ def byte_letters() -> list[str]:
     return [letters[b] for b in range(256)]
 
 
+def every_second(starts: np.ndarray) -> np.ndarray:
+    """Mark every second element of each run from its first on; ``starts`` tells where runs begin."""
+    at = np.arange(len(starts))
+    return (at - np.maximum.accumulate(np.where(starts, at, 0))) % 2 == 0
+
+
 class MergeTable:
     """A BPE vocabulary as arrays: first symbols of bytes, and pair ranks and results by sorted pair keys."""
 
@@ -62,6 +71,56 @@ class MergeTable:
         text = unicodedata.normalize("NFC", chunk).replace("Σ", "σ").lower()
         return [t.encode("utf-8", "surrogatepass") for t in self.pattern.findall(text)]
 
+    def ranks_and_results(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rank of each pair, ``NO_RANK`` if it never merges, and the symbol that it makes."""
+        key = left * self.size + right
+        at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+        return np.where(self.keys[at] == key, self.ranks[at], NO_RANK), self.made[at]
+
+    def count_long(self, token: bytes) -> int:
+        """As ``count_symbols``, for one long pre-token: after each merge only the pairs beside it are looked up.
+
+        Symbols stay in place and know their neighbours; the places of each
+        pair wait under its rank.
+        """
+        raw = np.frombuffer(token, np.uint8)
+        n = left = len(raw)
+        symbols = self.inner[raw]
+        symbols[-1] = self.last[raw[-1]]
+        after, before = np.arange(1, n + 1), np.arange(-1, n - 1)
+        rank, made = np.full(n, NO_RANK), np.zeros(n, np.int64)
+        waiting: dict[int, list[np.ndarray]] = {}
+        ranks: list[int] = []
+
+        def look_up(at: np.ndarray) -> None:
+            rank[at] = NO_RANK
+            at = at[after[at] < n]
+            rank[at], made[at] = self.ranks_and_results(symbols[at], symbols[after[at]])
+            at = at[rank[at] != NO_RANK]
+            at = at[np.argsort(rank[at], kind="stable")]
+            found, starts = np.unique(rank[at], return_index=True)
+            for r, places in zip(found.tolist(), np.split(at, starts[1:]), strict=False):
+                if r not in waiting:
+                    waiting[r] = []
+                    heapq.heappush(ranks, r)
+                waiting[r].append(places)
+
+        look_up(np.arange(n))
+        while ranks:
+            lowest = heapq.heappop(ranks)
+            hit = np.unique(np.concatenate(waiting.pop(lowest)))
+            hit = hit[rank[hit] == lowest]
+            if not len(hit):
+                continue
+            hit = hit[every_second(np.append(True, after[hit][:-1] != hit[1:]))]
+            gone = after[hit]
+            symbols[hit], rank[gone], after[hit] = made[hit], NO_RANK, after[gone]
+            followed = hit[after[hit] < n]
+            before[after[followed]] = followed
+            look_up(np.unique(np.concatenate([hit, before[hit][before[hit] >= 0]])))
+            left -= len(hit)
+        return left
+
     def count_symbols(self, tokens: list[bytes]) -> np.ndarray:
         """Symbols left of each non-empty pre-token when no pair can merge any more."""
         sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
@@ -83,9 +142,7 @@ class MergeTable:
             hit = np.flatnonzero((rank == np.repeat(lowest, lengths)) & open_)
             if self.all_at_once:
                 # In a run of overlapping pairs every second one merges, from the left.
-                run = np.append(True, np.diff(hit) != 1)
-                first = np.maximum.accumulate(np.where(run, np.arange(len(hit)), 0)) if len(hit) else hit
-                hit = hit[(np.arange(len(hit)) - first) % 2 == 0]
+                hit = hit[every_second(np.append(True, np.diff(hit) != 1)[:len(hit)])]
             else:
                 hit = hit[np.append(True, owner[hit][1:] != owner[hit][:-1])] if len(hit) else hit
             symbols[hit] = self.made[at[hit]]
@@ -113,6 +170,9 @@ class TokenCounter:
             counts[i] = len(parts) - 1
             for part in parts:
                 found = self.table.pre_tokens(part)
+                if len(part) >= LONG // 4 and self.table.all_at_once:
+                    counts[i] += sum(self.table.count_long(t) for t in found if len(t) >= LONG)
+                    found = [t for t in found if len(t) < LONG]
                 tokens += found
                 owners += [i] * len(found)
         if tokens:

@@ -2,13 +2,15 @@
 
 import os
 import random
+import zlib
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 from orderloom.llm import decontamination, license_scan, line_quality, near_copies, packing, warc
 from orderloom.llm.html_blocks import split_blocks
-from orderloom.llm.language import ByteNetwork, windows_of
+from orderloom.llm.language import ByteNetwork, identify_languages, windows_of
 from orderloom.llm.main_text import Reader, train_labeller
 from orderloom.llm.texts import training_sample
 from orderloom.llm.token_counts import TokenCounter
@@ -33,19 +35,21 @@ def test_token_counts_equal_the_library():
     path = tokenizer_file("word_bpe_49k.json")
     with open(path, encoding="utf-8") as file:
         counter = TokenCounter(file.read())
-    texts = [t or "" for t in ODD_TEXTS]
+    texts = [*(t or "" for t in ODD_TEXTS), "the" * 30_000, "".join(random.Random(3).choices("etaoin", k=300_000)) + "--" * 900 + "a b"]
     want = [len(e.ids) for e in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
     assert counter.count([t.encode() for t in texts]) == want
 
 
 def test_packing_places_every_token_once(spark):
     path = tokenizer_file("byte_bpe_50k.tiktoken")
-    texts = [*ODD_TEXTS, *("word " * n for n in (5, 700, 2500, 340, 341))]
+    texts = [*ODD_TEXTS, *("word " * n for n in (5, 700, 2500, 340, 341)), "a" + " " * 2_000_000 + "b", "x\n" + "\t" * 12_000 + "<|endoftext|>  "]
     rows = packing.pack_documents(docs(spark, texts), path).collect()
     library = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     for i, text in enumerate(texts):
-        want = len(library.encode(text or "", add_special_tokens=False).ids) + 1
-        assert sum(r["length"] for r in rows if r["doc_id"] == i) == want
+        ids = np.array([*library.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
+        pieces = sorted((r["piece"], r["start"], r["length"], r["ids_crc32"]) for r in rows if r["doc_id"] == i)
+        assert [p[0] for p in pieces] == list(range(len(pieces))) and sum(p[2] for p in pieces) == len(ids)
+        assert all(zlib.crc32(ids[start:start + n].tobytes()) == crc for _, start, n, crc in pieces)
     bins = {}
     for r in sorted(rows, key=lambda r: r["offset"]):
         assert r["offset"] == bins.get(r["sequence_id"], 0)
@@ -79,6 +83,18 @@ def test_passages_equal_a_plain_search():
             assert (sum(row[1][1::2]) - sum(row[1][::2]), row[4]) == (len(hit), sorted(names))
 
 
+def plain_groups(texts):
+    """The smallest number in the group of each text, by comparing all pairs of word-pair sets."""
+    sets = [{tuple(w[i:i + 2]) for i in range(max(1, len(w) - 1))} if (w := (t or "").lower().split()) else set() for t in texts]
+    group = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if group[i] != group[j] and sets[i] and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]):
+                a, b = group[i], group[j]
+                group = [min(a, b) if g in (a, b) else g for g in group]
+    return dict(enumerate(group))
+
+
 def test_near_copies_equal_a_plain_comparison(spark):
     rng = random.Random(1)
     base = [f"w{i}" for i in range(60)]
@@ -88,15 +104,23 @@ def test_near_copies_equal_a_plain_comparison(spark):
         for _ in range(rng.randint(0, 6)):
             copy[rng.randrange(60)] = f"x{rng.random()}"
         texts.append(" ".join(copy))
-    sets = [{tuple(w[i:i + 2]) for i in range(max(1, len(w) - 1))} if (w := (t or "").lower().split()) else set() for t in texts]
-    group = list(range(len(texts)))
-    for i in range(len(texts)):
-        for j in range(i):
-            if sets[i] and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]):
-                a, b = group[i], group[j]
-                group = [min(a, b) if g in (a, b) else g for g in group]
     rows = near_copies.group_near_copies(docs(spark, texts), 2, 80).collect()
-    assert {r["doc_id"]: r["component_id"] for r in rows} == dict(enumerate(group))
+    assert {r["doc_id"]: r["component_id"] for r in rows} == plain_groups(texts)
+
+
+def test_pages_with_a_shared_template_are_told_apart(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "COMMON", 20)
+    rng = random.Random(6)
+    template, texts = [f"t{i}" for i in range(100)], []
+    for i in range(260):
+        own = [f"o{i}_{k}" for k in range(rng.choice([5, 11, 14, 20, 40]))]
+        if texts and i % 4 == 0:  # a changed copy of an earlier page
+            own = [w for w in rng.choice(texts).split() if w[0] == "o"]
+            own[rng.randrange(len(own))] = "x"
+        texts.append(" ".join(template[rng.choice([0, 0, 3]):] + own))
+    rows = near_copies.group_near_copies(docs(spark, texts), 2, 80).collect()
+    groups = plain_groups(texts)
+    assert {r["doc_id"]: r["component_id"] for r in rows} == groups and len(set(groups.values())) > 60
 
 
 def test_archives_round_trip_from_any_split(spark):
@@ -144,6 +168,18 @@ def test_byte_network_learns_two_scripts():
     assert [x[0] for x in network.identify([*texts, None, b"123"])] == ["a", "b", "und", "und"]
 
 
+def test_many_languages_and_long_training_texts(spark):
+    rng = random.Random(2)
+    rows = [(i, " ".join(rng.choices(words, k=30)), f"l{k}", "n", 1)
+            for k in range(300) for words in [[f"{chr(97 + k % 26)}{chr(97 + k // 26)}{c}" for c in "aeiou"]] for i in range(12 * k, 12 * k + 12)]
+    found = identify_languages(docs(spark, []).union(spark.createDataFrame(rows, DOCS))).collect()
+    assert len(found) == len(rows) and sum(r["lang_pred"] == f"l{r['doc_id'] // 12}" for r in found) > 0.8 * len(rows)
+    long = [(i, ["the cat and the dog ", "über die Brücke für Öl "][i % 2] * 1500, ["en", "de"][i % 2], "n", 1) for i in range(40)]
+    odd = [(90, "½ ² ① 12", "en", "n", 1), (91, None, "fr", "n", 1), (92, "", None, "n", 1), (93, "5 6", "xx", "n", 1)]
+    found = {r["doc_id"]: r["lang_pred"] for r in identify_languages(spark.createDataFrame(long + odd, DOCS)).collect()}
+    assert found == {r[0]: r[2] for r in long} | dict.fromkeys((90, 91, 92, 93), "und")
+
+
 def test_copies_do_not_fill_a_training_sample(spark):
     rows = [(f"text {i}", "a") for i in range(60)] + [(f"copied {i % 3}", "a") for i in range(3000)] + [("text 1", "b")] * 50
     drawn = training_sample(spark.createDataFrame(rows, "text string, lang string"), "lang", 20, 100).collect()
@@ -173,6 +209,11 @@ def test_text_behind_embedded_elements_is_kept(markup, text):
         assert " ".join(b.text for b in blocks) == " ".join(f"First. {text} More. Second. Last.".split())
 
 
+def test_quotes_open_values_only_behind_an_equals_sign():
+    page = """<p title=it's>One</p><p>Two's</p><p class = 'a>b' id="c>d">Three</p><p title="open>Four</p>"""
+    assert [b.text for b in split_blocks(page)] == ["One", "Two's", "Three", "Four"]
+
+
 def test_licences_are_found_with_small_changes():
     scanner = license_scan.LicenseScanner(license_scan.LICENSES, 0.8)
     text = "Intro words. " + license_scan.LICENSES["MIT"].replace("free of charge", "at no cost") + " The end."

@@ -5,7 +5,7 @@ import re
 from collections import Counter, defaultdict
 from functools import partial
 
-import pandas as pd
+import pyarrow as pa
 
 from orderloom.llm import source_audit
 
@@ -53,9 +53,10 @@ def test_blocks_and_slices_add_up(spark, monkeypatch):
 
 
 def test_term_counts_are_passed_on_in_bounded_parts():
-    batch = pd.DataFrame({"lang": "en", "source": "s", "text": [f"{chr(97 + i)}{chr(97 + j)} x".encode() for i in range(9) for j in range(9)]})
+    texts = [f"{chr(97 + i)}{chr(97 + j)} x".encode() for i in range(9) for j in range(9)]
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * 81, "source": ["s"] * 81, "text": texts})
     parts = list(source_audit.count_terms(iter([batch]), limit=10))
-    assert len(parts) > 5 and sum(p["n"].sum() for p in parts) == 162
+    assert len(parts) > 5 and sum(sum(p["n"].to_pylist()) for p in parts) == 162
 
 
 def test_audit_of_an_empty_table(spark):
