@@ -220,8 +220,8 @@ def rare_shingles(inside: DataFrame, sets: DataFrame, percent: int) -> DataFrame
             .withColumns({"held": held, "need": shared - F.col("size") + held}))
 
 
-def links_by_rare_shingles(rare: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links of nodes that must share a rare shingle with what they are linked to.
+def pairs_by_rare_shingles(rare: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a node and a larger one that share the rare shingles which they need to be near.
 
     Of the ``held`` rare ones, ``need`` are shared, so one is among any ``held - need + 1``.
     """
@@ -229,58 +229,51 @@ def links_by_rare_shingles(rare: DataFrame, nodes: DataFrame, sets: DataFrame, p
     seek = rare.where("need > 0 and place <= held - need + 1").select("shingle", "node", "root", "size")
     other = rare.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("node", "root", "size")))
     fits = f"root != other_root and other_size >= size and 100 * size >= {percent} * other_size"
-    pairs = seek.join(other, "shingle").where(fits).select(*ordered("node", "other_node")).distinct()
-    return confirmed(plausible(pairs, nodes, percent), sets, percent)
+    return seek.join(other, "shingle").where(fits).select(*ordered("node", "other_node"))
 
 
-def links_in_blocks(outer: DataFrame, inner: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Compare each outer node (main, node, root) with all inner ones of the same ``main``.
+def pairs_in_small(at: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Pairs of what lies outside the largest component of small buckets with all their nodes."""
+    outside = at.join(buckets.select("key", "main"), "key").where("root != main").select("key", "node", "root")
+    other = at.select("key", F.col("node").alias("other"), F.col("root").alias("other_root"))
+    return outside.join(other, "key").where("root != other_root").select(*ordered("node", "other"))
 
-    Both sides are cut into blocks, and every pair of blocks is a group of bounded size.
-    """
-    blocks = None
-    for side, name in ((outer, "outer_blocks"), (inner, "inner_blocks")):
-        counted = side.groupBy("main").agg(F.ceil(F.count("*") / BLOCK).alias(name))
-        blocks = counted if blocks is None else blocks.join(counted, "main")
-    every, own = (lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))), (lambda n: F.pmod(F.xxhash64("node"), F.col(n)))
-    columns = ["node", "root", "n_shingles", "low", "high", "members"]
 
-    def filled(side: DataFrame) -> DataFrame:
-        return (side.join(blocks, "main").join(nodes.drop("text_hash"), "node").join(sets, "node")
-                .withColumn("members", F.sort_array("members")))
+def links_in_blocks(inside: DataFrame, told: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Compare nodes outside the largest component of their buckets with the nodes inside, unless both are ``told`` apart by rare shingles.
 
-    both = (filled(inner).select("main", own("inner_blocks").alias("i"), every("outer_blocks").alias("o"), F.lit(False).alias("outer"), *columns)
-            .union(filled(outer).select("main", every("inner_blocks").alias("i"), own("outer_blocks").alias("o"),
-                                        F.lit(True).alias("outer"), *columns)))
+    Both sides are cut into blocks, and every pair of blocks is a group of bounded size.
+    """
+    marked = inside.join(told.select("node", F.lit(True).alias("told")), "node", "left").withColumn("told", F.coalesce("told", F.lit(False)))
+    # What is told apart meets the rest only (kind true), the rest meets all.
+    roles = F.array(*(F.struct(F.lit(kind).alias("kind"), F.lit(outer).alias("outer")) for kind, outer in
+                      ((False, False), (True, False), (False, True), (True, True))))
+    fits = (lambda r: F.when(r["outer"], (F.col("root") != F.col("main")) & (r["kind"] == F.col("told"))).otherwise(~r["kind"] | ~F.col("told")))
+    rows = marked.withColumn("role", F.explode(F.filter(roles, fits))).select("main", "node", "root", "role.*")
+    blocks = rows.groupBy("main", "kind").agg(F.ceil(F.count_if(~F.col("outer")) / BLOCK).alias("inner_blocks"),
+                                              F.ceil(F.count_if("outer") / BLOCK).alias("outer_blocks"))
+    blocks = blocks.where("inner_blocks > 0 and outer_blocks > 0")
+    own, every = (lambda n: F.array(F.pmod(F.xxhash64("node"), F.col(n)))), (lambda n: F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    dealt = (rows.join(blocks, ["main", "kind"]).join(nodes.drop("text_hash"), "node").join(sets, "node")
+             .withColumn("members", F.sort_array("members"))
+             .withColumn("i", F.explode(F.when(F.col("outer"), every("inner_blocks")).otherwise(own("inner_blocks"))))
+             .withColumn("o", F.explode(F.when(F.col("outer"), own("outer_blocks")).otherwise(every("outer_blocks")))))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         return block_links(group, percent)
 
-    return both.groupBy("main", "i", "o").applyInPandas(compare, "a long, b long").select(*ordered("a", "b"))
+    return (dealt.select("main", "kind", "i", "o", "outer", "node", "root", "n_shingles", "low", "high", "members")
+            .groupBy("main", "kind", "i", "o").applyInPandas(compare, "a long, b long").select(*ordered("a", "b")))
 
 
-def links_in_large(at: DataFrame, buckets: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Compare what lies outside the largest component of large buckets with all their nodes.
-
-    Buckets with the same largest component are taken together.  Nodes that
-    need no rare shingle in common with a larger one are compared in blocks.
-    """
-    inside = materialize(at.join(buckets.select("key", "main"), "key").select("main", "node", "root").distinct(), "inside")
+def remaining_links(at: DataFrame, buckets: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All links between nodes that share an open bucket but no component yet, one for each two components at least."""
+    large, small = buckets.where(F.col("n") > SMALL), buckets.where(F.col("n") <= SMALL)
+    inside = materialize(at.join(large.select("key", "main"), "key").select("main", "node", "root").distinct(), "inside")
     rare = materialize(rare_shingles(inside, sets, percent), "rare")
+    pairs = pairs_in_small(at, small).union(pairs_by_rare_shingles(rare, percent)).distinct()
     told = rare.where("need > 0 and place = 1").select("node")
-    plain = inside.join(told, "node", "left_anti").select(*inside.columns)
-    outside = F.col("root") != F.col("main")
-    return (links_by_rare_shingles(rare, nodes, sets, percent)
-            .union(links_in_blocks(plain.where(outside), inside, nodes, sets, percent))
-            .union(links_in_blocks(inside.where(outside).join(told, "node", "left_semi").select(*inside.columns), plain, nodes, sets, percent)))
-
-
-def links_in_pairs(at: DataFrame, buckets: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Compare what lies outside the largest component of small buckets with all their nodes."""
-    outside = at.join(buckets.select("key", "main"), "key").where("root != main").select("key", "node", "root")
-    other = at.select("key", F.col("node").alias("other"), F.col("root").alias("other_root"))
-    pairs = outside.join(other, "key").where("root != other_root").select(*ordered("node", "other")).distinct()
-    return confirmed(plausible(pairs, nodes, percent), sets, percent)
+    return confirmed(plausible(pairs, nodes, percent), sets, percent).union(links_in_blocks(inside, told, nodes, sets, percent))
 
 
 def links_to_centres(at: DataFrame, buckets: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -307,12 +300,10 @@ def link_nodes(docs: DataFrame, sketches: DataFrame, size: int, percent: int) ->
         else:
             at = entries.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         buckets = materialize(open_buckets(at), "open")
-        large, small = buckets.where(F.col("n") > SMALL), buckets.where(F.col("n") <= SMALL)
         if last:
-            links = (links_in_pairs(at, small, nodes, sets, percent)
-                     .union(links_in_large(at, large, nodes, sets, percent)).union(edges))
+            links = remaining_links(at, buckets, nodes, sets, percent).union(edges)
         else:
-            links = links_to_centres(at, large, nodes, sets, percent)
+            links = links_to_centres(at, buckets.where(F.col("n") > SMALL), nodes, sets, percent)
         edges = materialize(links, "links")
         roots = connected_components(edges)
         discard(buckets)
