@@ -81,3 +81,22 @@ def dense_index(df: DataFrame, partition_cols: list[str], order_col, out_col: st
            .withColumn(out_col, (F.col("_off") + F.col("_rn")).cast("bigint"))
            .drop("_rn", "_off"))
     return out.withColumnRenamed("_bucket", bucket_col) if bucket_col is not None else out.drop("_bucket")
+
+
+def running_count(df: DataFrame, partition_cols: list[str], order_col: str, flag_col: str, out_col: str,
+                  bucket_col: str) -> tuple[DataFrame, DataFrame]:
+    """Count the rows with ``flag_col`` set up to each row, and in each whole partition.
+
+    Rows are counted inside (partition, bucket) groups, and each group starts
+    from a small per-bucket summary, as in ``dense_index``.
+    """
+    from pyspark.sql.window import Window
+
+    flag = F.col(flag_col).cast("bigint")
+    counts = df.groupBy(*partition_cols, bucket_col).agg(F.sum(flag).alias("_n"))
+    before = Window.partitionBy(*partition_cols).orderBy(bucket_col).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*partition_cols, bucket_col, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    within = F.sum(flag).over(Window.partitionBy(*partition_cols, bucket_col).orderBy(order_col))
+    counted = (df.withColumn("_n", within).join(offsets, [*partition_cols, bucket_col])
+               .withColumn(out_col, F.col("_off") + F.col("_n")).drop("_off", "_n"))
+    return counted, counts.groupBy(*partition_cols).agg(F.sum("_n").alias(out_col))

@@ -177,10 +177,10 @@ def test_gate_lists_failed_limits_and_counts_null_rates_as_minus_one(spark):
         "within_1_tick_top1_rate double, exact_top5_price_rate double")
     got = {r["metric"]: r["message"] for r in V.threshold_gate(summary).collect()}
     assert got == {
-        "crossed_at_sample": "crossed_at_sample=1 expected 0",
-        "exact_top1_price_rate": "exact_top1_price_rate=-1.000000000000 below 0.999000000000",
-        "within_1_tick_top1_rate": "within_1_tick_top1_rate=-1.000000000000 below 0.999900000000",
-        "exact_top5_price_rate": "exact_top5_price_rate=-1.000000000000 below 0.990000000000",
+        "crossed_at_sample": "crossed_at_sample is 1 and must be 0",
+        "exact_top1_price_rate": "exact_top1_price_rate is -1.000000, less than the required 0.999000",
+        "within_1_tick_top1_rate": "within_1_tick_top1_rate is -1.000000, less than the required 0.999900",
+        "exact_top5_price_rate": "exact_top5_price_rate is -1.000000, less than the required 0.990000",
     }
 
 
