@@ -512,8 +512,7 @@ def event_envelopes(lifecycle: DataFrame, schedule: DataFrame) -> DataFrame:
     start_ts_ms, end_ts_ms, price_to_beat, price_to_beat_source,
     price_to_beat_quality, outcomes: [{outcome, asset_id, instrument:
     {"Polymarket": {symbol}}, settlement_payout}]}}}`` with nulls written out.
-    The schedule (one row per contract) is broadcast when a capped count
-    proves it small.  Events of a contract missing from the schedule keep
+    The schedule has one row per contract.  Events of a contract missing from the schedule keep
     their own fields and null contract fields.
     """
     sched = schedule.select(F.col("target_key").alias("series_key"), "slug", "market_id", "start_ts_ms",

@@ -76,9 +76,8 @@ def replay_stream(rows: DataFrame, schedules: DataFrame, depth: int = 5, repair:
 def capture_canonical(rows: DataFrame, asset_map: DataFrame, depth: int = 5) -> DataFrame:
     """Repaired canonical events of the assets a capture names, for comparison with that capture.
 
-    ``asset_map`` maps ``token`` to ``instrument`` (see ``live_asset_map``); it
-    is broadcast only when a capped count proves it small.  The result keeps
-    the replay order columns (ts_ms, source_hour, source_row_number).
+    ``asset_map`` maps ``token`` to ``instrument`` (see ``live_asset_map``).  The
+    result keeps the replay order columns (ts_ms, source_hour, source_row_number).
     """
     amap = asset_map.select(F.col("token").alias("asset_id"), "instrument")
     cut = rows.join(amap.select("asset_id"), "asset_id", "left_semi")
@@ -116,8 +115,10 @@ def schedule_guard(plan: DataFrame, shard_log: DataFrame, stored: DataFrame, dis
     ``discovered`` has (target_key, date, discovered_rows).
     """
     pm = plan.where(F.col("venue") == "polymarket")
-    prefix = F.concat_ws("/", F.lit("canonical/polymarket"), quote_key("target_key"),
-                         F.date_format("date", "yyyy-MM-dd"), F.concat(F.lit("depth="), F.col("depth").cast("string")))
+    # A schedule lies beside its shard; older catalogs leave out the target's kind and the name of the date.
+    key, day, depth = quote_key("target_key"), F.date_format("date", "yyyy-MM-dd"), F.concat(F.lit("/depth="), F.col("depth").cast("string"))
+    folders = [F.concat(F.lit("canonical/polymarket/"), F.col("target_kind"), F.lit("/"), key, F.lit("/date="), day, depth, F.lit("/schedule")),
+               F.concat(F.lit("canonical/polymarket/"), key, F.lit("/"), day, depth, F.lit("/schedule"))]
     rec = K.latest_shards(shard_log).select("shard_id", F.col("schedule_file").alias("recorded"))
     asset_ok = F.exists("outcomes", lambda o: F.coalesce(F.length(F.trim(o["asset_id"])) > 0, F.lit(False)))
     st = (stored.groupBy("target_key", "date", "depth")
@@ -127,10 +128,7 @@ def schedule_guard(plan: DataFrame, shard_log: DataFrame, stored: DataFrame, dis
     x = (pm.join(rec, "shard_id", "left")
          .join(st, ["target_key", "date", "depth"], "left")
          .join(discovered, ["target_key", "date"], "left"))
-    # Landed records name one file under the shard's prefix, built ones the shard's folder in the schedule dataset.
-    folder = F.concat(F.lit("/date="), F.date_format("date", "yyyy-MM-dd"), F.lit("/depth="), F.col("depth").cast("string"))
-    own_key = ((F.col("recorded.s3_key") == F.concat(prefix, F.lit("/schedule.parquet")))
-               | (F.col("recorded.s3_key").startswith("polymarket/schedule/target_key=") & F.endswith("recorded.s3_key", folder)))
+    own_key = (F.col("recorded.s3_key").startswith(folders[0]) | F.col("recorded.s3_key").startswith(folders[1]))
     reusable = (F.col("recorded").isNotNull() & own_key
                 & F.coalesce(F.col("stored_rows") == F.col("recorded.row_count"), F.lit(False))
                 & F.coalesce(F.col("stored_kinds") == F.array(F.col("target_kind")), F.lit(False))

@@ -151,9 +151,14 @@ def settlement_payouts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_schedule(spark: SparkSession, root: str, start_date=None, end_date=None, series_keys=None) -> DataFrame:
-    """Contract schedule of every series over the window, ordered by (start, slug)."""
+    """Contract schedule of every series over the window, ordered by (start, slug).
+
+    Raises when no contract is found or the outcomes of one cannot be read.
+    """
     a, b = _window(spark, root, start_date, end_date)
-    return C.build_schedule(spark, read_table(spark, root, "markets"), read_table(spark, root, "exact_prices"),
+    markets = read_table(spark, root, "markets")
+    C.require_discovery(spark, markets, a, b, series_keys)
+    return C.build_schedule(spark, markets, read_table(spark, root, "exact_prices"),
                             read_table(spark, root, "candles"), a, b, series_keys).orderBy(*C.SCHEDULE_ORDER)
 
 
@@ -176,18 +181,15 @@ def contract_lifecycle(spark: SparkSession, root: str) -> DataFrame:
 
 
 def event_envelopes(spark: SparkSession, root: str) -> DataFrame:
-    """Lifecycle events of every series as JSON envelopes with their contract's schedule row.
-
-    The schedule spans the firehose's dates plus one day, so a next contract
-    announced at the end of the last day is described too.
-    """
-    import datetime as dt
-
-    a, b = _window(spark, root, None, None)
-    b = dt.date.fromisoformat(str(b)) + dt.timedelta(days=1)
-    sched = C.build_schedule(spark, read_table(spark, root, "markets"), read_table(spark, root, "exact_prices"),
-                             read_table(spark, root, "candles"), a, b)
-    return C.event_envelopes(contract_lifecycle(spark, root), sched)
+    """Lifecycle events of every series as JSON envelopes with their contract's schedule row, also of markets outside a series."""
+    markets = read_table(spark, root, "markets")
+    events = materialize(contract_lifecycle(spark, root), "lifecycle")
+    named = events.select("series_key", "slug").distinct()
+    each = named.select(F.col("slug").alias("shard_id"), F.lit("polymarket").alias("venue"), F.current_date().alias("date"),
+                        F.lit("slug").alias("target_kind"), F.col("slug").alias("target_key")).distinct()
+    schedule = C.shard_schedules(C.shard_contracts(each, markets), markets, read_table(spark, root, "exact_prices"),
+                                 read_table(spark, root, "candles"))
+    return C.event_envelopes(events, schedule.join(named, "slug").withColumn("target_key", F.col("series_key")))
 
 
 # ------------------------------------------------------------ catalog

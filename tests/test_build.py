@@ -87,6 +87,23 @@ def test_market_build_counts_the_events_of_its_schedule(spark, sf001, tmp_path):
         times = translated[0].union(translated[1]).union(translated[2])
         assert list(times.agg(F.count("*"), F.min("ts_ms"), F.max("ts_ms")).first()) == [r[f] for f in FIGURES]
 
+    # A forced rebuild finds the schedules beside the shards, and discovers one anew where it was lost.
+    built = {r["shard_id"]: r for r in report if r["action"] == "built"}
+    lost = min(built)
+    (tmp_path / records[lost]["schedule_file"]["s3_key"]).rename(tmp_path / "lost")
+    again = shards.rebuild_pm_shards(spark, sf001, out).collect()
+    assert {r["shard_id"]: r["action"] for r in again} == {i: "rediscovered" if i == lost else "reused" for i in built}
+    rows_in = {r["date"]: r["count"] for r in read_table(spark, sf001, "firehose").groupBy("date").count().collect()}
+    for r in again:
+        old = built[r["shard_id"]]
+        assert (r["schedule_rows"], r["event_count"], r["rows_in"]) == (old["schedule_rows"], old["event_count"], rows_in[r["date"]])
+    new = {r["shard_id"]: r for r in latest_shards(read_table(spark, out, "shard_log")).collect()}
+    for shard_id, r in new.items():
+        assert r["data_file"]["s3_key"] != records[shard_id]["data_file"]["s3_key"]
+        assert spark.read.parquet(f"{out}/{records[shard_id]['data_file']['s3_key']}").count() == built[shard_id]["event_count"]
+    stats = read_table(spark, out, "build_stats").collect()
+    assert len(stats) == 2 * len(built) and all(r["bytes_in"] > 0 and r["bytes_out"] > 0 for r in stats)
+
 
 def test_a_shard_that_cannot_be_written_fails_alone(spark, sf0001, tmp_path):
     # A plain file, made up for the test, stands where the folder of all spot shards belongs.
@@ -99,6 +116,24 @@ def test_a_shard_that_cannot_be_written_fails_alone(spark, sf0001, tmp_path):
     assert failed and all(r["status"] == "FAILED" and r["error"] and r["data_file"] is None for r in failed)
 
 
+def test_a_shard_whose_events_cannot_be_computed_fails_alone(spark, sf0001, tmp_path, monkeypatch):
+    coin = jobs.busiest_coin_day(spark, sf0001)[0]
+    real = X.exchange_events
+
+    def broken(snapshots, trades):
+        bad = F.when(F.col("coin") == coin, F.raise_error(F.lit("made-up fault"))).otherwise(F.col("ts_ms"))
+        return real(snapshots, trades).withColumn("ts_ms", bad.cast("bigint"))
+
+    monkeypatch.setattr(X, "exchange_events", broken)
+    report = shards.build_hl_shards(spark, sf0001, str(tmp_path)).collect()
+    tried = {r["shard_id"]: r["action"] for r in report if r["action"] in ("built", "failed")}
+    log = {r["shard_id"]: r for r in read_table(spark, str(tmp_path), "shard_log").collect()}
+    assert set(log) == set(tried) and set(tried.values()) == {"built", "failed"}
+    for shard_id, r in log.items():
+        assert (tried[shard_id] == "failed") == (r["target_key"] == coin) == (r["error"] is not None)
+    assert not list(tmp_path.glob("_staging*"))
+
+
 def test_hl_stream_numbers_every_coin_day_like_the_single_shard_job(spark, sf0001):
     stream = jobs.hl_replay_stream(spark, sf0001)
     coin, day = jobs.busiest_coin_day(spark, sf0001)

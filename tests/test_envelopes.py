@@ -22,4 +22,4 @@ def test_every_lifecycle_event_has_one_envelope(spark, sf0001):
             assert o["instrument"] == {"Polymarket": {"symbol": f"{body['slug']}:{o['outcome']}"}}
     assert sorted(got) == want
     described = [json.loads(r["envelope"])["Contract"]["Polymarket"] for r in env]
-    assert any(b["market_id"] is not None and b["outcomes"] for b in described)
+    assert all(b["market_id"] and b["start_ts_ms"] < b["end_ts_ms"] and b["outcomes"] for b in described)

@@ -3,10 +3,12 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderloom.operators import catalog as K
 from orderloom.operators import contracts as C
 from orderloom.operators import exchange as X
+from orderloom.plans import jobs
 
 from .rows import DAY, T0_MS
 
@@ -48,3 +50,14 @@ def test_unusable_book_lines_are_counted_per_file(spark):
 def test_requests_are_counted(spark):
     out = K.request_counts(spark.createDataFrame([(True,), (False,), (True,)], "valid boolean")).first()
     assert (out["valid"], out["rejected"]) == (2, 1)
+
+
+def test_a_schedule_is_refused_when_a_contract_has_unreadable_outcomes(spark, sf0001, tmp_path):
+    for table in ("firehose", "exact_prices", "candles"):
+        (tmp_path / f"{table}.parquet").symlink_to(f"{sf0001}/{table}.parquet")
+    fetches = spark.read.parquet(f"{sf0001}/markets.parquet")
+    broken = fetches.where("slug like '%-updown-5m-%'").agg({"slug": "max"}).first()[0]
+    cut = F.when(F.col("slug") == broken, "[").otherwise(F.col("outcomes"))
+    fetches.withColumn("outcomes", cut).write.parquet(f"{tmp_path}/markets.parquet")
+    with pytest.raises(ValueError, match=broken):
+        jobs.build_schedule(spark, str(tmp_path))
