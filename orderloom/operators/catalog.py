@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import hour_text, iso_to_ms, quote_key, sha32
+from ..session import materialize
 
 RAW_PM_HOUR = "raw_pmxt_hour"
 RAW_HL_L2_HOUR = "raw_hl_l2_hour"
@@ -31,7 +32,7 @@ COVERAGE_COLUMNS = ["pk", "dataset_kind", "status", "object_count", "byte_count"
 
 # ------------------------------------------------------------ latest records
 
-def _latest_by(log: DataFrame, key: str) -> DataFrame:
+def latest_by(log: DataFrame, key: str) -> DataFrame:
     """Latest record per key: greatest ``updated_at`` instant, then greatest status.
 
     Remaining ties (equal instant and status, different content) resolve on the
@@ -45,12 +46,12 @@ def _latest_by(log: DataFrame, key: str) -> DataFrame:
 
 def latest_coverage(coverage_log: DataFrame) -> DataFrame:
     """Current coverage record per ``pk`` (case and spaces of the key matter)."""
-    return _latest_by(coverage_log, "pk")
+    return latest_by(coverage_log, "pk")
 
 
 def latest_shards(shard_log: DataFrame) -> DataFrame:
     """Current shard record per ``shard_id``."""
-    return _latest_by(shard_log, "shard_id")
+    return latest_by(shard_log, "shard_id")
 
 
 def stored_records(spark: SparkSession, table_path: str) -> DataFrame | None:
@@ -64,21 +65,25 @@ def stored_records(spark: SparkSession, table_path: str) -> DataFrame | None:
 
 
 def merge_latest(spark: SparkSession, new_records: DataFrame, table_path: str, key: str) -> DataFrame:
-    """Upsert ``new_records`` into the latest-record table at ``table_path``.
+    """Upsert ``new_records`` into the record table at ``table_path`` and return the latest record per key.
 
-    The table holds one row per key.  Existing rows and new records are merged
-    by the latest-record rule, the result is checkpointed (cutting the lineage
-    to the table being replaced) and written back.  Re-running with no new
-    records rewrites the same rows.
+    The table is a log: only records that change something are appended, and
+    readers take the latest per key (``latest_coverage``, ``latest_shards``).  So
+    a rerun without news writes nothing, a crash leaves the table as it was, and
+    what two writers append at the same time is kept.
     """
-    from ..session import checkpoint_dir
-
-    checkpoint_dir(spark)
     existing = stored_records(spark, table_path)
-    merged_in = new_records if existing is None else existing.unionByName(new_records.select(existing.columns))
-    merged = _latest_by(merged_in, key).repartition(key).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(table_path)
-    return spark.read.parquet(table_path)
+    news = latest_by(new_records, key)
+    if existing is not None:
+        told = F.struct(*[c for c in news.columns if c not in (key, "created_at", "updated_at")])
+        current = latest_by(existing, key).select(key, F.lit(True).alias("_known"), told.alias("_told"), iso_to_ms("updated_at").alias("_at"))
+        news = (news.join(current, key, "left")
+                .where(F.col("_known").isNull() | (~told.eqNullSafe(F.col("_told")) & (iso_to_ms("updated_at") >= F.col("_at"))))
+                .drop("_known", "_told", "_at"))
+    news = materialize(news, "news")
+    if existing is None or not news.isEmpty():
+        news.write.mode("append").parquet(table_path)
+    return latest_by(spark.read.parquet(table_path), key)
 
 
 RAW_HOUR_KINDS = (RAW_PM_HOUR, RAW_HL_L2_HOUR, RAW_HL_FILLS_HOUR)

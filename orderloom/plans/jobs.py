@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import books as B
+from ..operators import analytics as A
 from ..operators import catalog as K
 from ..operators import contracts as C
 from ..operators import exchange as X
@@ -560,3 +561,26 @@ def schedule_guard(spark: SparkSession, root: str, stored_schedules: DataFrame |
                                  read_table(spark, root, "candles"), lo, hi)
         discovered = build.day_schedule_counts(sched)
     return build.schedule_guard(plan, read_table(spark, root, "shard_log"), stored_schedules, discovered)
+
+
+# ------------------------------------------------------------ analytics
+
+def exchange_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Minute bars with closing quotes of every exchange coin."""
+    return A.exchange_bars(dedupe_fills(spark, root), l2_snapshots(spark, root))
+
+
+def forecast_calibration(spark: SparkSession, root: str) -> DataFrame:
+    """Prices paid against settlements, per series and price range."""
+    return A.forecast_calibration(*(read_table(spark, root, t) for t in ("firehose", "markets", "exact_prices", "candles")))
+
+
+def contract_liquidity(spark: SparkSession, root: str, depth: int = PM_DEPTH) -> DataFrame:
+    """Quoted time, spread and sizes of every contract while it was live, per file date."""
+    from .build import repaired_events
+
+    markets = read_table(spark, root, "markets")
+    instruments = C.asset_instruments(markets)
+    rows = firehose_rows(read_table(spark, root, "firehose"))
+    assets = rows.select("date", "asset_id").distinct().join(instruments, "asset_id", "left_semi").withColumn("depth", F.lit(depth))
+    return A.contract_liquidity(repaired_events(rows, assets, [depth]), instruments, C.contract_windows(markets), depth)

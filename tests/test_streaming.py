@@ -123,6 +123,7 @@ def test_stream_ingest_lands_each_file_once_and_updates_late_hours(spark, sf0001
     import os
 
     from orderloom.sources.tables import read_table
+    from orderloom.operators.catalog import latest_coverage
     from orderloom.streaming.ingest import coverage_from_files, stream_ingest
 
     raw = read_table(spark, sf0001, "firehose")
@@ -144,7 +145,7 @@ def test_stream_ingest_lands_each_file_once_and_updates_late_hours(spark, sf0001
             if name.endswith(".parquet"):
                 os.rename(f"{landing}/h{i}/{name}", f"{flat}/h{i}-{name}")
     stream_ingest(spark, flat, out, ckpt).awaitTermination(300)
-    first = {r["pk"]: r for r in spark.read.parquet(f"{out}/coverage").collect()}
+    first = {r["pk"]: r for r in latest_coverage(spark.read.parquet(f"{out}/coverage")).collect()}
     assert len(first) == 3 and all(r["status"] == "READY" and r["object_count"] == 1 for r in first.values())
     # A late second file for the first hour.
     late_dir = tempfile.mkdtemp(prefix="orderloom-late-")
@@ -154,7 +155,7 @@ def test_stream_ingest_lands_each_file_once_and_updates_late_hours(spark, sf0001
             os.rename(f"{late_dir}/{name}", f"{flat}/late-{name}")
     stream_ingest(spark, flat, out, ckpt).awaitTermination(300)
     got = {r["pk"]: (r["object_count"], r["byte_count"], r["row_count"])
-           for r in spark.read.parquet(f"{out}/coverage").collect()}
+           for r in latest_coverage(spark.read.parquet(f"{out}/coverage")).collect()}
     want = {r["pk"]: (r["object_count"], r["byte_count"], r["row_count"])
             for r in coverage_from_files(spark, flat).collect()}
     assert got == want
