@@ -63,7 +63,8 @@ def training_sample(docs: DataFrame, label: str, per_class: int, max_chars: int)
     known = docs.select("text", label).where(F.length("text").between(1, max_chars) & F.col(label).isNotNull())
     counts = known.groupBy(label).agg(F.approx_count_distinct("text").alias("texts_in_class"))
     place = F.pmod(F.xxhash64("text"), F.lit(1 << 40))
-    drawn = (known.join(counts, label).where(place < F.least(F.lit(1.0), 2 * per_class / F.col("texts_in_class")) * (1 << 40))
+    # The counts have one row for each class; texts outside the drawn share never leave their task.
+    drawn = (known.join(F.broadcast(counts), label).where(place < F.least(F.lit(1.0), 2 * per_class / F.col("texts_in_class")) * (1 << 40))
              .dropDuplicates([label, "text"]))
     first = Window.partitionBy(label).orderBy(place, "text")
     return (drawn.withColumn("place_in_class", F.row_number().over(first)).where(F.col("place_in_class") <= per_class)
