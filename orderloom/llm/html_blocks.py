@@ -24,7 +24,7 @@ HIDDEN = frozenset("iframe noscript svg template".split())
 # Comments, scripts and styles, and tags.  In a tag, a quote opens a value only behind an equals sign.
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)
     |<(script|style)\b[^>]*>.*?(?:</\1\s*>|\Z)
-    |<(/?)([a-zA-Z][^\s/>]*)((?:=\s*+(?:"[^"]*+"|'[^']*+')|[^>])*+)>
+    |<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>
     |<[/!?a-zA-Z][^>]*(?:>|\Z)""", re.DOTALL | re.VERBOSE | re.IGNORECASE)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 PARTS = re.compile(r"[A-Za-z][a-z]*|[A-Z]+")
