@@ -2,10 +2,10 @@
 
 A build plans every valid request, leaves out shards that are ready or lack raw
 hours, and writes the rest in one Spark job each for events, schedules and
-manifests.  Each shard's files are then moved to the keys that
+manifests.  Tasks write each shard's files at the keys that
 ``catalog.plan_shard_files`` names; a key that is taken gets the run's id, so
 readers of an earlier build keep their files.  A shard whose events cannot be
-computed or whose files cannot be moved is recorded as FAILED with the error,
+computed or whose files cannot be written is recorded as FAILED with the error,
 and the others go on.
 
 A forced rebuild takes the contract schedule that lies beside the published
@@ -18,7 +18,6 @@ root, in the layout of the landed logs, so the catalog jobs can read them.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 from functools import reduce
 
@@ -33,64 +32,16 @@ from ..operators import exchange as X
 from ..operators import firehose as FH
 from ..operators.common import dense_index
 from ..schemas import SCHEDULE
-from ..session import delete_folder, materialize, scratch_path
+from ..session import materialize, scratch_path
 from ..sources.firehose import firehose_rows
 from ..sources.tables import read_table, table_path
 from .build import repaired_events, schedule_assets
+from .shard_files import WRITTEN, ShardFiles
 
 EVENT_COLUMNS = ["shard_id", "seq", "ts_ms", "instrument", "kind", "bids", "asks", "delta_levels", "px", "sz", "side"]
-MOVED = "shard_id string, name string, key string, size_bytes bigint, error string"
 FILE = "struct<family:string,file_name:string,s3_key:string,row_count:bigint,size_bytes:bigint>"
 
 
-class ShardWriter:
-    """Writes datasets split by shard into a staging folder and moves each shard's part to its key."""
-
-    def __init__(self, spark: SparkSession, out_root: str):
-        self.spark, self.root, self.run = spark, out_root.rstrip("/"), uuid.uuid4().hex[:12]
-        self.staging = f"{self.root}/_staging-{self.run}"
-        self.path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-        self.conf = spark.sparkContext._jsc.hadoopConfiguration()
-        self.fs = self.path(self.root).getFileSystem(self.conf)
-
-    def stage(self, df: DataFrame, name: str, order: list[str]) -> DataFrame:
-        """Write ``df`` sorted by shard and ``order``; part files in name order keep that order."""
-        (df.repartitionByRange("shard_id", *order).sortWithinPartitions("shard_id", *order)
-         .write.partitionBy("shard_id").parquet(f"{self.staging}/{name}"))
-        # A shard without rows gets a copy of this empty dataset.
-        df.drop("shard_id").limit(0).write.parquet(f"{self.staging}/empty-{name}")
-        return self.spark.read.schema(df.schema).parquet(f"{self.staging}/{name}")
-
-    def move(self, keys: DataFrame, name: str) -> DataFrame:
-        """Move the staged part of every (shard_id, key) row to its key; only names and sizes pass the driver."""
-        moved = []
-        for shard_id, key in keys.select("shard_id", "key").collect():
-            try:
-                moved.append((shard_id, name, *self._move(shard_id, key, name), None))
-            except (Py4JJavaError, OSError) as exc:
-                moved.append((shard_id, name, None, None, str(exc).splitlines()[0]))
-        return self.spark.createDataFrame(moved, MOVED)
-
-    def _move(self, shard_id: str, key: str, name: str) -> tuple[str, int]:
-        source = self.path(f"{self.staging}/{name}/shard_id={shard_id}")
-        if self.fs.exists(self.path(f"{self.root}/{key}")):
-            stem, dot, ending = key.rpartition(".")
-            key = f"{stem}-{self.run}{dot}{ending}"
-        target = self.path(f"{self.root}/{key}")
-        self.fs.mkdirs(target.getParent())
-        if not self.fs.exists(source):
-            copy = self.spark.sparkContext._jvm.org.apache.hadoop.fs.FileUtil.copy
-            done = copy(self.fs, self.path(f"{self.staging}/empty-{name}"), self.fs, target, False, self.conf)
-        else:
-            done = self.fs.rename(source, target)
-        if not done:
-            raise OSError(f"cannot write {key}")
-        return key, self.fs.getContentSummary(target).getLength()
-
-    def close(self) -> None:
-        delete_folder(self.spark, self.staging)
-
-
 def _requested(spark: SparkSession, root: str, out_root: str) -> DataFrame:
     """Requested shards with their files, latest record and admission (``action``)."""
     requests = read_table(spark, root, "targets").unionByName(read_table(spark, root, "new_requests"))
@@ -124,68 +75,55 @@ def _publish(spark: SparkSession, out_root: str, due: DataFrame, events: DataFra
 
     With an ``error`` only records are written.
     """
-    writer = ShardWriter(spark, out_root)
-    try:
-        return _write_shards(writer, due, events, schedules, error)
-    finally:
-        writer.close()
-
-
-def _write_shards(writer: ShardWriter, due: DataFrame, events: DataFrame | None, schedules: DataFrame | None,
-                  error: str | None) -> DataFrame:
-    spark, out_root = writer.spark, writer.root
-    figures = [F.count("*").alias("event_count"), F.min("ts_ms").alias("start_ts_ms"), F.max("ts_ms").alias("end_ts_ms")]
+    files = ShardFiles(out_root)
+    keys = ["data_key", "schedule_key", "manifest_key"]
+    due = files.claim(due, keys)
     if events is None:
-        stats = due.limit(0).select("shard_id", F.lit(0).cast("bigint").alias("ts_ms")).groupBy("shard_id").agg(*figures)
-        data = due.select("shard_id", F.lit("events").alias("name"), F.lit(None).cast("string").alias("key"),
-                          F.lit(None).cast("bigint").alias("size_bytes"), F.lit(error).alias("error"))
-        return _record(writer, due, stats, data, spark.createDataFrame([], MOVED), schedules is not None)
-    named = events.select(*EVENT_COLUMNS).join(due.select("shard_id", "target_key", "date", "depth"), "shard_id")
-    staged = writer.stage(named, "events", ["seq"])
-    stats = materialize(staged.groupBy("shard_id").agg(*figures), "shard-stats")
-    data = writer.move(due.select("shard_id", F.col("data_key").alias("key")), "events")
-    if schedules is not None:
-        writer.stage(schedules.join(due.select("shard_id"), "shard_id", "left_semi"), "schedule", C.SCHEDULE_ORDER)
-        plan = writer.move(due.select("shard_id", F.col("schedule_key").alias("key")), "schedule")
-    else:
-        plan = spark.createDataFrame([], MOVED)
-    return _record(writer, due, stats, data, plan, schedules is not None)
-
-
-def _record(writer: ShardWriter, due: DataFrame, stats: DataFrame, data: DataFrame, plan: DataFrame, scheduled: bool) -> DataFrame:
-    """Write the manifests and append the shard and coverage records of shards whose files were moved."""
-    spark, out_root = writer.spark, writer.root
-
-    def file(side: str, rows):
+        none = spark.createDataFrame([], WRITTEN)
+        data = due.select("shard_id", F.lit(error).alias("error")).unionByName(none, allowMissingColumns=True)
+        return _record(files, due, data, none)
+    try:
+        named = events.select(*EVENT_COLUMNS).join(due.select("shard_id", "target_key", "date", "depth"), "shard_id")
+        data = files.write(named, due.select("shard_id", F.col("data_key").alias("key")), ["seq"])
+        if schedules is None:
+            return _record(files, due, data, spark.createDataFrame([], WRITTEN))
+        mine = due.select("shard_id", F.col("schedule_key").alias("key"))
+        return _record(files, due, data, files.write(schedules, mine, C.SCHEDULE_ORDER))
+    except (Py4JJavaError, PySparkException):
+        files.remove(due.select(F.explode(F.array(*keys[:2])).alias("key")))
+        raise
+
+
+def _record(files: ShardFiles, due: DataFrame, data: DataFrame, plan: DataFrame) -> DataFrame:
+    """Write the manifests and append the shard and coverage records; ``data`` and ``plan`` tell which files were written."""
+    spark, out_root = due.sparkSession, files.root
+
+    def file(side: str, family: str):
         key = F.col(f"{side}.key")
         return F.when(key.isNotNull(), F.struct(
-            F.col(f"{side}.name").alias("family"), F.substring_index(key, "/", -1).alias("file_name"), key.alias("s3_key"),
-            rows.cast("bigint").alias("row_count"), F.col(f"{side}.size_bytes").alias("size_bytes"))).cast(FILE)
+            F.lit(family).alias("family"), F.substring_index(key, "/", -1).alias("file_name"), key.alias("s3_key"),
+            F.col(f"{side}.row_count").alias("row_count"), F.col(f"{side}.size_bytes").alias("size_bytes"))).cast(FILE)
 
     now = F.lit(spark.range(1).select(F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")).first()[0])
     error = F.coalesce("data.error", "plan.error")
-    count = F.coalesce("event_count", F.lit(0).cast("bigint"))
-    rows = F.col("schedule_rows") if scheduled else F.lit(None)
     exchange = F.col("venue") == "hyperliquid"
-    records = (due.alias("due").join(stats, "shard_id", "left").join(data.alias("data"), "shard_id")
-               .join(plan.alias("plan"), "shard_id", "left")
+    records = (due.alias("due").join(data.alias("data"), "shard_id").join(plan.alias("plan"), "shard_id", "left")
                .select("shard_id", F.when(error.isNull(), K.READY).otherwise("FAILED").alias("status"), "venue", "market_type",
                        F.date_format("due.date", "yyyy-MM-dd").alias("date"), "depth", "shard_prefix",
                        F.col("manifest_key").alias("manifest_s3_key"), F.when(exchange, F.col("target_key")).alias("instrument"),
-                       "target_kind", "target_key", file("data", count).alias("data_file"), file("plan", rows).alias("schedule_file"),
-                       count.alias("event_count"),
+                       "target_kind", "target_key", file("data", "events").alias("data_file"), file("plan", "schedule").alias("schedule_file"),
+                       F.coalesce("data.row_count", F.lit(0).cast("bigint")).alias("event_count"),
                        (F.coalesce("data.size_bytes", F.lit(0)) + F.coalesce("plan.size_bytes", F.lit(0))).alias("byte_count"),
-                       "start_ts_ms", "end_ts_ms", F.col("source_keys").alias("source_refs"),
+                       "data.start_ts_ms", "data.end_ts_ms", F.col("source_keys").alias("source_refs"),
                        F.coalesce("due.record.created_at", now).alias("created_at"), now.alias("updated_at"), error.alias("error")))
     records = materialize(records, "shard-records")
 
     text = F.to_json(F.struct(*records.columns), {"ignoreNullFields": "false"}).alias("value")
-    records.select("shard_id", text).write.partitionBy("shard_id").text(f"{writer.staging}/manifest")
-    manifests = writer.move(records.where("error is null").select("shard_id", F.col("manifest_s3_key").alias("key")), "manifest")
-    written = manifests.select("shard_id", "key", F.col("error").alias("_failed"))
-    records = materialize(records.join(written, "shard_id", "left").withColumns({
-        "manifest_s3_key": F.col("key"), "error": F.coalesce("error", "_failed"),
-        "status": F.when(F.col("_failed").isNotNull(), "FAILED").otherwise(F.col("status"))}).drop("key", "_failed"), "published-records")
+    written = files.write_texts(records.where("error is null").select("shard_id", F.col("manifest_s3_key").alias("key"), text))
+    failed = F.col("_failed")
+    records = materialize(records.join(written.withColumnRenamed("error", "_failed"), "shard_id", "left").withColumns({
+        "manifest_s3_key": F.when(F.coalesce("error", failed).isNull(), F.col("manifest_s3_key")), "error": F.coalesce("error", failed),
+        "status": F.when(failed.isNotNull(), "FAILED").otherwise(F.col("status"))}).drop("_failed"), "published-records")
     records.write.mode("append").parquet(table_path(out_root, "shard_log"))
     none = F.lit(None).cast("string")
     kind = F.when(exchange, "canonical_hl_shard").otherwise("canonical_pm_shard")

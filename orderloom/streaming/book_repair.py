@@ -2,11 +2,15 @@
 
 Rows are parsed JVM-side (books, valid level updates, trades) exactly as in
 the batch translation.  One stateful operator per (file date, asset) buffers
-rows until the event-time watermark passes their millisecond (no more rows of
+rows until the event-time watermark reaches their millisecond (no more rows of
 that millisecond can arrive), then merges the level updates of each
 millisecond and hour file into delta batches, orders everything in replay
-order and repairs the batches with the asset's repair state.  The result
-equals the batch repair of the same rows.
+order and repairs the batches with the asset's book.  The result equals the
+batch repair of the same rows.
+
+The state has one entry for each price level and for each waiting millisecond,
+so a micro-batch writes the levels that changed, not whole books.  It needs
+Spark's RocksDB state store, which ``session.build_session`` sets.
 
 A row that arrives behind the watermark cannot be put back in order: Spark's
 late-row filter keeps it from the operator and counts it in the query
@@ -18,9 +22,12 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from ..operators import firehose as FH
 from ..operators.repair import RepairedBook
@@ -33,7 +40,8 @@ OUTPUT_DDL = (f"date date, asset_id string, ts_ms bigint, source_hour int, sourc
               f"bids {LEVELS_DDL}, asks {LEVELS_DDL}, delta_levels {DELTA_LEVELS_DDL}, best_bid double, "
               f"best_ask double, px double, sz double, side string, synthetic_deletes bigint, "
               f"exposed_inserts bigint")
-STATE_DDL = "pending string, book string"
+# A level in the whole book and in what a consumer holds; either may lack it.
+LEVEL_DDL = "px double, sz double, held_px double, held_sz double, place bigint"
 
 
 def row_events(rows: DataFrame, depth: int = 5) -> DataFrame:
@@ -55,15 +63,9 @@ def row_events(rows: DataFrame, depth: int = 5) -> DataFrame:
             .withColumn("event_time", F.timestamp_millis("ts_ms")))
 
 
-# ------------------------------------------------------------ state encoding
-
 DAY_MS = 86_400_000
 
 
-def _levels(v):
-    return None if v is None else [{"px": x["px"], "sz": x["sz"], "n": x["n"]} for x in v]
-
-
 # ------------------------------------------------------------ batching of one asset's ready rows
 
 def _batches(levels: list[dict]) -> list[dict]:
@@ -129,46 +131,103 @@ def _out_row(r: dict, levels, dels: int, ins: int) -> dict:
             "synthetic_deletes": dels, "exposed_inserts": ins}
 
 
-def _stateful(depth: int):
-    import pandas as pd
-
-    def run(key, pdfs, state):
-        if state.exists:
-            pending_text, book_text = state.get
-            pending, book = json.loads(pending_text), RepairedBook.from_state(json.loads(book_text))
-        else:
-            pending, book = [], RepairedBook()
-        for pdf in pdfs:
-            for rec in pdf.drop(columns=["event_time"]).to_dict("records"):
-                r = {k: (None if isinstance(v, float) and v != v else v) for k, v in rec.items()}
-                r["date"] = str(r["date"])
-                for c in ("bids", "asks", "full_bids", "full_asks"):
-                    r[c] = _levels(r[c]) if r[c] is not None else None
-                pending.append(r)
-        # Milliseconds behind the watermark are complete: no row of theirs can still arrive.
-        wm = state.getCurrentWatermarkMs()
-        ready = [r for r in pending if r["ts_ms"] < wm]
-        rest = [r for r in pending if r["ts_ms"] >= wm]
-        out = _repair_ready(ready, book, depth)
-        day_end = int(pd.Timestamp(key[0], tz="UTC").timestamp() * 1000) + DAY_MS
-        if rest or wm < day_end:
-            state.update((json.dumps(rest), json.dumps(book.to_state())))
-            state.setTimeoutTimestamp(max(min((r["ts_ms"] for r in rest), default=day_end), wm) + 1)
-        elif state.exists:
-            state.remove()  # the day is over, and no row of it can still arrive
-        if out:
-            df = pd.DataFrame(out)
-            df["date"] = pd.to_datetime(df["date"]).dt.date
-            yield df
-
-    return run
+class BookKeeper(StatefulProcessor):
+    """Holds back the rows of one (date, asset) until their millisecond is complete, then repairs them."""
+
+    def __init__(self, depth: int):
+        self.depth = depth
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.waiting = handle.getMapState("waiting", "ts_ms bigint", "rows string")
+        self.levels = handle.getMapState("levels", "side string, rank double", LEVEL_DDL)
+        self.tops = handle.getValueState("tops", "buy double, sell double")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        arrived: dict[int, list[dict]] = {}
+        for row in rows:
+            r = row.asDict(recursive=True)
+            r["date"] = str(r["date"])
+            del r["event_time"]
+            arrived.setdefault(r["ts_ms"], []).append(r)
+        for ts, new in arrived.items():
+            held = json.loads(self.waiting.getValue((ts,))[0]) if self.waiting.containsKey((ts,)) else []
+            self.waiting.updateValue((ts,), (json.dumps(held + new),))
+        self.handle.registerTimer(min(arrived))
+        return iter(())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        # Rows up to the watermark are complete: later ones are dropped before they get here.
+        now = timerValues.getCurrentWatermarkInMs()
+        times = [ts for (ts,) in self.waiting.keys()]
+        ready = [ts for ts in times if ts <= now]
+        rows = [r for ts in ready for r in json.loads(self.waiting.getValue((ts,))[0])]
+        for ts in ready:
+            self.waiting.removeKey((ts,))
+        day_end = int(datetime.fromisoformat(str(key[0])).replace(tzinfo=UTC).timestamp() * 1000) + DAY_MS
+        later = [ts for ts in times if ts > now] + [day_end] * (day_end > now)
+        if later:
+            self.handle.registerTimer(min(later))
+        out = []
+        if rows:
+            before = {tuple(k): tuple(v) for k, v in self.levels.iterator()}
+            book = restore_book(before, self.tops.get() if self.tops.exists() else (None, None))
+            out = _repair_ready(rows, book, self.depth)
+            if later:
+                self._save(before, book)
+        if not later:  # the day is over, and no row of it can still arrive
+            self.levels.clear()
+            self.tops.clear()
+        for r in out:
+            r["date"] = datetime.fromisoformat(r["date"]).date()
+            yield Row(**r)
+
+    def _save(self, before: dict, book: RepairedBook) -> None:
+        after = book_levels(book, before)
+        for level in before.keys() - after.keys():
+            self.levels.removeKey(level)
+        for level, entry in after.items():
+            if before.get(level) != entry:
+                self.levels.updateValue(level, entry)
+        self.tops.update((book.sides["Buy"].top, book.sides["Sell"].top))
+
+
+def book_levels(book: RepairedBook, before: dict) -> dict:
+    """(side, rank) -> entry for every level of a book; ``before`` has the entries it was restored from.
+
+    ``place`` keeps the order in which the consumer got its levels.  It only
+    grows along that order, so untouched levels keep their entries.
+    """
+    entries = {}
+    for name, side in book.sides.items():
+        place, places = -1, {}
+        for rank in side.held:
+            old = before.get((name, rank), (None,) * 5)[4]
+            place = places[rank] = old if old is not None and old > place else place + 1
+        for rank in side.full.keys() | side.held.keys():
+            entries[name, rank] = (*side.full.get(rank, (None, None)), *side.held.get(rank, (None, None)), places.get(rank))
+    return entries
+
+
+def restore_book(entries: dict, tops: tuple) -> RepairedBook:
+    """The book that ``book_levels`` described, with the remembered best prices of both sides."""
+    book = RepairedBook()
+    for (name, rank), (px, sz, _, _, _) in entries.items():
+        if px is not None:
+            book.sides[name].full[rank] = (px, sz)
+    for (name, rank), (_, _, px, sz, place) in sorted(entries.items(), key=lambda e: -1 if e[1][4] is None else e[1][4]):
+        if place is not None:
+            book.sides[name].held[rank] = (px, sz)
+    for side, top in zip(book.sides.values(), tops, strict=True):
+        side.ranks, side.top = sorted(side.full), top
+    return book
 
 
 def stream_book_repair(rows: DataFrame, depth: int = 5, lateness: str = "10 seconds") -> DataFrame:
     """Repaired replay events of a stream of firehose rows (scan layout).
 
     ``lateness`` bounds how far behind the newest event time a row may
-    arrive; a millisecond is released once the watermark passes it.
+    arrive; a millisecond is released once the watermark reaches it.
     """
     import sys
 
@@ -176,6 +235,4 @@ def stream_book_repair(rows: DataFrame, depth: int = 5, lateness: str = "10 seco
 
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     ev = row_events(rows, depth).withWatermark("event_time", lateness)
-    return (ev.groupBy("date", "asset_id")
-            .applyInPandasWithState(_stateful(depth), OUTPUT_DDL, STATE_DDL, "append",
-                                    GroupStateTimeout.EventTimeTimeout))
+    return ev.groupBy("date", "asset_id").transformWithState(BookKeeper(depth), OUTPUT_DDL, "append", "eventTime")
