@@ -86,12 +86,25 @@ def capture_canonical(rows: DataFrame, asset_map: DataFrame, depth: int = 5) ->
                                           "asks", "delta_levels", "px", "sz", "side")
 
 
-def shard_stats(stream: DataFrame) -> DataFrame:
-    """Per shard: events, synthetic deletes and inserts, first and last time."""
-    return (stream.groupBy("target_kind", "target_key", "date")
-            .agg(F.count("*").alias("event_count"), F.sum("synthetic_deletes").alias("synthetic_deletes"),
-                 F.sum("exposed_inserts").alias("exposed_inserts"), F.min("ts_ms").alias("start_ts_ms"),
-                 F.max("ts_ms").alias("end_ts_ms")))
+def shard_stats(stream: DataFrame, schedules: DataFrame, rows: DataFrame, raw_files: DataFrame) -> DataFrame:
+    """Per scheduled shard: firehose rows in, bytes of the day's files, events out, levels added by the repair, first and last time.
+
+    A shard without events has zeros and no times.  ``rows_in`` counts the rows
+    that name an asset of the shard, usable or not; ``bytes_in`` is null where
+    no raw file of the day has landed.
+    """
+    shard = ["target_kind", "target_key", "date"]
+    seen = (rows.groupBy("date", "asset_id").agg(F.count("*").alias("n")).join(schedule_assets(schedules, shard), ["date", "asset_id"])
+            .groupBy(*shard).agg(F.sum("n").alias("rows_in")))
+    landed = (raw_files.where((F.col("dataset_kind") == K.RAW_PM_HOUR) & (F.col("status") == K.READY))
+              .groupBy(F.col("date").try_cast("date").alias("date"), "hour").agg(F.max("size_bytes").alias("size_bytes")))
+    sizes = landed.groupBy("date").agg(F.sum("size_bytes").alias("bytes_in"))
+    events = stream.groupBy(*shard).agg(
+        F.count("*").alias("event_count"), F.sum("synthetic_deletes").alias("synthetic_deletes"),
+        F.sum("exposed_inserts").alias("exposed_inserts"), F.min("ts_ms").alias("start_ts_ms"), F.max("ts_ms").alias("end_ts_ms"))
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("event_count", "synthetic_deletes", "exposed_inserts")]
+    return (schedules.select(*shard).distinct().join(seen, shard, "left").join(sizes, "date", "left").join(events, shard, "left")
+            .select(*shard, F.coalesce("rows_in", F.lit(0)).alias("rows_in"), "bytes_in", *counts, "start_ts_ms", "end_ts_ms"))
 
 
 def day_schedule_counts(schedule: DataFrame) -> DataFrame:

@@ -408,7 +408,8 @@ def live_event_counts(spark: SparkSession, root: str, max_ts_ms=None) -> DataFra
 
 # ------------------------------------------------------------ replay stream
 
-def _series_stream(spark: SparkSession, root: str, file_date, depth: int, repair: bool) -> DataFrame:
+def _series_stream(spark: SparkSession, root: str, file_date, depth: int, repair: bool) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The replay stream of all series for one file date, their schedules and the firehose rows."""
     from ..session import checkpoint_dir
     from . import build
 
@@ -419,12 +420,12 @@ def _series_stream(spark: SparkSession, root: str, file_date, depth: int, repair
     sched = build.day_schedules(spark, read_table(spark, root, "markets"), read_table(spark, root, "exact_prices"),
                                 read_table(spark, root, "candles"), day).persist()
     rows = firehose_rows(read_table(spark, root, "firehose"), day)
-    return build.replay_stream(rows, sched, depth, repair)
+    return build.replay_stream(rows, sched, depth, repair), sched, rows
 
 
 def replay_stream(spark: SparkSession, root: str, file_date=None, depth: int = PM_DEPTH) -> DataFrame:
     """Repaired, ordered depth-limited replay events of every series for one file date."""
-    return _series_stream(spark, root, file_date, depth, True).drop("synthetic_deletes", "exposed_inserts")
+    return _series_stream(spark, root, file_date, depth, True)[0].drop("synthetic_deletes", "exposed_inserts")
 
 
 def series_replay(spark: SparkSession, root: str, depth: int = PM_DEPTH) -> DataFrame:
@@ -449,14 +450,14 @@ def series_replay(spark: SparkSession, root: str, depth: int = PM_DEPTH) -> Data
 
 def order_pm_events(spark: SparkSession, root: str, file_date=None, depth: int = PM_DEPTH) -> DataFrame:
     """Translated (unrepaired) events of every series shard of one file date, numbered in replay order."""
-    return _series_stream(spark, root, file_date, depth, False).drop("synthetic_deletes", "exposed_inserts")
+    return _series_stream(spark, root, file_date, depth, False)[0].drop("synthetic_deletes", "exposed_inserts")
 
 
 def shard_stats(spark: SparkSession, root: str, file_date=None, depth: int = PM_DEPTH) -> DataFrame:
-    """Events, synthetic deletes and inserts, and first and last time per series shard of one file date."""
+    """Rows and bytes in, events out and levels added by the repair for every series shard of one file date, empty ones too."""
     from . import build
 
-    return build.shard_stats(_series_stream(spark, root, file_date, depth, True))
+    return build.shard_stats(*_series_stream(spark, root, file_date, depth, True), read_table(spark, root, "raw_files"))
 
 
 # ------------------------------------------------------------ agreement with the capture

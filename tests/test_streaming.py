@@ -1,15 +1,16 @@
 """Streaming jobs equal their batch twins on the same rows, across micro-batches and restarts."""
 
 import json
+import random
 import tempfile
 
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from orderloom.operators import firehose as FH
-from orderloom.operators.repair import repair_books
+from orderloom.operators.repair import RepairedBook, repair_books
 from orderloom.sources.firehose import firehose_rows
-from orderloom.streaming.book_repair import stream_book_repair
+from orderloom.streaming.book_repair import book_levels, restore_book, stream_book_repair
 
 from .rows import FIREHOSE_DDL, fh, firehose
 
@@ -89,6 +90,29 @@ def test_stream_repair_equals_batch_repair_across_a_restart(spark):
     assert got_keys == want_keys
 
 
+def test_a_book_restored_after_every_millisecond_goes_on_alike_and_rewrites_few_levels():
+    for seed in range(30):
+        rng = random.Random(seed)
+        kept, stored, tops = RepairedBook(), {}, (None, None)
+        rewritten = []
+        for ts in range(300):
+            restored = restore_book(stored, tops)
+            if ts % 90 == 0:
+                bids, asks = ([{"px": round(0.5 + sign * i / 100, 2), "sz": rng.randint(0, 5)} for i in range(1, 40)] for sign in (-1, 1))
+                for book in (kept, restored):
+                    book.snapshot(bids[:5], asks[:5], bids, asks)
+            else:
+                batch = [{"side": rng.choice(["Buy", "Sell"]), "px": rng.randint(10, 90) / 100, "sz": rng.randint(0, 3), "n": 0}
+                         for _ in range(rng.randint(1, 3))]
+                bounds = rng.choice([(None, None), (rng.randint(40, 50) / 100, rng.randint(51, 60) / 100)])
+                assert restored.delta(ts, batch, *bounds, 5) == kept.delta(ts, batch, *bounds, 5)
+            levels = book_levels(restored, stored)
+            if ts % 90:
+                rewritten.append(len(levels.items() ^ stored.items()) / len(levels.keys() | stored.keys()))
+            stored, tops = levels, tuple(side.top for side in restored.sides.values())
+        assert sum(rewritten) / len(rewritten) < 0.25
+
+
 def test_stream_lifecycle_equals_batch_lifecycle(spark, sf0001):
     from orderloom.plans import jobs
     from orderloom.sources.tables import read_table
