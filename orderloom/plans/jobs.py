@@ -28,6 +28,7 @@ from ..operators import firehose as FH
 from ..sources.firehose import SCAN_COLUMNS, firehose_rows
 from ..session import materialize
 from ..sources.tables import date_bounds, latest_date, read_table
+from .agreement import compare_capture, report_agreement
 
 PM_DEPTH = 5
 
@@ -462,30 +463,9 @@ def shard_stats(spark: SparkSession, root: str, file_date=None, depth: int = PM_
 
 # ------------------------------------------------------------ agreement with the capture
 
-def capture_canonical(spark: SparkSession, root: str, file_date=None, depth: int = PM_DEPTH) -> DataFrame:
-    """Repaired canonical events of one file date for the assets the capture names."""
-    from . import build
-
-    amap = V.live_asset_map(read_table(spark, root, "live_lines"))
-    return build.capture_canonical(_rows(spark, root, file_date), amap, depth)
-
-
 def agreement_samples(spark: SparkSession, root: str, file_date=None, depth: int = PM_DEPTH) -> DataFrame:
-    """Every capture sample with the canonical book it is judged against and its agreement flags.
-
-    The canonical rebuild is written once under the checkpoint folder (it
-    feeds the time bounds and the replay); the capture is cut at the rebuild's
-    last event time.
-    """
-    from ..session import checkpoint_dir
-
-    checkpoint_dir(spark)
-    canon = materialize(capture_canonical(spark, root, file_date, depth), "capture-canonical")
-    lo, hi = canon.agg(F.min("ts_ms"), F.max("ts_ms")).first()
-    if lo is None:
-        raise ValueError("the canonical rebuild has no events for the capture's assets")
-    live = V.normalize_live_events(read_table(spark, root, "live_lines"), hi)
-    return V.agreement_samples(canon, live, lo, depth)
+    """Every capture sample with the canonical book it is judged against and its agreement flags."""
+    return compare_capture(_rows(spark, root, file_date), read_table(spark, root, "live_lines"), depth).samples
 
 
 def book_agreement(spark: SparkSession, root: str, file_date=None, depth: int = PM_DEPTH) -> DataFrame:
@@ -508,33 +488,10 @@ def validate_against_live(spark: SparkSession, root: str, report_path: str, file
                           limits: dict | None = None) -> DataFrame:
     """Rebuild one file date for the capture's assets, compare it with the capture and write a report.
 
-    Under ``report_path``: ``summary/`` (one JSON line: counts, rates, time
-    bounds, the failed checks as ``threshold_errors`` and ``passed``),
-    ``checks/`` (every limit with its outcome) and ``first_mismatches/``.  The
-    samples are written once and feed all three.  Returns the summary.
+    ``plans.agreement.report_agreement`` describes the files.  Returns the summary.
     """
-    from ..session import checkpoint_dir
-
-    checkpoint_dir(spark)
-    canon = materialize(capture_canonical(spark, root, file_date, depth), "capture-canonical")
-    bounds = canon.agg(F.min("ts_ms").alias("lo"), F.max("ts_ms").alias("hi"), F.count("*").alias("n")).first()
-    if bounds["lo"] is None:
-        raise ValueError("the canonical rebuild has no events for the capture's assets")
-    live = V.normalize_live_events(read_table(spark, root, "live_lines"), bounds["hi"])
-    samples = materialize(V.agreement_samples(canon, live, bounds["lo"], depth), "agreement-samples")
-    summary = V.book_agreement(samples, depth)
-    checks = materialize(V.threshold_checks(summary, limits), "agreement-checks")
-    # At most one row per limit: the messages are collected into the summary row.
-    errors = [r["message"] for r in checks.where(~F.col("passed")).orderBy("metric").collect()]
-    report = summary.select(
-        "*", F.lit(bounds["lo"]).alias("canonical_min_ts_ms"), F.lit(bounds["hi"]).alias("canonical_max_ts_ms"),
-        F.lit(bounds["n"]).alias("canonical_rows"),
-        F.array(*[F.lit(e) for e in errors]).cast("array<string>").alias("threshold_errors"),
-        F.lit(not errors).alias("passed"))
-    report.coalesce(1).write.mode("overwrite").json(f"{report_path}/summary")
-    checks.coalesce(1).write.mode("overwrite").json(f"{report_path}/checks")
-    V.first_mismatches(samples).coalesce(1).write.mode("overwrite").json(f"{report_path}/first_mismatches")
-    return spark.read.json(f"{report_path}/summary")
+    found = compare_capture(_rows(spark, root, file_date), read_table(spark, root, "live_lines"), depth)
+    return report_agreement(found, report_path, depth, limits)
 
 
 def schedule_guard(spark: SparkSession, root: str, stored_schedules: DataFrame | None = None) -> DataFrame:
