@@ -31,7 +31,9 @@ form class=comment-form|fieldset|div role=search""".replace("\n", "|").split("|"
 COMMENTS = """div class=comments|div id=comments|section class=comments|ul class=comment-list|ol class=commentlist|div class=comment
 section id=comments|div class=discussion|div class=replies|div id=disqus|div class=reader-comments|article class=comment
 section class=responses""".replace("\n", "|").split("|")
-LINES = ("li", "p", "div", "span", "a", "button", "label", "h3")
+# Articles of pages without telling elements: layout tables, and text that stands in the page itself.
+BARE = ([], ["table", "tr", "td"], ["table", "tbody", "tr", "td"], ["center", "table", "tr", "td"])
+LINES = ("li", "p", "div", "span", "a", "button", "label", "h2", "h3")
 
 
 def path_of(*elements: str) -> tuple[str, ...]:
@@ -42,7 +44,9 @@ def lay_out(texts: list[str], rng: random.Random) -> tuple[list[Block], list[int
     """One page as blocks and their roles: 1 for the article, 0 for everything around it."""
     blocks: list[Block] = []
     roles: list[int] = []
-    outer = ["html", "body", *rng.choice([[], ["div"], ["div class=wrapper"], ["div id=page", "div class=container"]])]
+    # Some pages are fragments without a head or a body.
+    whole = rng.random() < 0.95
+    outer = [*(["html", "body"] if whole else []), *rng.choice([[], ["div"], ["div class=wrapper"], ["div id=page", "div class=container"]])]
 
     def say(words: int) -> str:
         found = rng.choice(texts).split()
@@ -59,18 +63,20 @@ def lay_out(texts: list[str], rng: random.Random) -> tuple[list[Block], list[int
             inner = [e for e in (rng.choice(("", "ul", "div", "")), rng.choice(LINES)) if e and e not in ("span", "a")]
             add(0, float(rng.random() < linked), say(rng.randint(*words)), *box, *(inner if rng.random() < 0.8 else ()))
 
-    add(0, 0.0, say(8), "head", "title")
-    blocks[-1] = Block(path_of("html", "head", "title"), blocks[-1].text, 0.0)
+    if whole and rng.random() < 0.95:
+        blocks.append(Block(path_of("html", "head", "title"), say(8), 0.0))
+        roles.append(0)
     before = [(NOTICES, (3, 40), 0.2), (HEADERS, (1, 10), 0.3), (MENUS, (1, 3), 0.95), (ADVERTS, (2, 30), 0.3), (FORMS, (1, 8), 0.0),
               (ASIDES, (2, 25), 0.5)]
     for kinds, words, linked in rng.sample(before, rng.randint(0, len(before))):
         around(kinds, rng.randint(1, 6), words, linked)
-    body = [rng.choice(ARTICLE)]
-    if rng.random() < 0.2:
-        body.append(rng.choice(ARTICLE))
+    if rng.random() < 0.15:
+        body = rng.choice(BARE)
+    else:
+        body = rng.choices(ARTICLE, k=1 + (rng.random() < 0.2))
     if rng.random() < 0.9:
         add(1, 0.0, say(rng.randint(1, 20)), *body, *rng.choice([["h1"], ["header", "h1"], ["h1 class=title"], ["h2"]]))
-    for _ in range(rng.choice((0, 1, 2, 4, 8, 16, 30))):
+    for _ in range(rng.choice((0, 1, 2, 4, 8, 16, 30)) if roles.count(1) else rng.choice((1, 4, 16))):
         inner = rng.choices([["p"], ["h2"], ["ul", "li"], ["blockquote", "p"], ["div"], ["table", "tr", "td"], ["pre"],
                              ["figure", "figcaption"], ["section", "p"], []], [30, 4, 3, 2, 3, 1, 1, 1, 2, 2])[0]
         add(1, float(rng.random() < 0.05), say(rng.choice((1, 2, 5, 15, 40, 120))), *body, *inner)

@@ -186,14 +186,38 @@ def test_copies_do_not_fill_a_training_sample(spark):
     assert len(drawn) == len(set(drawn)) == 21 and sum(r["lang"] == "b" for r in drawn) == 1
 
 
-def test_main_text_of_a_page():
-    labeller = train_labeller(["Some words of a text that people wrote down. " * 10])
-    page = ("<title>t</title><nav><a>Home</a></nav><article><h1>Head</h1><p>First <b>bold</b> &amp; more text of the page.<p>Second one"
-            "</article><footer>&copy; us</footer><script>var x='<p>no'</script>")
+@pytest.fixture(scope="module")
+def labeller():
+    rng = random.Random(7)
+    words = ["".join(rng.choices("abdeilmnorst", k=rng.randint(2, 9))) for _ in range(2000)]
+    return train_labeller([" ".join(rng.choices(words, k=200)) + "." for _ in range(200)])
+
+
+def main_text(labeller, page):
     blocks, reader = split_blocks(page), Reader()
     keep = labeller.label([[reader.vector(b) for b in blocks], []])
-    assert " ".join(b.text for b, k in zip(blocks, keep[0], strict=True) if k) == "Head First bold & more text of the page. Second one"
-    assert split_blocks(None) == [] and len(keep[1]) == 0
+    assert len(keep[1]) == 0
+    return " ".join(b.text for b, k in zip(blocks, keep[0], strict=True) if k)
+
+
+STORY = [f"The river rose slowly during the night, and by morning field {i} was under water again, as it had been in spring." for i in range(4)]
+HEAD = "<ul><li><a href=/>Home</a><li><a href=/news>News</a></ul>"
+
+
+@pytest.mark.parametrize("page", [
+    "<title>t</title><nav>{menu}</nav><article><h1>Flood</h1>{story}</article><footer>&copy; us</footer><script>var x='<p>no'</script>",
+    "<html><body><nav>{menu}</nav><table><tr><td><h1>Flood</h1>{story}</td></tr></table></body></html>",
+    "<html><body><div><div>{menu}</div><div><h1>Flood</h1>{story}</div><div class=footer>Copyright us</div></div></body></html>",
+    "<html><body><main><h1>Flood</h1>{story}<section id=comments><h2>Comments</h2><div class=comment><p>Nice</p></div></section></main></body></html>",
+    "<html><body><article><h1>Flood</h1><aside class=related><h3>More</h3><a href=x>Other story</a></aside>{story}</article></body></html>",
+])
+def test_main_text_of_a_page(labeller, page):
+    html = page.format(menu=HEAD, story="".join(f"<p>{p}" for p in STORY))
+    assert main_text(labeller, html) == " ".join(["Flood", *STORY])
+
+
+def test_a_null_page_has_no_blocks():
+    assert split_blocks(None) == []
 
 
 @pytest.mark.parametrize(("markup", "text"), [
