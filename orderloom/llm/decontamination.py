@@ -196,7 +196,7 @@ def benchmark_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tu
     yield block
 
 
-def find_passages(docs: DataFrame, benchmark: DataFrame, out: str, size: int = 10, block_bytes: int = 32_000_000,
+def find_passages(docs: DataFrame, benchmark: DataFrame, out: str, size: int = 10, block_bytes: int = 4_000_000,
                   shard_bytes: int = 8_000_000) -> DataFrame:
     """Add the struct column ``out``: what each document shares with the benchmark.
 
