@@ -75,3 +75,11 @@ def test_word_counts_equal_a_plain_version(spark, sf0001):
         repeated = {i + k for i, w in enumerate(windows) if seen[w] > 1 for k in range(3)}
         want = (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated))
         assert tuple(r[c] for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")) == want
+
+
+def test_a_benchmark_in_several_blocks_gives_the_same_passages(spark, sf0001):
+    documents, benchmark = (spark.read.parquet(f"{sf0001}/{t}.parquet") for t in ("documents", "benchmark"))
+    odd, size = with_odd_rows(documents, "doc_id"), benchmark.agg(F.sum(F.octet_length("text"))).first()[0]
+    whole, parts = (Counter((r["doc_id"], str(r["found"])) for r in decontamination.find_passages(odd, benchmark, "found", block_bytes=n)
+                            .select("doc_id", "found").collect()) for n in (2 * size, size // 3))
+    assert whole == parts and any("items=['" in found for _, found in whole)
