@@ -9,9 +9,8 @@ from pyspark.sql.window import Window
 from ..functions.columns import normalize_side
 from . import contracts as C
 from . import exchange as X
-from .books import books_at
 from .common import previous_in_order
-from .validation import canonical_replay_events
+from .repair import held_quotes
 
 MINUTE_MS = 60_000
 
@@ -75,12 +74,8 @@ def contract_liquidity(repaired: DataFrame, instruments: DataFrame, windows: Dat
     its millisecond to the asset's next event of that date.
     """
     key = ["date", "asset_id"]
-    books = books_at(canonical_replay_events(repaired, key), key, ["ts_ms", "source_hour", "source_row_number", "level_pos"])
-    bid, ask = F.get("bids", 0)["px"], F.get("asks", 0)["px"]
-    total = (lambda side: F.aggregate(F.slice(side, 1, depth), F.lit(0.0), lambda a, x: a + x["sz"]))
-    state = F.struct("ts_ms", F.coalesce(bid < ask, F.lit(False)).alias("quoted"), (ask - bid).alias("spread"),
-                     total("bids").alias("bid_size"), total("asks").alias("ask_size"))
-    spans = previous_in_order(books.select(*key, "ts_ms", state.alias("state")), key, "ts_ms", "state", "held", MINUTE_MS)
+    state = F.struct("ts_ms", "quoted", "spread", "bid_size", "ask_size")
+    spans = previous_in_order(held_quotes(repaired, depth).select(*key, "ts_ms", state.alias("state")), key, "ts_ms", "state", "held", MINUTE_MS)
     spans = spans.join(instruments.select("asset_id", "slug", "instrument"), "asset_id").join(windows.select("slug", "start_ts_ms", "end_ts_ms"), "slug")
     ms = F.least("ts_ms", "end_ts_ms") - F.greatest("held.ts_ms", "start_ts_ms")
     known = F.col("held").isNotNull() & F.col("start_ts_ms").isNotNull() & F.col("end_ts_ms").isNotNull()

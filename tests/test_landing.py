@@ -83,6 +83,9 @@ def test_liquidity_of_a_made_up_contract(spark):
         f"date string, asset_id string, ts_ms long, source_hour int, source_row_number long, kind string, bids {level}, asks {level}, delta_levels {delta}")
     named = spark.createDataFrame([("a", "s", "s:Up")], "asset_id string, slug string, instrument string")
     windows = spark.createDataFrame([("s", 2000, 8000)], "slug string, start_ts_ms long, end_ts_ms long")
-    row = A.contract_liquidity(events, named, windows).first()
+    found = A.contract_liquidity(events, named, windows)
+    # Levels are not copied to every millisecond at which they stand.
+    assert "explode" not in found._jdf.queryExecution().optimizedPlan().toString()
+    row = found.first()
     assert tuple(row)[:5] == ("d", "a", "s:Up", 6000, 2000)
     assert [round(x, 9) for x in tuple(row)[5:]] == [0.15, 11.0, 5.0]
