@@ -11,6 +11,7 @@ from ..operators import firehose as FH
 from ..operators import validation as V
 from ..operators.repair import repair_books
 from ..session import checkpoint_dir, materialize
+from ..sources.capture import parse_capture
 from ..sources.capture_sets import read_capture_set
 from ..sources.firehose import firehose_rows
 from ..sources.tables import read_table
@@ -24,20 +25,32 @@ class Comparison(NamedTuple):
     events: int
 
 
+def read_lines(lines: DataFrame) -> DataFrame:
+    """Capture lines parsed and written once; otherwise every filter on a field would parse them again."""
+    return materialize(parse_capture(lines), "capture-lines")
+
+
+def event_span(events: DataFrame) -> tuple[int, int, int]:
+    """First time, last time and number of canonical events."""
+    first, last, n = events.agg(F.min("ts_ms"), F.max("ts_ms"), F.count("*")).first()
+    if first is None:
+        raise ValueError("the canonical rebuild has no events for the capture's assets")
+    return first, last, n
+
+
 def compare_events(events: DataFrame, lines: DataFrame, depth: int) -> Comparison:
     """Samples of the capture beside the books that written canonical ``events`` give.
 
     The capture is cut at the last event's time.
     """
-    first, last, n = events.agg(F.min("ts_ms"), F.max("ts_ms"), F.count("*")).first()
-    if first is None:
-        raise ValueError("the canonical rebuild has no events for the capture's assets")
+    first, last, n = event_span(events)
     return Comparison(V.agreement_samples(events, V.normalize_live_events(lines, last), first, depth), first, last, n)
 
 
 def compare_capture(rows: DataFrame, lines: DataFrame, depth: int) -> Comparison:
     """Rebuild the capture's assets from firehose ``rows``, written once, and compare their books with the capture."""
     checkpoint_dir(rows.sparkSession)
+    lines = read_lines(lines)
     events = build.capture_canonical(rows, V.live_asset_map(lines), depth)
     return compare_events(materialize(events, "capture-canonical"), lines, depth)
 
@@ -80,9 +93,12 @@ def repair_gain(spark: SparkSession, root: str, depth: int = 5) -> DataFrame:
     ``repaired`` and the counts and rates of ``book_agreement``.
     """
     checkpoint_dir(spark)
-    rows, lines = firehose_rows(read_table(spark, root, "pair_feed")), read_table(spark, root, "pair_capture")
+    rows, lines = firehose_rows(read_table(spark, root, "pair_feed")), read_lines(read_table(spark, root, "pair_capture"))
     named = V.live_asset_map(lines).withColumnRenamed("token", "asset_id")
     archived = materialize(FH.translated_events(rows, depth).join(named, "asset_id"), "capture-events")
     streams = {False: archived, True: materialize(repair_books(archived, depth), "capture-canonical")}
-    samples = [compare_events(events, lines, depth).samples.withColumn("repaired", F.lit(repaired)) for repaired, events in streams.items()]
+    # The repair keeps every event, so both streams cover the same time and the capture is replayed once for both.
+    first, last, _ = event_span(archived)
+    live = V.live_samples(V.normalize_live_events(lines, last), first)
+    samples = [V.judge_samples(events, *live, depth).withColumn("repaired", F.lit(repaired)) for repaired, events in streams.items()]
     return V.book_agreement(samples[0].union(samples[1]), depth, ["instrument", "repaired"])

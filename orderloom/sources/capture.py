@@ -23,7 +23,10 @@ def parse_capture(lines: DataFrame) -> DataFrame:
 
     A line parses when it is a JSON object.  ``seq`` is ``capture_seq`` when
     present, else the line number; ``token`` is ``token_id``, else ``asset_id``.
+    Lines that are parsed already come back as they are.
     """
+    if "parsed" in lines.columns:
+        return lines
     j = F.from_json("line", _CAPTURE_DDL)
     is_object = F.startswith(F.ltrim("line"), F.lit("{")) & is_json("line")
     x = lines.select("line_no", F.when(is_object, j).alias("_j"))

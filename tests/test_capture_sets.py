@@ -6,7 +6,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from orderloom.operators import validation
 from orderloom.plans import agreement
+from orderloom.session import materialize
 from orderloom.sources.capture_sets import read_capture_set
 from orderloom.sources.tables import read_table
 
@@ -56,3 +58,11 @@ def test_the_repair_makes_archived_books_equal_the_capture(spark, sf0001):
     assert set(before) == set(after)
     assert all(r["exact_top5_price_size"] == r["snapshots"] for r in after.values())
     assert sum(r["exact_top1_price"] for r in before.values()) < sum(r["exact_top1_price"] for r in after.values())
+
+
+def test_the_capture_is_replayed_once_for_both_streams(spark, sf0001, monkeypatch):
+    written = []
+    for module in (agreement, validation):
+        monkeypatch.setattr(module, "materialize", lambda df, name: written.append(name) or materialize(df, name))
+    agreement.repair_gain(spark, sf0001)
+    assert [written.count(name) for name in ("capture-lines", "live-events", "samples", "canonical-events")] == [1, 1, 1, 2]
