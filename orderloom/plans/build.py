@@ -13,7 +13,6 @@ from ..operators import contracts as C
 from ..operators import exchange as X
 from ..operators import firehose as FH
 from ..functions.columns import quote_key
-from ..functions.levels import top
 from ..operators.common import dense_index
 from ..operators.repair import repair_books
 from ..session import materialize
@@ -38,19 +37,24 @@ def schedule_assets(schedules: DataFrame, shard: list[str]) -> DataFrame:
 
 
 def repaired_events(rows: DataFrame, assets: DataFrame, depths: list[int]) -> DataFrame:
-    """Repaired events of the (date, asset_id, depth) rows of ``assets``, written once.
+    """Repaired events of the (date, asset_id, depth) rows of ``assets``, written once for several readers."""
+    return materialize(repair_days(rows, assets, depths), "repaired-events")
+
+
+def repair_days(rows: DataFrame, assets: DataFrame, depths: list[int]) -> DataFrame:
+    """Repaired events of the (date, asset_id, depth) rows of ``assets``, for a single reader.
 
     The day is translated once; each of the few requested depths then gets its own
     repair.  An asset shared by several shards is repaired once, so their books never mix.
     """
     ev = FH.translated_events(rows.join(assets.select("date", "asset_id").distinct(), ["date", "asset_id"], "left_semi"))
-    ev = materialize(ev, "translated-events")
+    # Each repair cuts the full books to its own depth.
+    ev = materialize(ev.drop("bids", "asks"), "translated-events")
     repaired = []
     for depth in depths:
         mine = ev.join(assets.where(F.col("depth") == depth), ["date", "asset_id"], "left_semi")
-        mine = mine.withColumns({"bids": top("full_bids", depth), "asks": top("full_asks", depth)})
         repaired.append(repair_books(mine, depth).withColumn("depth", F.lit(depth)))
-    return materialize(reduce(DataFrame.unionByName, repaired), "repaired-events")
+    return reduce(DataFrame.unionByName, repaired)
 
 
 def replay_stream(rows: DataFrame, schedules: DataFrame, depth: int = 5, repair: bool = True) -> DataFrame:
