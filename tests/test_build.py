@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from orderloom.operators import contracts as C
 from orderloom.operators import exchange as X
 from orderloom.operators.catalog import latest_shards
 from orderloom.plans import jobs, shards
@@ -171,3 +172,18 @@ def test_series_replay_keeps_only_current_and_next_contracts(spark, sf001):
     assert rows and len({(r["date"], r["source_hour"], r["source_row_number"]) for r in rows}) == len(rows)
     for r in rows:
         assert r["instrument"].rsplit(":", 1)[0] == ticks[r["series_key"], r["ts_ms"]][f"{r['role']}_slug"]
+
+
+def test_contract_roles_hold_at_every_tick(spark):
+    # Windows that follow each other, overlap, leave a gap or end before they start.
+    rows = [("a", "a-1", 0, 10), ("a", "a-2", 10, 20), ("a", "a-3", 20, 30), ("a", "a-5", 40, 50), ("a", "a-0", 5, 45), ("a", "a-9", 60, 55),
+            ("b", "b-1", 0, 30), ("b", "b-2", 10, 12), ("b", "b-3", 20, 50), ("c", "c", 7, 7)]
+    contracts = spark.createDataFrame(rows, "series_key string, slug string, start_ts_ms bigint, end_ts_ms bigint")
+    intervals = C.contract_interval(contracts)
+    ticks = spark.range(70).select(F.explode(F.array(*map(F.lit, "abc"))).alias("series_key"), F.col("id").alias("ts_ms"))
+    want = set()
+    for r in C.current_next_contract(ticks, contracts, intervals).collect():
+        want |= {(r.ts_ms, r.current_slug, "current")} | ({(r.ts_ms, r.next_slug, "next")} if r.next_slug else set())
+    spans = C.contract_roles(contracts, intervals).select("slug", F.inline("spans")).collect()
+    got = [(ms, r.slug, r.role) for r in spans for ms in range(r.from_ms, r.until_ms)]
+    assert len(got) == len(set(got)) and set(got) == want
